@@ -41,20 +41,26 @@ def event_timestamp_text(ts: Column) -> Column:
     return F.date_format(ts, EVENT_TIMESTAMP_FORMAT)
 
 
-def decimal_text(x: Column) -> Column:
-    """Shortest round-trip text of a double, always in positional notation.
+def decimal_text_sql(column: str) -> str:
+    """SQL for the shortest round-trip text of a double, always positional.
 
     Spark prints doubles like Java (``48.7``, ``40.0``) but switches to scientific
     notation below 1e-3 and from 1e7; those few values are re-printed through a
-    decimal with trailing zeros dropped.
+    decimal with trailing zeros dropped. Kept as SQL text so that the DataFrame
+    code and saved SQL views share one definition.
     """
-    plain = x.cast("string")
-    positional = F.regexp_replace(
-        F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0"
+    plain = f"cast({column} AS string)"
+    positional = (
+        f"regexp_replace(regexp_replace(cast(try_cast({column} AS decimal(38,18)) AS string), "
+        f"'0+$', ''), '[.]$', '.0')"
     )
-    return F.when(plain.contains("E"), positional).otherwise(plain)
+    return f"CASE WHEN {plain} LIKE '%E%' THEN {positional} ELSE {plain} END"
 
 
-def location_label(latitude: Column, longitude: Column) -> Column:
-    """``"<lat>,<lon>"``; null when either coordinate is null."""
-    return F.concat(decimal_text(latitude), F.lit(","), decimal_text(longitude))
+def location_label_sql(latitude: str = "latitude", longitude: str = "longitude") -> str:
+    """SQL for ``"<lat>,<lon>"``; null when either coordinate is null."""
+    return f"concat({decimal_text_sql(latitude)}, ',', {decimal_text_sql(longitude)})"
+
+
+def location_label(latitude: str = "latitude", longitude: str = "longitude") -> Column:
+    return F.expr(location_label_sql(latitude, longitude))

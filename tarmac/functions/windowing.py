@@ -40,7 +40,7 @@ def window_sizes(interval_text: Column, speedup_text: Column) -> tuple[Column, C
     """(window_seconds, slide_seconds, valid) columns for typed run options."""
     interval = option_number(interval_text)
     speedup = option_number(speedup_text)
-    raw = F.lit(60.0) * (interval / speedup)
+    raw = F.lit(60.0) * F.try_divide(interval, speedup)
     valid = F.coalesce(
         (speedup > 0) & (raw >= MIN_WINDOW_SECONDS) & (raw < _MAX_SECONDS), F.lit(False)
     )

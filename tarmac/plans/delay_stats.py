@@ -185,3 +185,45 @@ def window_sliding(
     return assign_windows(events, "notify_time", size, slide).select(
         "event_id", "window_start", "window_end"
     )
+
+
+def jittered_replay_delay_stats(
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = "2025-04-01 06:00:00 UTC",
+    end: str = "2025-04-15 00:00:00 UTC",
+    seed: int = 42,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """End to end: replay the log with uniform jitter to per-type topic folders, then
+    compute the windowed statistics on the jittered publish times.
+
+    Each replayed log row is its own message, so repeated log rows count twice.
+    """
+    from tarmac.functions.jitter import UNIFORM
+    from tarmac.operators.replay import read_topics
+    from tarmac.plans.event_log import replay_to_topics
+
+    pin_utc(spark)
+    folder = work_dir or new_work_dir(spark, "jittered_replay_delay_stats")
+    log = tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS)
+    replay_to_topics(spark, log, f"{folder}/topics", f"{folder}/rejected_log", start, end, UNIFORM, seed)
+    messages = read_topics(spark, f"{folder}/topics", P.STATS_EVENT_TYPES)
+    plan = stats_from_messages(messages, dedupe=False)
+    return _run(spark, plan, "jittered_replay_delay_stats", folder)
+
+
+def backfill_delay_stats(
+    spark: SparkSession,
+    tables_dir: str,
+    stats_table: str,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Append the flagship statistics of the event log to the stats table at
+    ``stats_table`` (created if absent), in its seven columns; nothing is merged or
+    de-duplicated. Returns the whole table after the append."""
+    from tarmac.sources.stats_table import append_stats, read_stats
+
+    stats = airport_delay_stats(spark, tables_dir, work_dir=work_dir)
+    append_stats(stats, stats_table)
+    return read_stats(spark, stats_table)
