@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.operators.windows import window_columns
+
 KEY = ["airport", "latitude", "longitude"]
 WINDOW = ["window_start", "window_end"]
 STATS_COLUMNS = [
@@ -45,11 +47,14 @@ def coordinate(text: Column) -> Column:
 def side_aggregates(records: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Per event type, window and key: mean delay, latest time and row count."""
     group = group if group is not None else []
-    return records.groupBy(*group, "event_type", *WINDOW, *KEY).agg(
+    agg = records.groupBy(*group, "event_type", "window", *KEY).agg(
         F.avg("delay").alias("mean_delay"),
         F.max("event_ts").alias("last_time"),
         F.count(F.lit(1)).alias("flight_count"),
     )
+    return agg.select(
+        *group, "event_type", *window_columns(), *KEY, "mean_delay", "last_time", "flight_count"
+    )
 
 
 def cogroup_sides(sides: DataFrame, group: list[str] | None = None) -> DataFrame:
@@ -89,13 +94,13 @@ def finish_cogrouped(cogrouped: DataFrame, group: list[str] | None = None) -> Da
 def window_stats(records: DataFrame, group: list[str] | None = None) -> DataFrame:
     """The statistics of windowed flight records in one aggregate.
 
-    ``records`` carries ``event_type``, the window columns, the text key, ``delay``
+    ``records`` carries ``event_type``, the ``window`` struct, the text key, ``delay``
     and ``event_ts``. ``group`` adds leading grouping columns (a run id).
     """
     group = group if group is not None else []
     is_dep = F.col("event_type") == "departed"
     is_arr = F.col("event_type") == "arrived"
-    agg = records.groupBy(*group, *WINDOW, *KEY).agg(
+    agg = records.groupBy(*group, "window", *KEY).agg(
         F.avg(F.when(is_dep, F.col("delay"))).alias("_dep_mean"),
         F.avg(F.when(is_arr, F.col("delay"))).alias("_arr_mean"),
         F.max("event_ts").alias("timestamp"),
@@ -103,7 +108,7 @@ def window_stats(records: DataFrame, group: list[str] | None = None) -> DataFram
     )
     return agg.select(
         *group,
-        *WINDOW,
+        *window_columns(),
         "airport",
         coordinate(F.col("latitude")).alias("latitude"),
         coordinate(F.col("longitude")).alias("longitude"),

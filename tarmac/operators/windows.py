@@ -19,22 +19,20 @@ def assign_windows(
     window_seconds: int | str | Column,
     slide_seconds: int | str | Column,
 ) -> DataFrame:
-    """Add ``window_start`` and ``window_end``, one output row per covering window.
+    """Add a ``window`` struct (``start``, ``end``), one output row per covering window.
 
     With fixed sizes this is Spark's own ``window`` (an ``Expand`` inside one
-    code-generated stage). Sizes given as columns, which differ per row (one per
-    submitted run), are expanded with column arithmetic instead.
+    code-generated stage); it keeps the time column's watermark, so a streaming
+    aggregation grouped by ``window`` can close windows. Sizes given as columns,
+    which differ per row (one per submitted run), are expanded with column
+    arithmetic instead (batch only).
     """
     timed = df.where(F.col(time_col).isNotNull())
     if isinstance(window_seconds, int) and isinstance(slide_seconds, int):
         if slide_seconds <= 0 or window_seconds < slide_seconds:
             raise ValueError(f"bad window {window_seconds} s / slide {slide_seconds} s")
         w = F.window(time_col, f"{window_seconds} seconds", f"{slide_seconds} seconds")
-        return timed.withColumn("_w", w).select(
-            *[c for c in timed.columns],
-            F.col("_w.start").alias("window_start"),
-            F.col("_w.end").alias("window_end"),
-        )
+        return timed.withColumn("window", w)
     return _assign_by_column(timed, time_col, _as_col(window_seconds), _as_col(slide_seconds))
 
 
@@ -55,8 +53,13 @@ def _assign_by_column(df: DataFrame, time_col: str, size_s: Column, slide_s: Col
     first = last - (count - 1) * slide
     starts = F.filter(F.sequence(first, last, slide), lambda s: s + size > t)
     out = df.withColumn("_start", F.explode(starts))
-    return out.select(
-        *df.columns,
-        F.timestamp_micros("_start").alias("window_start"),
-        F.timestamp_micros(F.col("_start") + size).alias("window_end"),
+    window = F.struct(
+        F.timestamp_micros("_start").alias("start"),
+        F.timestamp_micros(F.col("_start") + size).alias("end"),
     )
+    return out.withColumn("window", window).drop("_start")
+
+
+def window_columns() -> list[Column]:
+    """``window_start`` and ``window_end`` from the ``window`` struct."""
+    return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]

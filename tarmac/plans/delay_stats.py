@@ -13,7 +13,7 @@ from tarmac.functions import payload as P
 from tarmac.functions.windowing import window_size_seconds
 from tarmac.operators import aggregate, parse
 from tarmac.operators.quarantine import set_aside
-from tarmac.operators.windows import assign_windows
+from tarmac.operators.windows import assign_windows, window_columns
 from tarmac.session import new_work_dir, pin_utc
 
 log = logging.getLogger("tarmac")
@@ -182,9 +182,7 @@ def window_sliding(
     pin_utc(spark)
     size, slide = window_size_seconds(interval_minutes, speedup)
     events = tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS).select("event_id", "notify_time")
-    return assign_windows(events, "notify_time", size, slide).select(
-        "event_id", "window_start", "window_end"
-    )
+    return assign_windows(events, "notify_time", size, slide).select("event_id", *window_columns())
 
 
 def jittered_replay_delay_stats(

@@ -48,14 +48,6 @@ LOG_RECORDS = records_sql(
     "event_id, notify_time",
 )
 
-MESSAGE_RECORDS = records_sql(
-    "(SELECT *, CAST(data AS VARCHAR) AS text, true AS utf8_ok FROM flight_messages WHERE false)",
-    "topic",
-    "text",
-    "message_id, publish_time",
-)
-
-
 def windows_sql(source: str, clock: str, size: int, slide: int) -> str:
     """Each row once per epoch-aligned window [start, start + size) covering ``clock``."""
     us, sl = size * 1_000_000, slide * 1_000_000
@@ -142,3 +134,36 @@ WINDOW_SLIDING = f"""
 SELECT event_id, window_start, window_end
 FROM ({windows_sql("flight_events", "notify_time", 245, 122)})
 """
+
+
+def _closed_windows(stats: str, records: str, clock: str, per_side: bool) -> str:
+    """Stats rows whose window ends at or before the watermark: the greatest clock
+    value among usable records, taken per side (the smaller wins) or over both."""
+    side_max = f"SELECT event_type, max({clock}) AS m FROM ({records}) WHERE reason IS NULL GROUP BY event_type"
+    mark = f"SELECT min(m) FROM ({side_max})" if per_side else f"SELECT max(m) FROM ({side_max})"
+    return f"""
+    SELECT airport, latitude, longitude, timestamp, dep_delay, arr_delay, num_flights
+    FROM ({stats}) WHERE window_end <= ({mark})
+    """
+
+
+_DISTINCT_MESSAGE_RECORDS = records_sql(
+    """(SELECT * EXCLUDE (ok), ok AS utf8_ok, CASE WHEN ok THEN decode(data) ELSE '' END AS text
+        FROM (SELECT *, try(decode(data)) IS NOT NULL AS ok
+              FROM flight_messages WHERE topic IN ('departed', 'arrived')))""",
+    "topic",
+    "text",
+    "message_id, publish_time",
+)
+STREAM_AIRPORT_DELAYS = _closed_windows(
+    AIRPORT_DELAY_STATS_FROM_TOPICS, _DISTINCT_MESSAGE_RECORDS, "publish_time", per_side=True
+)
+STREAM_AIRPORT_DELAYS_SHARED_WATERMARK = _closed_windows(
+    AIRPORT_DELAY_STATS_FROM_TOPICS, _DISTINCT_MESSAGE_RECORDS, "publish_time", per_side=False
+)
+STREAM_AIRPORT_DELAYS_FROM_LOG = _closed_windows(
+    AIRPORT_DELAY_STATS,
+    f"SELECT * FROM ({LOG_RECORDS}) WHERE notify_time IS NOT NULL",
+    "notify_time",
+    per_side=True,
+)
