@@ -45,6 +45,7 @@ TOO_FEW_FIELDS = "too_few_fields"
 BAD_DELAY = "bad_delay"
 BAD_COORDINATE = "bad_coordinate"
 BAD_TIMESTAMP = "bad_timestamp"
+RECORD_REASONS = (BAD_UTF8, TOO_FEW_FIELDS, BAD_DELAY, BAD_COORDINATE, BAD_TIMESTAMP)
 # Reasons that the job's num_flight_record_errors counter counts.
 DECODE_REASONS = (BAD_UTF8, TOO_FEW_FIELDS)
 

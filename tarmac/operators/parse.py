@@ -24,6 +24,7 @@ def _records(
     text: F.Column,
     keep: Sequence[str],
     utf8_ok: F.Column | None,
+    event_types: Sequence[str],
 ) -> DataFrame:
     event_type = F.col(event_col)
     staged = df.select(
@@ -35,7 +36,7 @@ def _records(
     fields = F.col("_fields")
     et = F.col("event_type")
     time_text = P.pick(et, "time", fields)
-    return staged.select(
+    records = staged.select(
         *keep,
         "event_type",
         P.pick(et, "airport", fields).alias("airport"),
@@ -50,6 +51,21 @@ def _records(
             F.col("_utf8_ok") if utf8_ok is not None else None,
         ).alias("reason"),
     )
+    return observe_reasons(records, "flight_records_" + "_".join(event_types))
+
+
+def observe_reasons(records: DataFrame, name: str) -> DataFrame:
+    """Count records per reason as the query runs (Spark observed metrics).
+
+    Besides reporting, the observation fixes where the records are built: filters
+    on ``reason`` stay above it instead of being pushed into the scan with the
+    payload split inlined once per field, so each payload is split once.
+    """
+    return records.observe(
+        name,
+        F.count(F.lit(1)).alias("records"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in P.RECORD_REASONS],
+    )
 
 
 def log_records(
@@ -63,7 +79,7 @@ def log_records(
     are left out here; the log validator reports unknown ones.
     """
     rows = events.where(F.col("event").isin(*event_types))
-    return _records(rows, "event", F.col("event_data"), list(keep), None)
+    return _records(rows, "event", F.col("event_data"), list(keep), None, event_types)
 
 
 def message_records(
@@ -77,7 +93,7 @@ def message_records(
     """
     rows = messages.where(F.col("topic").isin(*event_types))
     text = F.col("data").cast("string")
-    return _records(rows, "topic", text, list(keep), F.is_valid_utf8(text))
+    return _records(rows, "topic", text, list(keep), F.is_valid_utf8(text), event_types)
 
 
 def usable(records: DataFrame) -> DataFrame:

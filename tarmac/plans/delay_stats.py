@@ -20,7 +20,7 @@ log = logging.getLogger("tarmac")
 
 DEFAULT_WINDOW_SECONDS, DEFAULT_SLIDE_SECONDS = window_size_seconds(15, 1)
 SIX_HOUR_WINDOW_SECONDS, SIX_HOUR_SLIDE_SECONDS = window_size_seconds(360, 1)
-RECORD_REASONS = (P.BAD_UTF8, P.TOO_FEW_FIELDS, P.BAD_DELAY, P.BAD_COORDINATE, P.BAD_TIMESTAMP)
+RECORD_REASONS = P.RECORD_REASONS
 
 
 @dataclass
@@ -98,7 +98,7 @@ def airport_delay_stats(
     of records too short to read is logged as ``num_flight_record_errors``.
     """
     pin_utc(spark)
-    events = tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS)
+    events = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_EVENTS)
     plan = stats_from_log(events, window_seconds, slide_seconds)
     return _run(spark, plan, "airport_delay_stats", work_dir)
 
@@ -119,7 +119,7 @@ def airport_delay_stats_event_time(
     time may be null.
     """
     pin_utc(spark)
-    events = tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS)
+    events = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_EVENTS)
     plan = stats_from_log(events, clock="event_ts")
     return _run(spark, plan, "airport_delay_stats_event_time", work_dir)
 
@@ -129,13 +129,13 @@ def airport_delay_stats_from_topics(
 ) -> DataFrame:
     """The flagship statistics over stored topic messages (bytes, publish-time windows)."""
     pin_utc(spark)
-    messages = tables.read_table(spark, tables_dir, tables.FLIGHT_MESSAGES)
+    messages = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_MESSAGES)
     plan = stats_from_messages(messages)
     return _run(spark, plan, "airport_delay_stats_from_topics", work_dir)
 
 
 def _windowed_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS)
+    events = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_EVENTS)
     events = events.where(F.col("notify_time").isNotNull())
     records = parse.usable(parse.log_records(events))
     return assign_windows(records, "notify_time", DEFAULT_WINDOW_SECONDS, DEFAULT_SLIDE_SECONDS)
@@ -204,7 +204,7 @@ def jittered_replay_delay_stats(
 
     pin_utc(spark)
     folder = work_dir or new_work_dir(spark, "jittered_replay_delay_stats")
-    log = tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS)
+    log = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_EVENTS)
     replay_to_topics(spark, log, f"{folder}/topics", f"{folder}/rejected_log", start, end, UNIFORM, seed)
     messages = read_topics(spark, f"{folder}/topics", P.STATS_EVENT_TYPES)
     plan = stats_from_messages(messages, dedupe=False)

@@ -152,7 +152,8 @@ def validate_event_log(spark: SparkSession, tables_dir: str, work_dir: str | Non
     The failing rows are written with all their columns to a quarantine folder
     and the count per reason is reported beside them.
     """
-    bad = invalid_log_rows(_log(spark, tables_dir))
+    pin_utc(spark)
+    bad = invalid_log_rows(tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_EVENTS))
     folder = work_dir or new_work_dir(spark, "validate_event_log")
     set_aside(bad, f"{folder}/rejected", VALIDATION_REASONS, name="validate_event_log")
     return spark.read.parquet(f"{folder}/rejected").select("event_id", "event", "reason")

@@ -71,7 +71,7 @@ def delay_stats_per_run(
     good_runs = checked.where(F.col("reason").isNull()).select(
         "run_id", "jitter", "window_seconds", "slide_seconds", "range_start", "range_end"
     )
-    log = tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS)
+    log = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_EVENTS)
     records = parse.log_records(log, keep=("event_id", "notify_time"))
     replayed = runs.rows_in_runs(records, good_runs).withColumn(
         "publish_time", J.add_seconds(F.col("notify_time"), J.jitter_seconds(F.col("event_id"), F.col("jitter"), seed))

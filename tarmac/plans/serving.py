@@ -52,38 +52,50 @@ def _merged_batches(spark: SparkSession, table_dir: str) -> dict[str, tuple[int,
     return {r["batch_id"]: (r["version"], r["folder"]) for r in rows}
 
 
-def _current_version(versions: dict[str, tuple[int, str]]) -> tuple[int, str] | None:
-    return max(versions.values()) if versions else None
+class LatestTable:
+    """A latest-row-per-airport table kept up to date by merging batches into it.
+
+    Each merge writes a new version of the table (one row per airport) in a folder
+    of its own and then records the batch id in a small log; a batch already
+    recorded is skipped, so a rerun or a restarted stream changes nothing. A crash
+    between the two writes leaves an unlisted folder that is never read.
+    """
+
+    def __init__(self, spark: SparkSession, table_dir: str):
+        self.spark = spark
+        self.table_dir = table_dir
+        self.versions = _merged_batches(spark, table_dir)
+
+    def _current(self) -> tuple[int, str] | None:
+        return max(self.versions.values()) if self.versions else None
+
+    def read(self) -> DataFrame | None:
+        current = self._current()
+        if current is None:
+            return None
+        return self.spark.read.schema(LATEST_SCHEMA).parquet(f"{self.table_dir}/{current[1]}")
+
+    def merge(self, batch: DataFrame, batch_id: str) -> bool:
+        """Upsert one batch of stats rows; returns whether it was merged."""
+        if batch_id in self.versions:
+            log.info("batch %s already merged into %s", batch_id, self.table_dir)
+            return False
+        current = self._current()
+        version = 0 if current is None else current[0] + 1
+        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+        merged = serving.merge_latest(self.read(), batch)
+        merged.coalesce(1).write.mode("errorifexists").parquet(f"{self.table_dir}/{folder}")
+        entry = self.spark.createDataFrame([(batch_id, version, folder)], BATCH_LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.table_dir}/_batches")
+        self.versions[batch_id] = (version, folder)
+        return True
 
 
 def read_latest_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The current version of a latest-row table, or None before its first merge."""
-    current = _current_version(_merged_batches(spark, table_dir))
-    if current is None:
-        return None
-    return spark.read.schema(LATEST_SCHEMA).parquet(f"{table_dir}/{current[1]}")
+    return LatestTable(spark, table_dir).read()
 
 
 def merge_latest_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: str) -> bool:
-    """Upsert one batch of stats rows into the latest-row table at ``table_dir``.
-
-    Each merge writes a new version of the table (one row per airport) and records
-    the batch id in a small log; a batch already recorded is skipped, so a rerun or
-    a restarted stream changes nothing. Returns whether the batch was merged.
-    """
-    versions = _merged_batches(spark, table_dir)
-    if batch_id in versions:
-        log.info("batch %s already merged into %s", batch_id, table_dir)
-        return False
-    latest = _current_version(versions)
-    current = None if latest is None else spark.read.schema(LATEST_SCHEMA).parquet(f"{table_dir}/{latest[1]}")
-    version = 0 if latest is None else latest[0] + 1
-    # A folder of its own per attempt: one left by a crash before its log entry
-    # is never read, and the retry does not collide with it.
-    folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
-    merged = serving.merge_latest(current, batch)
-    merged.coalesce(1).write.mode("errorifexists").parquet(f"{table_dir}/{folder}")
-    spark.createDataFrame([(batch_id, version, folder)], BATCH_LOG_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{table_dir}/_batches")
-    return True
+    """Upsert one batch of stats rows into the latest-row table at ``table_dir``."""
+    return LatestTable(spark, table_dir).merge(batch, batch_id)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import tables
-from tarmac.plans.serving import merge_latest_batch, read_latest_table
+from tarmac.plans.serving import LatestTable, read_latest_table
 from tarmac.session import new_work_dir, pin_utc
 from tarmac.sources.stats_table import LATEST_SCHEMA
 from tarmac.streaming.runner import run_until_caught_up, stream_table
@@ -20,8 +20,12 @@ from tarmac.streaming.runner import run_until_caught_up, stream_table
 def merge_stream_into_latest(stats: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True):
     """Start a query that merges every micro-batch of ``stats`` into ``table_dir``."""
 
+    table: dict[str, LatestTable] = {}
+
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        merge_latest_batch(batch.sparkSession, table_dir, batch, f"epoch={epoch_id}")
+        if "t" not in table:
+            table["t"] = LatestTable(batch.sparkSession, table_dir)
+        table["t"].merge(batch, f"epoch={epoch_id}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return (
