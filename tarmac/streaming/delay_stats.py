@@ -10,8 +10,9 @@ restart neither repeats nor loses rows. Two watermark policies are offered:
 * one watermark shared by both topics after their union, so a quiet topic does
   not hold back output.
 
-A broker may redeliver a message; copies share ``message_id`` and ``publish_time``
-and are dropped by a de-duplication whose state the watermark bounds.
+A broker may redeliver a message; copies share ``message_id`` and are dropped per
+window by a de-duplication whose state the watermark bounds. A row too late for
+one window still counts in its other, open windows.
 """
 
 from __future__ import annotations
@@ -65,21 +66,24 @@ def message_stats_stream(
     slide_seconds: int = DEFAULT_SLIDE_SECONDS,
 ) -> tuple[DataFrame, DataFrame]:
     """(stats rows, rejected records) of a stream of departed and arrived messages."""
-    dedupe = ["message_id", "publish_time"]
     if watermark == PER_TOPIC:
         sides = []
         for topic in P.STATS_EVENT_TYPES:
             good, _ = _usable_messages(messages, topic)
-            sides.append(good.withWatermark("publish_time", delay).dropDuplicates(dedupe))
+            sides.append(good.withWatermark("publish_time", delay))
         good = sides[0].unionByName(sides[1])
     elif watermark == SHARED:
         good, _ = _usable_messages(messages, None)
-        good = good.withWatermark("publish_time", delay).dropDuplicates(dedupe)
+        good = good.withWatermark("publish_time", delay)
     else:
         raise ValueError(f"unknown watermark policy {watermark!r}")
     _, bad = _usable_messages(messages, None)
     windowed = assign_windows(good, "publish_time", window_seconds, slide_seconds)
-    return aggregate.window_stats(windowed), bad
+    # Redelivered copies are dropped per window: a copy, like any row, is late
+    # only for windows already closed, and each window's de-duplication state
+    # is dropped once the watermark passes the window's end.
+    deduped = windowed.dropDuplicates(["message_id", "window"])
+    return aggregate.window_stats(deduped), bad
 
 
 def log_stats_stream(
