@@ -96,7 +96,20 @@ def message_records(
     return _records(rows, "topic", text, list(keep), F.is_valid_utf8(text), event_types)
 
 
-def usable(records: DataFrame) -> DataFrame:
+QUARANTINE = "quarantine"
+FAIL = "fail"
+
+
+def usable(records: DataFrame, on_error: str = QUARANTINE) -> DataFrame:
+    """Usable records. With ``on_error="fail"`` the first unusable record raises
+    (its reason in the message) instead of being left for the quarantine."""
+    if on_error == FAIL:
+        check = F.assert_true(
+            F.col("reason").isNull(), F.concat(F.lit("unusable flight record: "), F.col("reason"))
+        )
+        return records.where(check.isNull()).drop("reason")
+    if on_error != QUARANTINE:
+        raise ValueError(f"on_error must be {QUARANTINE!r} or {FAIL!r}, got {on_error!r}")
     return records.where(F.col("reason").isNull()).drop("reason")
 
 

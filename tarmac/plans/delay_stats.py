@@ -36,6 +36,7 @@ def stats_from_log(
     window_seconds: int = DEFAULT_WINDOW_SECONDS,
     slide_seconds: int = DEFAULT_SLIDE_SECONDS,
     clock: str = "notify_time",
+    on_error: str = parse.QUARANTINE,
 ) -> StatsPlan:
     """Statistics of the log's departed and arrived rows.
 
@@ -45,12 +46,14 @@ def stats_from_log(
     if clock == "notify_time":
         events = events.where(F.col("notify_time").isNotNull())
     records = parse.log_records(events, keep=("event_id", "notify_time"))
-    windowed = assign_windows(parse.usable(records), clock, window_seconds, slide_seconds)
+    windowed = assign_windows(parse.usable(records, on_error), clock, window_seconds, slide_seconds)
     rejected = parse.rejected(records)
     return StatsPlan(aggregate.window_stats(windowed), rejected)
 
 
-def usable_messages(messages: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+def usable_messages(
+    messages: DataFrame, dedupe: bool = True, on_error: str = parse.QUARANTINE
+) -> tuple[DataFrame, DataFrame]:
     """(usable records, rejected records) of departed and arrived messages.
 
     A broker may redeliver a message: copies share ``message_id`` and are counted
@@ -58,7 +61,7 @@ def usable_messages(messages: DataFrame, dedupe: bool = True) -> tuple[DataFrame
     """
     keep = ("message_id", "publish_time") if dedupe else ("event_id", "publish_time")
     records = parse.message_records(messages, keep=keep)
-    good = parse.usable(records)
+    good = parse.usable(records, on_error)
     if dedupe:
         good = good.dropDuplicates(["message_id"])
     return good, parse.rejected(records)
@@ -69,9 +72,10 @@ def stats_from_messages(
     window_seconds: int = DEFAULT_WINDOW_SECONDS,
     slide_seconds: int = DEFAULT_SLIDE_SECONDS,
     dedupe: bool = True,
+    on_error: str = parse.QUARANTINE,
 ) -> StatsPlan:
     """Statistics of topic messages, windows following broker publish time."""
-    good, bad = usable_messages(messages, dedupe)
+    good, bad = usable_messages(messages, dedupe, on_error)
     windowed = assign_windows(good, "publish_time", window_seconds, slide_seconds)
     return StatsPlan(aggregate.window_stats(windowed), bad)
 

@@ -139,3 +139,13 @@ def test_sentinel_applies_to_mean_not_rows(spark, column):
     ]
     stats = delay_stats.stats_from_messages(spark.createDataFrame(messages_from(rows), MESSAGES_SCHEMA)).stats
     assert {r[column] for r in stats.where(F.col("num_flights") == 2).collect()} == {0.0}
+
+
+def test_fail_mode_raises_on_first_unusable_record(spark):
+    rows = [(topic, payload, at(6, 1)) for topic, payload, _ in MALFORMED[:2]]
+    messages = spark.createDataFrame(messages_from(rows), MESSAGES_SCHEMA)
+    with pytest.raises(Exception, match="unusable flight record"):
+        delay_stats.stats_from_messages(messages, on_error="fail").stats.collect()
+    good = MALFORMED[-1:]
+    messages = spark.createDataFrame(messages_from([(t, p, at(6, 1)) for t, p, _ in good]), MESSAGES_SCHEMA)
+    assert delay_stats.stats_from_messages(messages, on_error="fail").stats.count() == 2
