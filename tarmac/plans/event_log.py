@@ -143,7 +143,12 @@ def invalid_log_rows(log: DataFrame) -> DataFrame:
     staged = log.withColumn("_fields", fields)
     record_reason = P.record_reason(F.col("event"), F.col("_fields"), F.size("_fields"))
     checked = staged.withColumn("_record_reason", record_reason).withColumn("reason", validation_reason())
-    return checked.where(F.col("reason").isNotNull()).drop("_fields", "_record_reason")
+    # Observing the reasons keeps the filter below from being pushed under the
+    # split, which would split each payload once per checked field.
+    observed = checked.drop("_fields", "_record_reason").observe(
+        "event_log_reasons", *[F.count_if(F.col("reason") == r).alias(r) for r in VALIDATION_REASONS]
+    )
+    return observed.where(F.col("reason").isNotNull())
 
 
 def validate_event_log(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
