@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import payload as P
@@ -82,24 +82,30 @@ def report_batch(
         return
     mark = maxima.watermark(batch_id - 1, delay_seconds)
     good = parse.usable(parse.message_records(batch, keep=("message_id", "topic", "publish_time")))
-    if mark is not None:
-        late = assign_windows(good, "publish_time", window_seconds, slide_seconds).where(
-            F.col("window.end") <= F.lit(mark)
-        )
-        late.select(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            "message_id",
-            "topic",
-            "publish_time",
-            *window_columns(),
-            F.lit(mark).alias("watermark"),
-        ).write.mode("append").parquet(f"{report_dir}/rows")
-    seen = good.groupBy("topic").agg(F.max("publish_time").alias("max_time")).collect()
-    rows = [(batch_id, r["topic"], r["max_time"]) for r in seen] or [(batch_id, None, None)]
+    # One pass writes the late rows and observes each topic's greatest time.
+    seen = Observation(f"late_drop_maxima_{batch_id}")
+    observed = good.observe(
+        seen,
+        *[F.max(F.when(F.col("topic") == t, F.col("publish_time"))).alias(t) for t in P.STATS_EVENT_TYPES],
+    )
+    windowed = assign_windows(observed, "publish_time", window_seconds, slide_seconds)
+    # Before both topics have data nothing is late; the earliest timestamp keeps
+    # the filter a real comparison so the plan, and its observation, still run.
+    threshold = mark if mark is not None else dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)
+    late = windowed.where(F.col("window.end") <= F.lit(threshold))
+    late.select(
+        F.lit(batch_id).cast("long").alias("batch_id"),
+        "message_id",
+        "topic",
+        "publish_time",
+        *window_columns(),
+        F.lit(mark).cast("timestamp").alias("watermark"),
+    ).write.mode("append").parquet(f"{report_dir}/rows")
+    batch_max = {t: m for t, m in seen.get.items() if m is not None}
+    rows = [(batch_id, t, m) for t, m in batch_max.items()] or [(batch_id, None, None)]
     spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("append").parquet(state_dir)
-    for r in seen:
-        if r["max_time"] is not None:
-            maxima.per_batch[(batch_id, r["topic"])] = r["max_time"]
+    for t, m in batch_max.items():
+        maxima.per_batch[(batch_id, t)] = m
     maxima.done.add(batch_id)
 
 
@@ -130,6 +136,4 @@ def read_late_drop_report(spark: SparkSession, report_dir: str) -> DataFrame:
         "batch_id bigint, message_id bigint, topic string, publish_time timestamp, "
         "window_start timestamp, window_end timestamp, watermark timestamp"
     )
-    if not path_exists(spark, f"{report_dir}/rows"):
-        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{report_dir}/rows").select(*REPORT_COLUMNS)
