@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tarmac import tables
 from tarmac.operators import serving
 from tarmac.sources.stats_table import LATEST_SCHEMA, create_latest_view
-from tarmac.session import path_exists, pin_utc
+from tarmac.session import committed_folders, pin_utc
 
 log = logging.getLogger("tarmac")
 LATEST_VIEW = "flightdelays"
@@ -40,31 +41,33 @@ def delay_map_metrics(spark: SparkSession, tables_dir: str, view: str = LATEST_V
     return serving.map_metrics(latest_delays_view(spark, tables_dir, view))
 
 
-BATCH_LOG_SCHEMA = "batch_id string, version bigint, folder string"
+_VERSION = re.compile(r"^v(\d{6,})__(.+)$")
 
 
-def _merged_batches(spark: SparkSession, table_dir: str) -> dict[str, tuple[int, str]]:
-    """Batch id -> (table version, its folder), from the table's log of merged batches."""
-    log_dir = f"{table_dir}/_batches"
-    if not path_exists(spark, log_dir):
-        return {}
-    rows = spark.read.schema(BATCH_LOG_SCHEMA).parquet(log_dir).collect()
-    return {r["batch_id"]: (r["version"], r["folder"]) for r in rows}
+def _batch_key(batch_id: str) -> str:
+    """A folder-name-safe key of a batch id (readable part plus a short hash)."""
+    readable = re.sub(r"[^A-Za-z0-9_.-]", "-", batch_id)[:60]
+    return f"{readable}-{hashlib.sha1(batch_id.encode()).hexdigest()[:10]}"
 
 
 class LatestTable:
     """A latest-row-per-airport table kept up to date by merging batches into it.
 
-    Each merge writes a new version of the table (one row per airport) in a folder
-    of its own and then records the batch id in a small log; a batch already
-    recorded is skipped, so a rerun or a restarted stream changes nothing. A crash
-    between the two writes leaves an unlisted folder that is never read.
+    Each merge writes a new version of the table (one row per airport) to a folder
+    named for its version and batch, e.g. ``v000003__day-2025-04-03-<hash>``. A
+    version counts once its write has completed (Spark's ``_SUCCESS`` marker), so
+    a crash mid-write leaves nothing that is read, and a batch whose version
+    exists is skipped: a rerun or a restarted stream changes nothing.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str):
         self.spark = spark
         self.table_dir = table_dir
-        self.versions = _merged_batches(spark, table_dir)
+        self.versions: dict[str, tuple[int, str]] = {}
+        for name in committed_folders(spark, table_dir):
+            m = _VERSION.match(name)
+            if m:
+                self.versions[m.group(2)] = (int(m.group(1)), name)
 
     def _current(self) -> tuple[int, str] | None:
         return max(self.versions.values()) if self.versions else None
@@ -77,17 +80,16 @@ class LatestTable:
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Upsert one batch of stats rows; returns whether it was merged."""
-        if batch_id in self.versions:
+        key = _batch_key(batch_id)
+        if key in self.versions:
             log.info("batch %s already merged into %s", batch_id, self.table_dir)
             return False
         current = self._current()
         version = 0 if current is None else current[0] + 1
-        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"v{version:06d}__{key}"
         merged = serving.merge_latest(self.read(), batch)
         merged.coalesce(1).write.mode("errorifexists").parquet(f"{self.table_dir}/{folder}")
-        entry = self.spark.createDataFrame([(batch_id, version, folder)], BATCH_LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.table_dir}/_batches")
-        self.versions[batch_id] = (version, folder)
+        self.versions[key] = (version, folder)
         return True
 
 

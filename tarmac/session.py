@@ -41,3 +41,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` that hold a completed Spark write
+    (a ``_SUCCESS`` marker); an empty list when ``path`` does not exist."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    names = []
+    for status in fs.listStatus(base):
+        if status.isDirectory():
+            child = status.getPath()
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+                names.append(child.getName())
+    return names
