@@ -9,6 +9,7 @@ from tarmac.plans import delay_stats
 from tests.conftest import rows_of
 from tests.helpers import MESSAGES_SCHEMA, arrival, at, departure, messages_from
 
+# Made up for the test: seven flight events, one per kind of case.
 GOLDEN = [
     ("departed", departure("DEN", "2015-01-01 06:01:00", "10", "39.86", "-104.67"), at(6, 1)),
     ("arrived", arrival("ORD", "2015-01-01 06:02:00", "30", "41.98", "-87.9"), at(6, 2)),
@@ -29,7 +30,10 @@ def test_golden_window_stats(spark):
     got = golden_stats(spark).select(
         "window_start", "airport", "latitude", "timestamp", "dep_delay", "arr_delay", "num_flights"
     )
-    T = lambda h, m, s=0: at(h, m, s).replace(tzinfo=None)
+
+    def T(h, m, s=0):
+        return at(h, m, s).replace(tzinfo=None)
+
     want = [
         (T(5, 52, 30), "DEN", 39.86, T(6, 5), 10.0, -4.0, 2),
         (T(6, 0), "DEN", 39.86, T(6, 7, 30), 15.0, -4.0, 3),

@@ -123,6 +123,8 @@ def test_saved_view_follows_later_appends(spark, scratch):
 def test_csv_load_round_trip_and_rejects(spark, scratch):
     folder = f"{scratch}/export"
     os.makedirs(folder)
+    # Made up for the test: two good lines (quotes, commas, non-ASCII text, a null
+    # time) and one whose id is not a number.
     header = "EVENT_ID,EVENT,NOTIFY_TIME,EVENT_DATA\n"
     lines = [
         '"1","departed","2025-04-01 06:00:00.123456 UTC","a,b,""quoted"",Zürich"\n',
