@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 UNIFORM = "uniform"
 EXPONENTIAL = "exp"
 DEFAULT_SEED = 42
+# The largest delay either mode adds: the exponential form at u = 0.
+MAX_JITTER_SECONDS = 229
 
 
 def unit_hash(row_id: Column, seed: int = DEFAULT_SEED) -> Column:

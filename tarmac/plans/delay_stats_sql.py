@@ -136,11 +136,13 @@ FROM ({windows_sql("flight_events", "notify_time", 245, 122)})
 """
 
 
-def _closed_windows(stats: str, records: str, clock: str, per_side: bool) -> str:
+def _closed_windows(stats: str, records: str, clock: str, per_side: bool, delay_seconds: int = 0) -> str:
     """Stats rows whose window ends at or before the watermark: the greatest clock
-    value among usable records, taken per side (the smaller wins) or over both."""
+    value among usable records, taken per side (the smaller wins) or over both,
+    less the delay."""
     side_max = f"SELECT event_type, max({clock}) AS m FROM ({records}) WHERE reason IS NULL GROUP BY event_type"
-    mark = f"SELECT min(m) FROM ({side_max})" if per_side else f"SELECT max(m) FROM ({side_max})"
+    agg = "min" if per_side else "max"
+    mark = f"SELECT {agg}(m) - INTERVAL {delay_seconds} SECOND FROM ({side_max})"
     return f"""
     SELECT airport, latitude, longitude, timestamp, dep_delay, arr_delay, num_flights
     FROM ({stats}) WHERE window_end <= ({mark})
@@ -167,3 +169,16 @@ STREAM_AIRPORT_DELAYS_FROM_LOG = _closed_windows(
     "notify_time",
     per_side=True,
 )
+
+# Windows on the payload's flight time; a watermark 229 s (the largest replay
+# jitter) behind the newest flight time over both topics.
+AIRPORT_DELAY_STATS_FROM_TOPICS_EVENT_TIME = stats_sql(
+    windows_sql(f"(SELECT * FROM ({_MESSAGE_RECORDS}) WHERE reason IS NULL)", "event_ts", 900, 450)
+)
+STREAM_AIRPORT_DELAYS_EVENT_TIME = _closed_windows(
+    AIRPORT_DELAY_STATS_FROM_TOPICS_EVENT_TIME,
+    _DISTINCT_MESSAGE_RECORDS,
+    "event_ts",
+    per_side=False,
+    delay_seconds=229,
+)

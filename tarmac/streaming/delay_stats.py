@@ -10,6 +10,11 @@ restart neither repeats nor loses rows. Two watermark policies are offered:
 * one watermark shared by both topics after their union, so a quiet topic does
   not hold back output.
 
+The event-time job places windows by the flight's own payload time instead of
+the publish time, with a watermark delay of at least the largest replay jitter,
+so a jittered or briefly delayed message still lands in its flight's window;
+only messages later than the delay are dropped.
+
 A broker may redeliver a message; copies share ``message_id`` and are dropped per
 window by a de-duplication whose state the watermark bounds. A row too late for
 one window still counts in its other, open windows.
@@ -25,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tarmac import tables
 from tarmac.functions import payload as P
+from tarmac.functions.jitter import MAX_JITTER_SECONDS
 from tarmac.operators import aggregate, parse
 from tarmac.operators.windows import assign_windows
 from tarmac.plans.delay_stats import DEFAULT_SLIDE_SECONDS, DEFAULT_WINDOW_SECONDS
@@ -86,6 +92,30 @@ def message_stats_stream(
     return aggregate.window_stats(deduped), bad
 
 
+def event_time_stats_stream(
+    messages: DataFrame,
+    delay_seconds: int = MAX_JITTER_SECONDS,
+    window_seconds: int = DEFAULT_WINDOW_SECONDS,
+    slide_seconds: int = DEFAULT_SLIDE_SECONDS,
+) -> tuple[DataFrame, DataFrame]:
+    """(stats rows, rejected records) of a message stream with windows on the
+    payload's flight time and one watermark over both topics, ``delay_seconds``
+    behind the newest flight time seen. Usable records with a blank flight time
+    cannot be placed in a window and are left out."""
+    good, bad = _usable_messages(messages, None)
+    # The watermark goes on a copy of the flight time that is dropped once the
+    # windows are placed: a stateful operator takes one event-time column, and
+    # ``event_ts`` is still needed as the latest time of each window.
+    timed = (
+        good.where(F.col("event_ts").isNotNull())
+        .withColumn("_clock", F.col("event_ts"))
+        .withWatermark("_clock", f"{delay_seconds} seconds")
+    )
+    windowed = assign_windows(timed, "_clock", window_seconds, slide_seconds).drop("_clock")
+    deduped = windowed.dropDuplicates(["message_id", "window"])
+    return aggregate.window_stats(deduped), bad
+
+
 def log_stats_stream(
     events: DataFrame,
     delay: str = "0 seconds",
@@ -182,6 +212,24 @@ def stream_airport_delays_shared_watermark(
     return _messages_job(spark, tables_dir, SHARED, "stream_airport_delays_shared_watermark", work_dir)
 
 
+def stream_airport_delays_event_time(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    delay_seconds: int = MAX_JITTER_SECONDS,
+) -> DataFrame:
+    """Stream the departed and arrived topics into the stats table with windows on
+    the flight's own time and a watermark ``delay_seconds`` (default: the largest
+    replay jitter) behind the newest flight time; returns the table once the
+    stream has caught up."""
+    pin_utc(spark)
+    messages = stream_table(spark, tables_dir, tables.FLIGHT_MESSAGES)
+    stats, bad = event_time_stats_stream(messages, delay_seconds)
+    where = _folders(spark, "stream_airport_delays_event_time", work_dir)
+    run_stats_stream(stats, bad, where["table"], where["quarantine"], where["checkpoints"])
+    return read_stats(spark, where["table"])
+
+
 def stream_airport_delays_from_log(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream statistics straight from event-log files as they land, notify time as
     the clock; returns the stats table once the stream has caught up."""

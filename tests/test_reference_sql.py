@@ -67,6 +67,10 @@ CASES = {
         stream_stats.stream_airport_delays_from_log,
         delay_stats_sql.STREAM_AIRPORT_DELAYS_FROM_LOG,
     ),
+    "stream_airport_delays_event_time": (
+        stream_stats.stream_airport_delays_event_time,
+        delay_stats_sql.STREAM_AIRPORT_DELAYS_EVENT_TIME,
+    ),
     "stream_latest_per_airport": (stream_latest.stream_latest_per_airport, serving_sql.LATEST_DELAYS_VIEW),
     "stream_replay_to_topics": (stream_replay.stream_replay_to_topics, event_log_sql.STREAM_REPLAY_TO_TOPICS),
 }

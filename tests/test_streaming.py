@@ -28,8 +28,9 @@ class StreamHarness:
     """One message folder, one stats table and one checkpoint; each step adds a
     file of messages and makes one catch-up run."""
 
-    def __init__(self, spark, folder, watermark):
+    def __init__(self, spark, folder, watermark, build=None):
         self.spark, self.folder, self.watermark = spark, folder, watermark
+        self.build = build or (lambda messages: stream_stats.message_stats_stream(messages, watermark))
         self.next_id = 1
         self.step = 0
 
@@ -43,7 +44,7 @@ class StreamHarness:
         self.step += 1
         schema = self.spark.createDataFrame([], MESSAGES_SCHEMA).schema
         messages = stream_folder(self.spark, f"{self.folder}/in", schema, recursiveFileLookup="true")
-        stats, bad = stream_stats.message_stats_stream(messages, self.watermark)
+        stats, bad = self.build(messages)
         report = stream_stats.run_stats_stream(
             stats, bad, f"{self.folder}/table", f"{self.folder}/rejected", f"{self.folder}/checkpoints"
         )
@@ -90,6 +91,30 @@ def test_quiet_topic_holds_back_per_topic_watermark(spark, scratch):
     }
 
 
+def sent(record, publish_time):
+    """The same flight record published at another time."""
+    topic, payload, _ = record
+    return (topic, payload, publish_time)
+
+
+def test_event_time_windows_keep_jittered_and_drop_very_late(spark, scratch):
+    """Windows follow the flight time; a message up to 229 s behind the newest flight
+    time still counts, one 10 minutes late is dropped from its closed window only."""
+    h = StreamHarness(spark, scratch, None, build=stream_stats.event_time_stats_stream)
+    got, _ = h.run([sent(dep(at(6, 1), 10), at(6, 4, 20)), sent(arr(at(6, 5), -4), at(6, 5, 1))])
+    assert got == set()
+    got, report = h.run([sent(dep(at(6, 12), 20), at(6, 12, 1)), sent(arr(at(6, 7), 6), at(6, 10, 49))])
+    assert got == {("06:07:00", 10.0, 1.0, 3)}
+    assert report.rows_dropped_as_late == 0
+    got, report = h.run([sent(dep(at(6, 3), 50), at(6, 13)), sent(dep(at(6, 30), 0), at(6, 30, 2))])
+    assert report.rows_dropped_as_late == 1
+    assert got == {
+        ("06:07:00", 10.0, 1.0, 3),
+        ("06:12:00", 80 / 3, 1.0, 5),
+        ("06:12:00", 20.0, None, 1),
+    }
+
+
 def test_successive_runs_equal_one_run(spark, scratch):
     """Splitting the topic backlog by publish time into runs on one checkpoint gives
     the same final table as one run."""
