@@ -27,6 +27,10 @@ from tarmac.session import path_exists
 
 STATE_SCHEMA = "batch_id bigint, topic string, max_time timestamp"
 REPORT_COLUMNS = ["batch_id", "message_id", "topic", "publish_time", "window_start", "window_end", "watermark"]
+ROW_SCHEMA = (
+    "batch_id bigint, message_id bigint, topic string, publish_time timestamp, "
+    "window_start timestamp, window_end timestamp, watermark timestamp, airport string"
+)
 
 
 def _state(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -100,6 +104,7 @@ def report_batch(
         "publish_time",
         *window_columns(),
         F.lit(mark).cast("timestamp").alias("watermark"),
+        "airport",
     ).write.mode("append").parquet(f"{report_dir}/rows")
     batch_max = {t: m for t, m in seen.get.items() if m is not None}
     rows = [(batch_id, t, m) for t, m in batch_max.items()] or [(batch_id, None, None)]
@@ -131,9 +136,29 @@ def start_late_drop_report(
     return messages.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def read_late_drop_rows(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The monitor's rows with the airport code of each dropped message."""
+    return spark.read.schema(ROW_SCHEMA).parquet(f"{report_dir}/rows")
+
+
 def read_late_drop_report(spark: SparkSession, report_dir: str) -> DataFrame:
-    schema = (
-        "batch_id bigint, message_id bigint, topic string, publish_time timestamp, "
-        "window_start timestamp, window_end timestamp, watermark timestamp"
+    return read_late_drop_rows(spark, report_dir).select(*REPORT_COLUMNS)
+
+
+def summarize_late_drops(rows: DataFrame) -> DataFrame:
+    """Per airport and UTC publish day: how many messages were dropped from at least
+    one closed window, how many (message, window) rows were dropped, and by how many
+    seconds the watermark had passed each window's end when the message came.
+
+    A watermark delay larger than the current delay plus ``max_miss_seconds`` would
+    have kept every one of that day's rows for the airport. One aggregate, partially
+    combined before its shuffle on (airport, day).
+    """
+    miss = F.col("watermark").cast("long") - F.col("window_end").cast("long")
+    return rows.groupBy("airport", F.to_date("publish_time").alias("day")).agg(
+        F.count_distinct("message_id").alias("late_messages"),
+        F.count(F.lit(1)).alias("missed_windows"),
+        F.min(miss).alias("min_miss_seconds"),
+        F.avg(miss).alias("mean_miss_seconds"),
+        F.max(miss).alias("max_miss_seconds"),
     )
-    return spark.read.schema(schema).parquet(f"{report_dir}/rows").select(*REPORT_COLUMNS)
