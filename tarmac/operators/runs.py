@@ -14,8 +14,9 @@ log = logging.getLogger("tarmac")
 
 BUCKET_SECONDS = 86_400
 FINE_BUCKET_SECONDS = 3_600
-# Largest number of (run, day) rows joined by broadcasting the run side.
-BROADCAST_RUN_BUCKETS = 1_000_000
+# Largest number of (run, day) rows joined by broadcasting the run side: about
+# 100 bytes each, so at most some 20 MB is sent to every executor.
+BROADCAST_RUN_BUCKETS = 200_000
 
 BAD_OPTIONS = "bad_options"
 BAD_RANGE = "bad_range"

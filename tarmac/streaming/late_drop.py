@@ -8,7 +8,9 @@ batch's watermark but tests incoming rows against the previous batch's one, so
 a usable message is reported late for every window whose end is at or before
 the watermark of the batch before its own. The rows go to a report table with the batch id and the watermark; the
 per-topic maxima are kept in a small state table beside it, written once per
-batch, so a restarted monitor resumes without repeating or losing rows.
+batch after the batch's rows. Each batch's rows go to a folder named for its id
+and are overwritten if the batch is replayed, so a restarted monitor resumes
+without repeating or losing rows.
 """
 
 from __future__ import annotations
@@ -40,12 +42,18 @@ def _state(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 
 class _Maxima:
-    """Greatest usable publish time per batch and topic, loaded once per run."""
+    """Greatest usable publish time per topic, loaded once per run.
+
+    Only what later watermarks need is kept: the maxima of the last two batches
+    by id, and one running maximum per topic over every earlier batch, so the
+    driver holds a handful of values however long the stream runs.
+    """
 
     def __init__(self):
         self.loaded = False
-        self.done: set[int] = set()
-        self.per_batch: dict[tuple[int, str], object] = {}
+        self.last_done = -1
+        self.settled: dict[str, object] = {}
+        self.recent: dict[tuple[int, str], object] = {}
 
     def load(self, spark: SparkSession, state_dir: str) -> None:
         if self.loaded:
@@ -54,15 +62,36 @@ class _Maxima:
         state = _state(spark, state_dir)
         if state is None:
             return
-        for r in state.groupBy("batch_id", "topic").agg(F.max("max_time").alias("m")).collect():
-            self.done.add(r["batch_id"])
-            if r["m"] is not None:
-                self.per_batch[(r["batch_id"], r["topic"])] = r["m"]
+        last = state.agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return
+        self.last_done = last
+        batch = F.when(F.col("batch_id") >= last - 1, F.col("batch_id")).alias("batch")
+        for r in state.groupBy(batch, "topic").agg(F.max("max_time").alias("m")).collect():
+            if r["topic"] is not None and r["m"] is not None:
+                self._add(r["batch"], r["topic"], r["m"])
+
+    def _add(self, batch_id: int | None, topic: str, m) -> None:
+        if batch_id is None:
+            if topic not in self.settled or m > self.settled[topic]:
+                self.settled[topic] = m
+        else:
+            self.recent[(batch_id, topic)] = m
+
+    def record(self, batch_id: int, batch_max: dict) -> None:
+        for t, m in batch_max.items():
+            self._add(batch_id, t, m)
+        self.last_done = max(self.last_done, batch_id)
+        for key in [k for k in self.recent if k[0] < self.last_done - 1]:
+            self._add(None, key[1], self.recent.pop(key))
+
+    def done(self, batch_id: int) -> bool:
+        return batch_id <= self.last_done
 
     def watermark(self, before_batch: int, delay_seconds: int):
         """The watermark computed from the batches before ``before_batch``."""
-        maxima = {}
-        for (batch, topic), m in self.per_batch.items():
+        maxima = dict(self.settled)
+        for (batch, topic), m in self.recent.items():
             if batch < before_batch and (topic not in maxima or m > maxima[topic]):
                 maxima[topic] = m
         if any(maxima.get(t) is None for t in P.STATS_EVENT_TYPES):
@@ -82,7 +111,7 @@ def report_batch(
     spark = batch.sparkSession
     state_dir = f"{report_dir}/_maxima"
     maxima.load(spark, state_dir)
-    if batch_id in maxima.done:
+    if maxima.done(batch_id):
         return
     mark = maxima.watermark(batch_id - 1, delay_seconds)
     good = parse.usable(parse.message_records(batch, keep=("message_id", "topic", "publish_time")))
@@ -105,13 +134,11 @@ def report_batch(
         *window_columns(),
         F.lit(mark).cast("timestamp").alias("watermark"),
         "airport",
-    ).write.mode("append").parquet(f"{report_dir}/rows")
+    ).write.mode("overwrite").parquet(f"{report_dir}/rows/{batch_id:012d}")
     batch_max = {t: m for t, m in seen.get.items() if m is not None}
     rows = [(batch_id, t, m) for t, m in batch_max.items()] or [(batch_id, None, None)]
     spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("append").parquet(state_dir)
-    for t, m in batch_max.items():
-        maxima.per_batch[(batch_id, t)] = m
-    maxima.done.add(batch_id)
+    maxima.record(batch_id, batch_max)
 
 
 def start_late_drop_report(
@@ -138,7 +165,7 @@ def start_late_drop_report(
 
 def read_late_drop_rows(spark: SparkSession, report_dir: str) -> DataFrame:
     """The monitor's rows with the airport code of each dropped message."""
-    return spark.read.schema(ROW_SCHEMA).parquet(f"{report_dir}/rows")
+    return spark.read.schema(ROW_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{report_dir}/rows")
 
 
 def read_late_drop_report(spark: SparkSession, report_dir: str) -> DataFrame:
