@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,24 @@ class StatsPlan:
     rejected: DataFrame
 
 
+def log_stats_records(events: DataFrame, clock: str = "notify_time") -> DataFrame:
+    """Flight records of the log's departed and arrived rows, each with its reason."""
+    if clock == "notify_time":
+        events = events.where(F.col("notify_time").isNotNull())
+    return parse.log_records(events, keep=("event_id", "notify_time"))
+
+
+def stats_of_log_records(
+    records: DataFrame,
+    window_seconds: int = DEFAULT_WINDOW_SECONDS,
+    slide_seconds: int = DEFAULT_SLIDE_SECONDS,
+    clock: str = "notify_time",
+    on_error: str = parse.QUARANTINE,
+) -> StatsPlan:
+    windowed = assign_windows(parse.usable(records, on_error), clock, window_seconds, slide_seconds)
+    return StatsPlan(aggregate.window_stats(windowed), parse.rejected(records))
+
+
 def stats_from_log(
     events: DataFrame,
     window_seconds: int = DEFAULT_WINDOW_SECONDS,
@@ -43,12 +63,23 @@ def stats_from_log(
     ``clock`` places rows in windows: ``notify_time`` (the default, as a broker
     would stamp them) or ``event_ts``, the flight's own time from the payload.
     """
-    if clock == "notify_time":
-        events = events.where(F.col("notify_time").isNotNull())
-    records = parse.log_records(events, keep=("event_id", "notify_time"))
-    windowed = assign_windows(parse.usable(records, on_error), clock, window_seconds, slide_seconds)
-    rejected = parse.rejected(records)
-    return StatsPlan(aggregate.window_stats(windowed), rejected)
+    records = log_stats_records(events, clock)
+    return stats_of_log_records(records, window_seconds, slide_seconds, clock, on_error)
+
+
+def message_stats_records(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Flight records of departed and arrived messages, each with its reason."""
+    keep = ("message_id", "publish_time") if dedupe else ("event_id", "publish_time")
+    return parse.message_records(messages, keep=keep)
+
+
+def usable_of_message_records(
+    records: DataFrame, dedupe: bool = True, on_error: str = parse.QUARANTINE
+) -> tuple[DataFrame, DataFrame]:
+    good = parse.usable(records, on_error)
+    if dedupe:
+        good = good.dropDuplicates(["message_id"])
+    return good, parse.rejected(records)
 
 
 def usable_messages(
@@ -59,12 +90,19 @@ def usable_messages(
     A broker may redeliver a message: copies share ``message_id`` and are counted
     once. A payload republished under a new id is a new message and counts again.
     """
-    keep = ("message_id", "publish_time") if dedupe else ("event_id", "publish_time")
-    records = parse.message_records(messages, keep=keep)
-    good = parse.usable(records, on_error)
-    if dedupe:
-        good = good.dropDuplicates(["message_id"])
-    return good, parse.rejected(records)
+    return usable_of_message_records(message_stats_records(messages, dedupe), dedupe, on_error)
+
+
+def stats_of_message_records(
+    records: DataFrame,
+    window_seconds: int = DEFAULT_WINDOW_SECONDS,
+    slide_seconds: int = DEFAULT_SLIDE_SECONDS,
+    dedupe: bool = True,
+    on_error: str = parse.QUARANTINE,
+) -> StatsPlan:
+    good, bad = usable_of_message_records(records, dedupe, on_error)
+    windowed = assign_windows(good, "publish_time", window_seconds, slide_seconds)
+    return StatsPlan(aggregate.window_stats(windowed), bad)
 
 
 def stats_from_messages(
@@ -75,13 +113,30 @@ def stats_from_messages(
     on_error: str = parse.QUARANTINE,
 ) -> StatsPlan:
     """Statistics of topic messages, windows following broker publish time."""
-    good, bad = usable_messages(messages, dedupe, on_error)
-    windowed = assign_windows(good, "publish_time", window_seconds, slide_seconds)
-    return StatsPlan(aggregate.window_stats(windowed), bad)
+    records = message_stats_records(messages, dedupe)
+    return stats_of_message_records(records, window_seconds, slide_seconds, dedupe, on_error)
+
 
+def _run(
+    spark: SparkSession,
+    records: DataFrame,
+    build: Callable[[DataFrame], StatsPlan],
+    job: str,
+    work_dir: str | None,
+) -> DataFrame:
+    """Parse once, then set aside the rejected records and return the statistics.
 
-def _run(spark: SparkSession, plan: StatsPlan, job: str, work_dir: str | None) -> DataFrame:
+    The parsed records (a few narrow columns per row) are written to the job's
+    working folder, so the payloads are split and checked in one pass: the
+    quarantine and the statistics both read the written records, with the
+    ``reason`` test pushed into that scan. The written table also cuts the
+    lineage, so a lost executor re-reads records instead of re-parsing the log.
+    """
     folder = work_dir or new_work_dir(spark, job)
+    # A name of its own per run, so a reused working folder is never overwritten.
+    written = f"{folder}/records-{uuid.uuid4().hex[:12]}"
+    records.write.parquet(written)
+    plan = build(spark.read.parquet(written))
     counts = set_aside(plan.rejected, f"{folder}/rejected", RECORD_REASONS, name=job)
     errors = sum(counts.get(r, 0) for r in P.DECODE_REASONS)
     log.info("%s: num_flight_record_errors=%d", job, errors)
@@ -103,8 +158,13 @@ def airport_delay_stats(
     """
     pin_utc(spark)
     events = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_EVENTS)
-    plan = stats_from_log(events, window_seconds, slide_seconds)
-    return _run(spark, plan, "airport_delay_stats", work_dir)
+    return _run(
+        spark,
+        log_stats_records(events),
+        lambda records: stats_of_log_records(records, window_seconds, slide_seconds),
+        "airport_delay_stats",
+        work_dir,
+    )
 
 
 def airport_delay_stats_6h(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -124,8 +184,13 @@ def airport_delay_stats_event_time(
     """
     pin_utc(spark)
     events = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_EVENTS)
-    plan = stats_from_log(events, clock="event_ts")
-    return _run(spark, plan, "airport_delay_stats_event_time", work_dir)
+    return _run(
+        spark,
+        log_stats_records(events, clock="event_ts"),
+        lambda records: stats_of_log_records(records, clock="event_ts"),
+        "airport_delay_stats_event_time",
+        work_dir,
+    )
 
 
 def airport_delay_stats_from_topics(
@@ -134,8 +199,13 @@ def airport_delay_stats_from_topics(
     """The flagship statistics over stored topic messages (bytes, publish-time windows)."""
     pin_utc(spark)
     messages = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_MESSAGES)
-    plan = stats_from_messages(messages)
-    return _run(spark, plan, "airport_delay_stats_from_topics", work_dir)
+    return _run(
+        spark,
+        message_stats_records(messages),
+        stats_of_message_records,
+        "airport_delay_stats_from_topics",
+        work_dir,
+    )
 
 
 def _windowed_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,8 +281,13 @@ def jittered_replay_delay_stats(
     log = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_EVENTS)
     replay_to_topics(spark, log, f"{folder}/topics", f"{folder}/rejected_log", start, end, UNIFORM, seed)
     messages = read_topics(spark, f"{folder}/topics", P.STATS_EVENT_TYPES)
-    plan = stats_from_messages(messages, dedupe=False)
-    return _run(spark, plan, "jittered_replay_delay_stats", folder)
+    return _run(
+        spark,
+        message_stats_records(messages, dedupe=False),
+        lambda records: stats_of_message_records(records, dedupe=False),
+        "jittered_replay_delay_stats",
+        folder,
+    )
 
 
 def backfill_delay_stats(
