@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,7 @@ LOG_SCHEMA = "event_id bigint, event string, notify_time timestamp, event_data s
 # Exported notify times: microseconds, then the zone name.
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS z"
 MALFORMED_LINE = "malformed_line"
+REJECTED_SCHEMA = "event_id bigint, line string, reason string"
 
 
 def read_csv_log(spark: SparkSession, pattern: str) -> DataFrame:
@@ -48,17 +49,25 @@ def load_csv_log(spark: SparkSession, pattern: str, table_dir: str, rejected_dir
     """Load CSV exports into the event log table, partitioned by UTC notify date.
 
     Lines that do not fit the schema are set aside with their text and counted.
+    The load writes the table while counting such lines, so a clean export is
+    read once; only when some are found are the files read again for their text.
     Returns the table as written.
     """
     raw = read_csv_log(spark, pattern)
-    bad = raw.where(F.col("_corrupt_record").isNotNull()).select(
-        "event_id", F.col("_corrupt_record").alias("line"), F.lit(MALFORMED_LINE).alias("reason")
-    )
-    set_aside(bad, rejected_dir, (MALFORMED_LINE,), name="load_event_log_csv")
-    good = raw.where(F.col("_corrupt_record").isNull()).select(
+    corrupt = F.col("_corrupt_record").isNotNull()
+    obs = Observation("load_event_log_csv")
+    checked = raw.observe(obs, F.count_if(corrupt).alias(MALFORMED_LINE))
+    good = checked.where(~corrupt).select(
         "event_id", "event", "notify_time", "event_data", F.to_date("notify_time").alias("notify_date")
     )
     good.write.mode("append").partitionBy("notify_date").parquet(table_dir)
+    if obs.get[MALFORMED_LINE]:
+        bad = raw.where(corrupt).select(
+            "event_id", F.col("_corrupt_record").alias("line"), F.lit(MALFORMED_LINE).alias("reason")
+        )
+    else:
+        bad = spark.createDataFrame([], REJECTED_SCHEMA)
+    set_aside(bad, rejected_dir, (MALFORMED_LINE,), name="load_event_log_csv")
     return read_log_table(spark, table_dir)
 
 

@@ -147,6 +147,19 @@ def test_csv_load_round_trip_and_rejects(spark, scratch):
     )
 
 
+def test_csv_load_of_a_clean_export_sets_nothing_aside(spark, scratch):
+    folder = f"{scratch}/export"
+    os.makedirs(folder)
+    # Made up for the test: one well-formed line.
+    with open(f"{folder}/part-0.csv", "w", encoding="utf-8") as f:
+        f.write('EVENT_ID,EVENT,NOTIFY_TIME,EVENT_DATA\n"7","departed","2025-04-02 00:00:01.000000 UTC","p"\n')
+    loaded = load_csv_log(spark, f"{folder}/*.csv", f"{scratch}/log", f"{scratch}/rejected")
+    assert [(r["event_id"], r["notify_date"]) for r in loaded.collect()] == [(7, dt.date(2025, 4, 2))]
+    assert spark.read.parquet(f"{scratch}/rejected").count() == 0
+    counts = {r["reason"]: r["rows"] for r in spark.read.json(f"{scratch}/rejected/_counts").collect()}
+    assert counts == {"malformed_line": 0}
+
+
 def test_replay_routes_to_one_folder_per_topic_and_empty_range_is_empty(spark, scratch):
     log = read_table(spark, tables_dir("sf0.001"), "flight_events")
     msgs = event_log.replay_to_topics(
