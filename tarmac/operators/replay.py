@@ -78,12 +78,16 @@ def to_messages(df: DataFrame, time_col: str = "notify_time") -> DataFrame:
     )
 
 
-def unroutable(df: DataFrame, time_col: str = "notify_time") -> DataFrame:
-    """Log rows that cannot become messages, with a reason."""
-    reason = F.when(~F.col("event").isin(*ROUTED_EVENT_TYPES), F.lit(UNKNOWN_EVENT)).when(
+def unroutable_reason(time_col: str = "notify_time") -> F.Column:
+    """Why a log row cannot become a message; null when it can."""
+    return F.when(~F.col("event").isin(*ROUTED_EVENT_TYPES), F.lit(UNKNOWN_EVENT)).when(
         F.col(time_col).isNull(), F.lit(NULL_NOTIFY_TIME)
     )
-    return df.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def unroutable(df: DataFrame, time_col: str = "notify_time") -> DataFrame:
+    """Log rows that cannot become messages, with a reason."""
+    return df.withColumn("reason", unroutable_reason(time_col)).where(F.col("reason").isNotNull())
 
 
 def write_topics(messages: DataFrame, folder: str) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import tables
@@ -105,8 +105,18 @@ def replay_to_topics(
     messages as read back from the topic folder.
     """
     rows = replay_slice(log, start, end, jitter, seed)
-    set_aside(replay.unroutable(rows), quarantine_dir, (replay.UNKNOWN_EVENT, replay.NULL_NOTIFY_TIME), name="replay")
-    replay.write_topics(replay.to_messages(rows), topics_dir)
+    # Unroutable rows are counted while the topics are written, so a log with
+    # none is read once; only otherwise is the range read again to set them aside.
+    reasons = (replay.UNKNOWN_EVENT, replay.NULL_NOTIFY_TIME)
+    obs = Observation("replay")
+    reason = replay.unroutable_reason()
+    checked = rows.observe(obs, *[F.count_if(reason == r).alias(r) for r in reasons])
+    replay.write_topics(replay.to_messages(checked), topics_dir)
+    if any(obs.get.values()):
+        bad = replay.unroutable(rows)
+    else:
+        bad = spark.createDataFrame([], replay.unroutable(rows).schema)
+    set_aside(bad, quarantine_dir, reasons, name="replay")
     return replay.read_topics(spark, topics_dir)
 
 

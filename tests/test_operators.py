@@ -174,6 +174,25 @@ def test_replay_routes_to_one_folder_per_topic_and_empty_range_is_empty(spark, s
     assert empty.count() == 0
 
 
+def test_replay_sets_aside_unroutable_rows_and_counts_them(spark, scratch):
+    # Made up for the test: one routable row, one of an unknown type, one with no time.
+    rows = [
+        (1, "departed", utc(2025, 4, 1, 7), "a"),
+        (2, "taxiing", utc(2025, 4, 1, 7), "b"),
+        (3, "arrived", None, "c"),
+    ]
+    write_table(spark, scratch, "flight_events", rows, EVENTS_SCHEMA)
+    log = read_table(spark, scratch, "flight_events")
+    msgs = event_log.replay_to_topics(spark, log, f"{scratch}/topics", f"{scratch}/rejected", "2025-04-01", "2025-04-02")
+    assert [r["event_id"] for r in msgs.collect()] == [1]
+    bad = sorted((r["event_id"], r["reason"]) for r in spark.read.parquet(f"{scratch}/rejected").collect())
+    assert bad == [(2, "unknown_event")]
+    counts = {r["reason"]: r["rows"] for r in spark.read.json(f"{scratch}/rejected/_counts").collect()}
+    assert counts == {"unknown_event": 1, "null_notify_time": 0}
+    event_log.replay_to_topics(spark, log.where("event_id = 1"), f"{scratch}/t2", f"{scratch}/r2", "2025-04-01", "2025-04-02")
+    assert spark.read.parquet(f"{scratch}/r2").count() == 0
+
+
 def test_history_and_replay_slice_are_ordered(spark):
     folder = tables_dir("odd")
     history = airport_delay_history(spark, folder).collect()
