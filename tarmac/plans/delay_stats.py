@@ -117,6 +117,20 @@ def stats_from_messages(
     return stats_of_message_records(records, window_seconds, slide_seconds, dedupe, on_error)
 
 
+def write_records(spark: SparkSession, records: DataFrame, folder: str) -> DataFrame:
+    """Write parsed records to ``folder`` and return them as read back.
+
+    Jobs that both set aside rejected records and aggregate the usable ones read
+    this table twice instead of splitting every payload twice; the ``reason``
+    test of each reader is pushed into its scan. The written table also cuts the
+    lineage, so a lost executor re-reads records instead of re-parsing the input.
+    """
+    # A name of its own per run, so a reused working folder is never overwritten.
+    written = f"{folder}/records-{uuid.uuid4().hex[:12]}"
+    records.write.parquet(written)
+    return spark.read.parquet(written)
+
+
 def _run(
     spark: SparkSession,
     records: DataFrame,
@@ -124,19 +138,10 @@ def _run(
     job: str,
     work_dir: str | None,
 ) -> DataFrame:
-    """Parse once, then set aside the rejected records and return the statistics.
-
-    The parsed records (a few narrow columns per row) are written to the job's
-    working folder, so the payloads are split and checked in one pass: the
-    quarantine and the statistics both read the written records, with the
-    ``reason`` test pushed into that scan. The written table also cuts the
-    lineage, so a lost executor re-reads records instead of re-parsing the log.
-    """
+    """Parse once (``write_records``), then set aside the rejected records and
+    return the statistics."""
     folder = work_dir or new_work_dir(spark, job)
-    # A name of its own per run, so a reused working folder is never overwritten.
-    written = f"{folder}/records-{uuid.uuid4().hex[:12]}"
-    records.write.parquet(written)
-    plan = build(spark.read.parquet(written))
+    plan = build(write_records(spark, records, folder))
     counts = set_aside(plan.rejected, f"{folder}/rejected", RECORD_REASONS, name=job)
     errors = sum(counts.get(r, 0) for r in P.DECODE_REASONS)
     log.info("%s: num_flight_record_errors=%d", job, errors)

@@ -11,7 +11,7 @@ from tarmac.functions.payload import ROUTED_EVENT_TYPES
 from tarmac.operators import aggregate, parse, runs
 from tarmac.operators.quarantine import set_aside
 from tarmac.operators.windows import assign_windows
-from tarmac.plans.delay_stats import RECORD_REASONS
+from tarmac.plans.delay_stats import RECORD_REASONS, write_records
 from tarmac.session import new_work_dir, pin_utc
 
 
@@ -72,7 +72,7 @@ def delay_stats_per_run(
         "run_id", "jitter", "window_seconds", "slide_seconds", "range_start", "range_end"
     )
     log = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_EVENTS)
-    records = parse.log_records(log, keep=("event_id", "notify_time"))
+    records = write_records(spark, parse.log_records(log, keep=("event_id", "notify_time")), folder)
     replayed = runs.rows_in_runs(records, good_runs).withColumn(
         "publish_time", J.add_seconds(F.col("notify_time"), J.jitter_seconds(F.col("event_id"), F.col("jitter"), seed))
     )
