@@ -4,8 +4,8 @@ A text of up to ``CHUNK`` characters is encoded in place. A longer one is cut in
 chunks, which tasks pre-tokenise in parallel, each from its own first character. The first
 pre-tokens of a chunk may be wrong, as it can begin inside one, but once two neighbours put a
 boundary at the same place they agree from there on. There the text is stitched, and the pieces
-between such places are encoded in parallel. Neighbours that never agree within the overlap (one
-pre-token as long as that) stay one piece. Decoding concatenates the tokens' raw bytes.
+between such places are encoded in parallel. Where neighbours don't agree within
+the overlap (one pre-token as long as that), the rest of the text stays in one piece. Decoding concatenates the tokens' raw bytes.
 
 Defined results: null and empty texts have no ids and decode to no bytes. Rows that repeat are
 encoded each on its own.
@@ -17,6 +17,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -60,39 +61,48 @@ class Encoder:
 
 
 def boundaries(text: str, start: int, stop: int, offset: int) -> list[int]:
-    """Where pre-tokens of ``text``, read from its first character, begin in [start, stop), less ``offset``."""
-    return [m.start() - offset for m in regex.finditer(PATTERN, text) if start <= m.start() < stop]
+    """Where pre-tokens of ``text``, read from its first character, begin in [start, stop), less ``offset``.
 
+    Only places after something other than white space count: how white space is split depends on
+    what follows it, so a piece that ended there would be encoded in another way than the whole.
+    """
+    begins = (m.start() for m in regex.finditer(PATTERN, text))
+    return [i - offset for i in begins if start <= i < stop and not text[i - 1 : i].isspace()]
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _chunks(batches: Iterator[pa.RecordBatch], chunk: int, overlap: int) -> Iterator[pa.RecordBatch]:
     """One row for each overlapping chunk of a text."""
     for batch in batches:
         for row, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("row", "doc_id", "text")), strict=True):
-            for i, at in enumerate(range(0, len(text), CHUNK)):
-                part = [[row], [doc_id], [i], [text[at : at + CHUNK + OVERLAP]]]
+            for i, at in enumerate(range(0, len(text), chunk)):
+                part = [[row], [doc_id], [i], [text[at : at + chunk + overlap]]]
                 kinds = (pa.int64(), pa.int64(), pa.int32(), pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(part, kinds, strict=True)], ["row", "doc_id", "chunk", "text"])
 
 
-def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bounded(batches: Iterator[pa.RecordBatch], chunk: int, overlap: int) -> Iterator[pa.RecordBatch]:
     """Adds the boundaries in a chunk's first characters and in those it shares with the next chunk."""
     for batch in batches:
         texts = batch.column("text").to_pylist()
         kind = pa.list_(pa.int32())
-        head = pa.array([boundaries(t, 0, min(OVERLAP, len(t)), 0) for t in texts], kind)
-        tail = pa.array([boundaries(t, CHUNK, len(t), CHUNK) for t in texts], kind)
+        head = pa.array([boundaries(t, 0, min(overlap, len(t)), 0) for t in texts], kind)
+        tail = pa.array([boundaries(t, chunk, len(t), chunk) for t in texts], kind)
         yield pa.RecordBatch.from_arrays([*batch.columns, head, tail], [*batch.schema.names, "head", "tail"])
 
 
-def stitched_pieces(long: DataFrame) -> DataFrame:
+def stitched_pieces(long: DataFrame, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """Texts cut into pieces that can be encoded one by one: row, doc_id, piece and text."""
-    cut = long.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_chunks, "row bigint, doc_id bigint, chunk int, text string")
-    known = cut.repartition("row", "chunk").mapInArrow(_bounded, "row bigint, doc_id bigint, chunk int, text string, head array<int>, tail array<int>")
+    cut = long.withColumn("row", F.monotonically_increasing_id()).mapInArrow(partial(_chunks, chunk=chunk, overlap=overlap), "row bigint, doc_id bigint, chunk int, text string")
+    known = cut.repartition("row", "chunk").mapInArrow(partial(_bounded, chunk=chunk, overlap=overlap), "row bigint, doc_id bigint, chunk int, text string, head array<int>, tail array<int>")
     order = W.partitionBy("row").orderBy("chunk")
-    agreed = known.withColumn("next_cut", F.array_min(F.array_intersect("tail", F.lead("head").over(order))))
+    common = F.array_min(F.array_intersect("tail", F.lead("head").over(order)))
+    # A chunk's own boundaries are right from where it agreed with the one before. Once two neighbours
+    # don't agree, later agreement proves nothing, so the rest of the text stays in one piece.
+    agreed = known.withColumn("next_cut", common).withColumn("sure", F.min(F.col("next_cut").isNotNull()).over(order))
+    agreed = agreed.withColumn("next_cut", F.when(F.col("sure"), F.col("next_cut")))
     pieces = agreed.withColumn("cut", F.lag("next_cut").over(order)).withColumn("piece", F.count("cut").over(order))
     begin = F.coalesce("cut", F.lit(0))
-    own = F.substring("text", begin + 1, F.lit(CHUNK) + F.coalesce("next_cut", F.lit(0)) - begin)
+    own = F.substring("text", begin + 1, F.lit(chunk) + F.coalesce("next_cut", F.lit(0)) - begin)
     parts = F.array_sort(F.collect_list(F.struct("chunk", own.alias("text"))))
     return pieces.groupBy("row", "doc_id", "piece").agg(F.array_join(parts["text"], "").alias("text"))
 
@@ -103,8 +113,11 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "ids": pa.array(whole, pa.binary())})
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """doc_id and ids (32 bits each, lowest byte first, in one binary value) of every document."""
+def encode(docs: DataFrame, ranks: dict[bytes, int], chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+    """doc_id and ids (32 bits each, lowest byte first, in one binary value) of every document.
+
+    ``chunk`` is the length of chunks in characters, ``overlap`` (not more) what each shares with the next.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def start():
@@ -118,8 +131,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             yield batch.drop_columns(["text"]).append_column("ids", ids)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    is_long = F.coalesce(F.length("text") > CHUNK, F.lit(False))
-    pieces = stitched_pieces(texts.where(is_long)).mapInArrow(encode_pieces, "row bigint, doc_id bigint, piece bigint, ids binary")
+    is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
+    pieces = stitched_pieces(texts.where(is_long), chunk, overlap).mapInArrow(encode_pieces, "row bigint, doc_id bigint, piece bigint, ids binary")
     in_order = F.array_sort(F.collect_list(F.struct("piece", "ids")))["ids"]
     gathered = pieces.groupBy("row", "doc_id").agg(in_order.alias("parts")).select("doc_id", "parts")
     return map_texts(texts.where(~is_long), "ids binary", start).unionByName(gathered.mapInArrow(_joined, "doc_id bigint, ids binary"))

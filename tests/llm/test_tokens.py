@@ -24,15 +24,13 @@ def test_counts_equal_the_library(spark):
     assert got == {i: (len(t.encode()), len(library.encode(t, add_special_tokens=False))) for i, t in enumerate(texts)}
 
 
-def test_chunked_encoding_equals_the_library_and_decodes(spark, monkeypatch):
+def test_chunked_encoding_equals_the_library_and_decodes(spark):
     """Chunks much shorter than the texts, one pre-token longer than the overlap."""
-    monkeypatch.setattr(byte_bpe, "CHUNK", 50)
-    monkeypatch.setattr(byte_bpe, "OVERLAP", 12)
     ranks = byte_bpe.read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = [*_texts(200, 200), "a" * 300, "it's " * 100]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect()
+    rows = byte_bpe.decode(byte_bpe.encode(docs, ranks, chunk=50, overlap=12), ranks).collect()
     assert len(rows) == len(texts)
     for r in rows:
         assert np.frombuffer(r["ids"], "<u4").tolist() == library.encode_ordinary(texts[r["doc_id"]])
