@@ -26,6 +26,8 @@ TRAINING_ROWS = 10_000
 GRADE_WORDS = (3, 6)
 #: Standard errors by which a word's share of toxic texts must exceed its share of others to be a feature.
 TYPICAL = 6.0
+#: Distinct words, chosen by hash, that training texts must share to count as copies.
+LIKE = 6
 #: A text is toxic if a grade above 0 is at least this likely.
 REJECT = 0.5
 
@@ -71,12 +73,12 @@ def typical_words(row: np.ndarray, word: np.ndarray, toxic: np.ndarray) -> np.nd
 
 def one_of_copies(row: np.ndarray, word: np.ndarray, n: int) -> np.ndarray:
     """Numbers of texts such that of copies and near copies, which would vote for their own rare words
-    together, about one is left: the first of those whose two least scrambled hashes are the same."""
+    together, about one is left: the first of those whose ``LIKE`` least scrambled hashes are the same."""
     scrambled = word.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     order = np.lexsort((scrambled, row))
     row, scrambled = row[order], scrambled[order]
     first = np.searchsorted(row, np.arange(n))
-    pair = [np.where(first + i < np.searchsorted(row, np.arange(n), "right"), scrambled[np.minimum(first + i, len(row) - 1)], 0) for i in (0, 1)]
+    pair = [np.where(first + i < np.searchsorted(row, np.arange(n), "right"), scrambled[np.minimum(first + i, len(row) - 1)], 0) for i in range(LIKE)]
     return np.sort(np.unique(np.stack(pair, axis=1), axis=0, return_index=True)[1])
 
 
