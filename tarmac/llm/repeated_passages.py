@@ -36,7 +36,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tarmac.llm.staging import stored
-from tarmac.llm.text import portions
+from tarmac.llm.text import portions, scrambled
 
 LENGTH = 100
 GRAM = 40
@@ -49,12 +49,6 @@ _SEGMENT = "doc_id bigint, start int, windows int, anchor bigint, content bigint
 _STRETCH = "doc_id bigint, start int, windows int"
 
 
-def scrambled(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
-
-
 class RollingHash:
     """Polynomial hashes modulo 2**64 of any stretches of a byte array."""
 

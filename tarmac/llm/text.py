@@ -112,6 +112,13 @@ def looked_up(texts: list[str], memo: Memo) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(texts)), counts), values
 
 
+def scrambled(x: np.ndarray) -> np.ndarray:
+    """64-bit numbers with all bits mixed; different ones stay different."""
+    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
+    return x ^ (x >> np.uint64(33))
+
+
 def id_remainder(column: str, divisor: int):
     """crc32 of the id as text, modulo ``divisor``; null for a null id."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
