@@ -50,7 +50,7 @@ RECORD_REASONS = (BAD_UTF8, TOO_FEW_FIELDS, BAD_DELAY, BAD_COORDINATE, BAD_TIMES
 DECODE_REASONS = (BAD_UTF8, TOO_FEW_FIELDS)
 
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-NAN_PATTERN = r"^(?i)[+-]?nan$"
+NAN_PATTERN = r"^(?i)nan$"
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 

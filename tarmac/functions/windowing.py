@@ -10,7 +10,7 @@ from tarmac.functions.payload import DECIMAL_PATTERN
 DEFAULT_INTERVAL_MINUTES = 15
 DEFAULT_SPEEDUP = 1
 MIN_WINDOW_SECONDS = 2
-_MAX_SECONDS = 9.0e15
+_BIGINT_END = 2.0**63
 
 
 def window_size_seconds(interval_minutes: float, speedup: float) -> tuple[int, int]:
@@ -42,7 +42,7 @@ def window_sizes(interval_text: Column, speedup_text: Column) -> tuple[Column, C
     speedup = option_number(speedup_text)
     raw = F.lit(60.0) * F.try_divide(interval, speedup)
     valid = F.coalesce(
-        (speedup > 0) & (raw >= MIN_WINDOW_SECONDS) & (raw < _MAX_SECONDS), F.lit(False)
+        (speedup > 0) & (raw >= MIN_WINDOW_SECONDS) & (raw < _BIGINT_END), F.lit(False)
     )
     size = F.when(valid, raw.cast("long"))
     slide = F.when(valid, F.floor(size / 2).cast("long"))

@@ -45,11 +45,12 @@ def option_reason() -> F.Column:
     return F.when(~F.col("valid"), F.lit(BAD_OPTIONS)).when(~F.col("valid_range"), F.lit(BAD_RANGE))
 
 
-def _bucketed_runs(runs: DataFrame, bucket_seconds: int) -> DataFrame:
+def _bucketed_runs(runs: DataFrame, bucket_seconds: int, least: int, greatest: int) -> DataFrame:
+    """Each run once per bucket that its range shares with ``[least, greatest]`` (microseconds)."""
     b = bucket_seconds * 1_000_000
-    first = F.floor(F.unix_micros("range_start") / b)
-    last = F.floor((F.unix_micros("range_end") - 1) / b)
-    return runs.withColumn("_bucket", F.explode(F.sequence(first, last)))
+    first = F.greatest(F.floor(F.unix_micros("range_start") / b), F.lit(least // b))
+    last = F.least(F.floor((F.unix_micros("range_end") - 1) / b), F.lit(greatest // b))
+    return runs.where(first <= last).withColumn("_bucket", F.explode(F.sequence(first, last)))
 
 
 def rows_in_runs(
@@ -67,13 +68,16 @@ def rows_in_runs(
     shuffled on hour buckets, where adaptive execution splits skewed buckets.
     """
     live = runs.where(F.col("range_start") < F.col("range_end"))
-    day_runs = _bucketed_runs(live, BUCKET_SECONDS)
+    # A range may be as wide as years 1 to 9999; only the part that has rows is expanded.
+    span = rows.agg(F.unix_micros(F.min(time_col)), F.unix_micros(F.max(time_col))).first()
+    least, greatest = (0, -1) if span[0] is None else span
+    day_runs = _bucketed_runs(live, BUCKET_SECONDS, least, greatest)
     n = day_runs.count()
     if n <= broadcast_limit:
         bucket_seconds, side = BUCKET_SECONDS, F.broadcast(day_runs)
     else:
         log.info("run side has %d day buckets; joining on hour buckets with a shuffle", n)
-        bucket_seconds, side = FINE_BUCKET_SECONDS, _bucketed_runs(live, FINE_BUCKET_SECONDS)
+        bucket_seconds, side = FINE_BUCKET_SECONDS, _bucketed_runs(live, FINE_BUCKET_SECONDS, least, greatest)
     b = bucket_seconds * 1_000_000
     keyed = rows.where(F.col(time_col).isNotNull()).withColumn(
         "_bucket", F.floor(F.unix_micros(time_col) / b)

@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
+# Seconds from 1970 that a timestamp can hold, and a window size beyond which sums could overflow.
+TIMESTAMP_SECONDS = 9_223_372_036_854
+LONGEST_SECONDS = 1 << 61
 
 
 def assign_windows(
@@ -44,18 +47,24 @@ def _as_col(x: int | str | Column) -> Column:
     return F.lit(x)
 
 
+def _in_range(seconds: Column) -> Column:
+    return F.greatest(F.lit(-TIMESTAMP_SECONDS), F.least(seconds, F.lit(TIMESTAMP_SECONDS)))
+
+
 def _assign_by_column(df: DataFrame, time_col: str, size_s: Column, slide_s: Column) -> DataFrame:
-    t = F.unix_micros(F.col(time_col))
-    size = size_s.cast("long") * MICROS
-    slide = slide_s.cast("long") * MICROS
+    """Whole seconds are enough: sizes, slides and so all window bounds are whole seconds.
+    Bounds outside the range of a timestamp become its first or last second."""
+    t = F.floor(F.unix_micros(F.col(time_col)) / MICROS).cast("long")
+    size = F.least(size_s.cast("long"), F.lit(LONGEST_SECONDS))
+    slide = F.least(slide_s.cast("long"), F.lit(LONGEST_SECONDS))
     last = t - F.pmod(t, slide)
     count = F.ceil(size / slide).cast("long")
     first = last - (count - 1) * slide
     starts = F.filter(F.sequence(first, last, slide), lambda s: s + size > t)
     out = df.withColumn("_start", F.explode(starts))
     window = F.struct(
-        F.timestamp_micros("_start").alias("start"),
-        F.timestamp_micros(F.col("_start") + size).alias("end"),
+        F.timestamp_seconds(_in_range(F.col("_start"))).alias("start"),
+        F.timestamp_seconds(_in_range(F.col("_start") + size)).alias("end"),
     )
     return out.withColumn("window", window).drop("_start")
 

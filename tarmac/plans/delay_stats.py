@@ -16,7 +16,7 @@ from tarmac.functions.windowing import window_size_seconds
 from tarmac.operators import aggregate, parse
 from tarmac.operators.quarantine import set_aside
 from tarmac.operators.windows import assign_windows, window_columns
-from tarmac.session import new_work_dir, pin_utc
+from tarmac.session import pin_utc, run_folder
 
 log = logging.getLogger("tarmac")
 
@@ -78,7 +78,7 @@ def usable_of_message_records(
 ) -> tuple[DataFrame, DataFrame]:
     good = parse.usable(records, on_error)
     if dedupe:
-        good = good.dropDuplicates(["message_id"])
+        good = good.dropDuplicates()  # copies are equal in every column: a hash aggregate, no sort
     return good, parse.rejected(records)
 
 
@@ -140,7 +140,7 @@ def _run(
 ) -> DataFrame:
     """Parse once (``write_records``), then set aside the rejected records and
     return the statistics."""
-    folder = work_dir or new_work_dir(spark, job)
+    folder = run_folder(spark, job, work_dir)
     plan = build(write_records(spark, records, folder))
     counts = set_aside(plan.rejected, f"{folder}/rejected", RECORD_REASONS, name=job)
     errors = sum(counts.get(r, 0) for r in P.DECODE_REASONS)
@@ -162,7 +162,7 @@ def airport_delay_stats(
     of records too short to read is logged as ``num_flight_record_errors``.
     """
     pin_utc(spark)
-    events = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_EVENTS)
+    events = tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS)
     return _run(
         spark,
         log_stats_records(events),
@@ -188,7 +188,7 @@ def airport_delay_stats_event_time(
     time may be null.
     """
     pin_utc(spark)
-    events = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_EVENTS)
+    events = tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS)
     return _run(
         spark,
         log_stats_records(events, clock="event_ts"),
@@ -203,7 +203,7 @@ def airport_delay_stats_from_topics(
 ) -> DataFrame:
     """The flagship statistics over stored topic messages (bytes, publish-time windows)."""
     pin_utc(spark)
-    messages = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_MESSAGES)
+    messages = tables.read_table(spark, tables_dir, tables.FLIGHT_MESSAGES)
     return _run(
         spark,
         message_stats_records(messages),
@@ -214,7 +214,7 @@ def airport_delay_stats_from_topics(
 
 
 def _windowed_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_EVENTS)
+    events = tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS)
     events = events.where(F.col("notify_time").isNotNull())
     records = parse.usable(parse.log_records(events))
     return assign_windows(records, "notify_time", DEFAULT_WINDOW_SECONDS, DEFAULT_SLIDE_SECONDS)
@@ -282,8 +282,8 @@ def jittered_replay_delay_stats(
     from tarmac.plans.event_log import replay_to_topics
 
     pin_utc(spark)
-    folder = work_dir or new_work_dir(spark, "jittered_replay_delay_stats")
-    log = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_EVENTS)
+    folder = run_folder(spark, "jittered_replay_delay_stats", work_dir)
+    log = tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS)
     replay_to_topics(spark, log, f"{folder}/topics", f"{folder}/rejected_log", start, end, UNIFORM, seed)
     messages = read_topics(spark, f"{folder}/topics", P.STATS_EVENT_TYPES)
     return _run(

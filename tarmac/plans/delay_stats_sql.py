@@ -7,7 +7,7 @@ validity rule in the Spark code shows up as a difference.
 """
 
 DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
-NAN = r"(?i)[+-]?nan"
+NAN = r"(?i)nan"
 TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 

@@ -13,7 +13,7 @@ from tarmac.functions import payload as P
 from tarmac.functions.payload import ROUTED_EVENT_TYPES, STATS_EVENT_TYPES
 from tarmac.operators import replay
 from tarmac.operators.quarantine import set_aside
-from tarmac.session import new_work_dir, pin_utc
+from tarmac.session import pin_utc, run_folder
 
 LOG_COLUMNS = ["event_id", "event", "notify_time", "event_data"]
 # The replay's default span: the workshop's replay window.
@@ -130,7 +130,7 @@ def replay_event_log(
 ) -> DataFrame:
     """Replay a time range of the event log to per-type topic folders, each
     message stamped with its notify time."""
-    folder = work_dir or new_work_dir(spark, "replay_event_log")
+    folder = run_folder(spark, "replay_event_log", work_dir)
     return replay_to_topics(
         spark, _log(spark, tables_dir), f"{folder}/topics", f"{folder}/rejected", start, end, jitter
     )
@@ -168,8 +168,8 @@ def validate_event_log(spark: SparkSession, tables_dir: str, work_dir: str | Non
     and the count per reason is reported beside them.
     """
     pin_utc(spark)
-    bad = invalid_log_rows(tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_EVENTS))
-    folder = work_dir or new_work_dir(spark, "validate_event_log")
+    bad = invalid_log_rows(tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS))
+    folder = run_folder(spark, "validate_event_log", work_dir)
     set_aside(bad, f"{folder}/rejected", VALIDATION_REASONS, name="validate_event_log")
     return spark.read.parquet(f"{folder}/rejected").select("event_id", "event", "reason")
 

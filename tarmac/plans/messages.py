@@ -11,12 +11,12 @@ from tarmac.functions import payload as P
 from tarmac.operators import parse
 from tarmac.operators.quarantine import set_aside
 from tarmac.plans.delay_stats import RECORD_REASONS
-from tarmac.session import new_work_dir, pin_utc
+from tarmac.session import pin_utc, run_folder
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     pin_utc(spark)
-    messages = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_MESSAGES)
+    messages = tables.read_table(spark, tables_dir, tables.FLIGHT_MESSAGES)
     return parse.message_records(messages, keep=("message_id", "publish_time"))
 
 
@@ -34,10 +34,10 @@ def quarantine_flight_messages(
     """Departed and arrived messages that cannot become records, each with the first
     check it fails; written with their payload to a quarantine folder."""
     pin_utc(spark)
-    messages = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_MESSAGES)
+    messages = tables.read_table(spark, tables_dir, tables.FLIGHT_MESSAGES)
     records = parse.message_records(messages, keep=("message_id", "topic", "data", "publish_time", "attributes"))
     bad = parse.rejected(records).select("message_id", "topic", "data", "publish_time", "attributes", "reason")
-    folder = work_dir or new_work_dir(spark, "quarantine_flight_messages")
+    folder = run_folder(spark, "quarantine_flight_messages", work_dir)
     set_aside(bad, f"{folder}/rejected", RECORD_REASONS, name="quarantine_flight_messages")
     return spark.read.parquet(f"{folder}/rejected").select("message_id", "topic", "publish_time", "reason")
 
@@ -77,7 +77,7 @@ def airport_coordinate_variants(spark: SparkSession, tables_dir: str) -> DataFra
     """Airport codes whose usable log records carry more than one coordinate text
     (``48.7`` beside ``48.700``), which splits their statistics into separate keys."""
     pin_utc(spark)
-    events = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_EVENTS)
+    events = tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS)
     records = parse.usable(parse.log_records(events, keep=()))
     pairs = records.groupBy("airport", "latitude", "longitude").agg(F.count(F.lit(1)).alias("rows"))
     per_airport = pairs.groupBy("airport").agg(F.count(F.lit(1)).alias("_pairs")).where("_pairs > 1")

@@ -12,7 +12,7 @@ from tarmac.operators import aggregate, parse, runs
 from tarmac.operators.quarantine import set_aside
 from tarmac.operators.windows import assign_windows
 from tarmac.plans.delay_stats import RECORD_REASONS, write_records
-from tarmac.session import new_work_dir, pin_utc
+from tarmac.session import pin_utc, run_folder
 
 
 def window_sizes_from_options(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,14 +64,17 @@ def delay_stats_per_run(
     and then joined to the runs whose ranges hold each row.
     """
     pin_utc(spark)
-    folder = work_dir or new_work_dir(spark, "delay_stats_per_run")
+    folder = run_folder(spark, "delay_stats_per_run", work_dir)
     opts = runs.with_ranges(runs.with_window_sizes(tables.read_table(spark, tables_dir, tables.RUN_OPTIONS)))
     checked = opts.withColumn("reason", runs.option_reason())
     set_aside(checked.where(F.col("reason").isNotNull()), f"{folder}/rejected_runs", (runs.BAD_OPTIONS, runs.BAD_RANGE), name="runs")
     good_runs = checked.where(F.col("reason").isNull()).select(
         "run_id", "jitter", "window_seconds", "slide_seconds", "range_start", "range_end"
     )
-    log = tables.read_for_parsing(spark, tables_dir, tables.FLIGHT_EVENTS)
+    # Only rows that some run replays are parsed.
+    first, last = good_runs.agg(F.unix_micros(F.min("range_start")), F.unix_micros(F.max("range_end"))).first()
+    time = F.col("notify_time")
+    log = tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS).where((time >= F.timestamp_micros(F.lit(first))) & (time < F.timestamp_micros(F.lit(last))))
     records = write_records(spark, parse.log_records(log, keep=("event_id", "notify_time")), folder)
     replayed = runs.rows_in_runs(records, good_runs).withColumn(
         "publish_time", J.add_seconds(F.col("notify_time"), J.jitter_seconds(F.col("event_id"), F.col("jitter"), seed))

@@ -45,9 +45,9 @@ _VERSION = re.compile(r"^v(\d{6,})__(.+)$")
 
 
 def _batch_key(batch_id: str) -> str:
-    """A folder-name-safe key of a batch id (readable part plus a short hash)."""
+    """A folder-name-safe key of a batch id (readable part plus a full hash)."""
     readable = re.sub(r"[^A-Za-z0-9_.-]", "-", batch_id)[:60]
-    return f"{readable}-{hashlib.sha1(batch_id.encode()).hexdigest()[:10]}"
+    return f"{readable}-{hashlib.sha256(batch_id.encode()).hexdigest()}"
 
 
 class LatestTable:
@@ -88,7 +88,7 @@ class LatestTable:
         version = 0 if current is None else current[0] + 1
         folder = f"v{version:06d}__{key}"
         merged = serving.merge_latest(self.read(), batch)
-        merged.coalesce(1).write.mode("errorifexists").parquet(f"{self.table_dir}/{folder}")
+        merged.write.mode("errorifexists").parquet(f"{self.table_dir}/{folder}")
         self.versions[key] = (version, folder)
         return True
 

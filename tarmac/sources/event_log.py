@@ -37,6 +37,10 @@ def read_csv_log(spark: SparkSession, pattern: str) -> DataFrame:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        # Only an unquoted empty field is null. This character, which no export holds, keeps a quoted
+        # empty payload ("") as empty text.
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .option("timestampFormat", CSV_TIME_FORMAT)
@@ -60,7 +64,8 @@ def load_csv_log(spark: SparkSession, pattern: str, table_dir: str, rejected_dir
     good = checked.where(~corrupt).select(
         "event_id", "event", "notify_time", "event_data", F.to_date("notify_time").alias("notify_date")
     )
-    good.write.mode("append").partitionBy("notify_date").parquet(table_dir)
+    # Rows of a date are brought together first, so files follow the data's size, not tasks times dates.
+    good.hint("rebalance", "notify_date").write.mode("append").partitionBy("notify_date").parquet(table_dir)
     if obs.get[MALFORMED_LINE]:
         bad = raw.where(corrupt).select(
             "event_id", F.col("_corrupt_record").alias("line"), F.lit(MALFORMED_LINE).alias("reason")

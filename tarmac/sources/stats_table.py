@@ -37,15 +37,16 @@ def read_stats(spark: SparkSession, path: str) -> DataFrame:
 def create_latest_view(spark: SparkSession, path: str, view: str = "flightdelays") -> DataFrame:
     """Save the newest-row-per-airport query as a named view over the table folder.
 
-    The view is stored as SQL text and analysed again on every use, so the folder
-    is listed afresh and rows appended after its creation are included.
+    The view is stored in the catalog as SQL text and analysed again on every use, so
+    it outlives the session where the catalog does, and the folder is listed afresh:
+    rows appended after its creation are included.
     """
     order = ", ".join(ORDER)
     label = location_label_sql("latitude", "longitude")
     fields = ", ".join(f"best.{c} AS {c}" for c in ORDER)
     spark.sql(
         f"""
-        CREATE OR REPLACE TEMPORARY VIEW {view} AS
+        CREATE OR REPLACE VIEW {view} AS
         SELECT airport, arr_delay, dep_delay, timestamp, latitude, longitude, num_flights,
                {label} AS location
         FROM (

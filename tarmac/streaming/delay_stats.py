@@ -1,8 +1,9 @@
 """Streaming airport delay statistics into the append-only stats table.
 
-Windows are emitted once, when the watermark passes their end (append mode), and
-the file sink with its checkpoint makes each window's row land exactly once, so a
-restart neither repeats nor loses rows. Two watermark policies are offered:
+Windows are emitted once, when the watermark passes their end (append mode). Each
+micro-batch is written beside the table and then moved into it under a name made of
+the stream and the batch, so a restart neither repeats nor loses rows, and the table
+stays a plain one that batch jobs append to as well. Two watermark policies are offered:
 
 * one watermark per topic, set after each topic's own parsing (Spark keeps the
   smaller of the two), so a lagging topic loses no data, but a quiet topic
@@ -23,10 +24,12 @@ one window still counts in its other, open windows.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+import hashlib
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tarmac import tables
 from tarmac.functions import payload as P
@@ -34,18 +37,15 @@ from tarmac.functions.jitter import MAX_JITTER_SECONDS
 from tarmac.operators import aggregate, parse
 from tarmac.operators.windows import assign_windows
 from tarmac.plans.delay_stats import DEFAULT_SLIDE_SECONDS, DEFAULT_WINDOW_SECONDS
-from tarmac.session import new_work_dir, pin_utc
-from tarmac.sources.stats_table import as_stats_rows, read_stats
-from tarmac.streaming.runner import (
-    observed_total,
-    rows_dropped_by_watermark,
-    run_until_caught_up,
-    stream_table,
-)
+from tarmac.session import committed_folders, move_data_files, new_work_dir, path_exists, pin_utc
+from tarmac.functions.windowing import window_size_seconds
+from tarmac.sources.stats_table import STATS_SCHEMA, append_stats, as_stats_rows, read_stats
+from tarmac.streaming.runner import QueryCounters, run_until_caught_up, stream_table
 
 log = logging.getLogger("tarmac")
 
 PER_TOPIC = "per_topic"
+ERRORS = ("record_errors", "num_flight_record_errors")
 SHARED = "shared"
 
 
@@ -55,7 +55,30 @@ class StreamReport:
 
     rows_dropped_as_late: int = 0
     num_flight_record_errors: int = 0
-    extra: dict = field(default_factory=dict)
+
+
+@dataclass
+class LiveStats:
+    """A statistics job that keeps running: its queries and live counters."""
+
+    queries: tuple[StreamingQuery, ...]
+    counters: QueryCounters
+
+    def report(self) -> StreamReport:
+        """The counters so far."""
+        return StreamReport(self.counters.rows_dropped_as_late, self.counters.observed[ERRORS])
+
+    def wait(self) -> StreamReport:
+        """Wait until the job ends; raises what made a query fail."""
+        run_until_caught_up(*self.queries)
+        self.counters.wait_for(*self.queries)
+        self.counters.__exit__()
+        return self.report()
+
+    def stop(self) -> StreamReport:
+        for query in self.queries:
+            query.stop()
+        return self.wait()
 
 
 def _usable_messages(messages: DataFrame, topic: str | None) -> tuple[DataFrame, DataFrame]:
@@ -135,28 +158,40 @@ def log_stats_stream(
     return aggregate.window_stats(windowed), bad
 
 
-def run_stats_stream(
-    stats: DataFrame,
-    rejected: DataFrame,
-    table: str,
-    quarantine: str,
-    checkpoints: str,
-    available_now: bool = True,
-) -> StreamReport:
-    """Append closed windows to the stats table and set aside rejected records.
+def appender(table: str, checkpoint: str):
+    """A function that appends a micro-batch to the stats table exactly once.
 
-    Both queries keep their progress in ``checkpoints``; rerunning with the same
-    folders resumes where the last run stopped.
+    A batch is first written whole to a hidden folder of the table. If a restart finds it
+    there, only moves that are still missing are made.
     """
-    observed = rejected.observe(
-        "record_errors",
-        F.count_if(F.col("reason").isin(*P.DECODE_REASONS)).alias("num_flight_record_errors"),
-    )
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark, name = batch.sparkSession, f"{stream}-{batch_id:012d}"
+        if name not in committed_folders(spark, f"{table}/_batches"):
+            batch.write.mode("overwrite").parquet(f"{table}/_batches/{name}")
+        move_data_files(spark, f"{table}/_batches/{name}", table, f"stream-{name}")
+
+    return append
+
+
+def start_stats_stream(
+    stats: DataFrame, rejected: DataFrame, table: str, quarantine: str, checkpoints: str, available_now: bool = False
+) -> LiveStats:
+    """Append closed windows to the stats table, new or existing, and set aside rejected records.
+
+    Both queries keep their progress in ``checkpoints``; starting again with the same folders
+    resumes where the last run stopped. With ``available_now`` they end once they have caught up.
+    """
+    spark = stats.sparkSession
+    if not path_exists(spark, table):
+        append_stats(spark.createDataFrame([], STATS_SCHEMA), table)
+    observed = rejected.observe(ERRORS[0], F.count_if(F.col("reason").isin(*P.DECODE_REASONS)).alias(ERRORS[1]))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    counters = QueryCounters(spark).__enter__()
     stats_q = (
         as_stats_rows(stats)
-        .writeStream.format("parquet")
-        .option("path", table)
+        .writeStream.foreachBatch(appender(table, f"{checkpoints}/stats"))
         .option("checkpointLocation", f"{checkpoints}/stats")
         .outputMode("append")
         .trigger(**trigger)
@@ -170,13 +205,12 @@ def run_stats_stream(
         .trigger(**trigger)
         .start()
     )
-    if not available_now:
-        return StreamReport()
-    run_until_caught_up(stats_q, bad_q)
-    report = StreamReport(
-        rows_dropped_as_late=rows_dropped_by_watermark(stats_q),
-        num_flight_record_errors=observed_total(bad_q, "record_errors", "num_flight_record_errors"),
-    )
+    return LiveStats((stats_q, bad_q), counters)
+
+
+def run_stats_stream(stats: DataFrame, rejected: DataFrame, table: str, quarantine: str, checkpoints: str) -> StreamReport:
+    """Run :func:`start_stats_stream` until it has caught up with its input."""
+    report = start_stats_stream(stats, rejected, table, quarantine, checkpoints, available_now=True).wait()
     log.info("stats stream: %s", report)
     return report
 
@@ -190,26 +224,32 @@ def _folders(spark: SparkSession, job: str, work_dir: str | None) -> dict[str, s
     }
 
 
-def _messages_job(spark: SparkSession, tables_dir: str, watermark: str, job: str, work_dir: str | None) -> DataFrame:
+def _messages_job(
+    spark: SparkSession, tables_dir: str, watermark: str, job: str, work_dir: str | None, interval: float, speedup: float
+) -> DataFrame:
     pin_utc(spark)
     messages = stream_table(spark, tables_dir, tables.FLIGHT_MESSAGES)
-    stats, bad = message_stats_stream(messages, watermark)
+    window, slide = window_size_seconds(interval, speedup)
+    stats, bad = message_stats_stream(messages, watermark, window_seconds=window, slide_seconds=slide)
     where = _folders(spark, job, work_dir)
     run_stats_stream(stats, bad, where["table"], where["quarantine"], where["checkpoints"])
     return read_stats(spark, where["table"])
 
 
-def stream_airport_delays(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_airport_delays(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, interval: float = 15, speedup: float = 1
+) -> DataFrame:
     """Stream the departed and arrived topics into the stats table, one watermark per
-    topic; returns the table once the stream has caught up."""
-    return _messages_job(spark, tables_dir, PER_TOPIC, "stream_airport_delays", work_dir)
+    topic; returns the table once the stream has caught up. ``interval`` (minutes) and
+    ``speedup`` (of a replay) set the window size."""
+    return _messages_job(spark, tables_dir, PER_TOPIC, "stream_airport_delays", work_dir, interval, speedup)
 
 
 def stream_airport_delays_shared_watermark(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, interval: float = 15, speedup: float = 1
 ) -> DataFrame:
     """As :func:`stream_airport_delays` with one watermark shared by both topics."""
-    return _messages_job(spark, tables_dir, SHARED, "stream_airport_delays_shared_watermark", work_dir)
+    return _messages_job(spark, tables_dir, SHARED, "stream_airport_delays_shared_watermark", work_dir, interval, speedup)
 
 
 def stream_airport_delays_event_time(

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
+from tarmac.session import is_folder
 from tarmac.tables import table_path
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, **options: str) -> DataFrame:
-    """A stored table read as a stream; later files matching it are picked up too."""
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.parquet(tables_dir)
+    """A stored table read as a stream, with files that are added to it later.
+
+    A table is a folder of part files or one file. Spark streams folders only, so a
+    single file is read as the one match in its parent folder.
+    """
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return stream_folder(spark, path, schema, **options)
+    return stream_folder(spark, tables_dir, schema, pathGlobFilter=f"{name}.parquet", **options)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema, **options: str) -> DataFrame:
@@ -32,29 +40,49 @@ def run_until_caught_up(*queries: StreamingQuery) -> None:
             raise q.exception()
 
 
-def _get(progress, key):
-    try:
-        return progress[key]
-    except (KeyError, TypeError):
-        return getattr(progress, key, None)
-
-
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Input rows the query's stateful operators dropped as late, over recent batches."""
-    total = 0
-    for p in query.recentProgress:
-        for op in _get(p, "stateOperators") or []:
-            total += int(_get(op, "numRowsDroppedByWatermark") or 0)
-    return total
-
-
-def observed_total(query: StreamingQuery, name: str, metric: str) -> int:
-    """Sum of an observed metric over the query's recent batches."""
-    total = 0
-    for p in query.recentProgress:
-        metrics = _get(p, "observedMetrics") or {}
-        row = metrics.get(name) if hasattr(metrics, "get") else None
-        if row is not None:
-            value = row[metric] if not isinstance(row, dict) else row.get(metric)
-            total += int(value or 0)
-    return total
+class QueryCounters(StreamingQueryListener):
+    """Running totals over every batch of the queries started while it listens.
+
+    A query's own ``recentProgress`` keeps the last 100 batches only. ``observed`` holds the
+    sums of observed metrics by (observation, metric).
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.rows_dropped_as_late = 0
+        self.observed: dict[tuple[str, str], int] = defaultdict(int)
+        self._ended: set[str] = set()
+        self._change = threading.Condition()
+
+    def __enter__(self) -> QueryCounters:
+        self.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.spark.streams.removeListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        self.rows_dropped_as_late += sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+        for name, row in progress.observedMetrics.items():
+            for metric, value in row.asDict().items():
+                if isinstance(value, int):
+                    self.observed[name, metric] += value
+
+    def onQueryTerminated(self, event) -> None:
+        with self._change:
+            self._ended.add(str(event.runId))
+            self._change.notify_all()
+
+    def wait_for(self, *queries: StreamingQuery, seconds: float = 60.0) -> None:
+        """Wait until all batches of ended queries are counted."""
+        runs = {str(q.runId) for q in queries}
+        with self._change:
+            if not self._change.wait_for(lambda: runs <= self._ended, seconds):
+                raise TimeoutError("the counters of an ended query did not arrive")

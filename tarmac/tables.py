@@ -16,22 +16,3 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it has fewer partitions than cores.
-
-    A small table stored as one file with one row group is read by a single task,
-    which would then parse every payload alone; a round-robin repartition lets all
-    cores share the parsing. Large inputs already scan in many partitions and are
-    returned unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_for_parsing(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table whose payloads a job parses, spread over the cores (see :func:`spread`)."""
-    return spread(read_table(spark, tables_dir, name))

@@ -11,12 +11,13 @@ from tarmac.functions.windowing import window_size_seconds
 from tarmac.operators import parse, replay, runs, serving
 from tarmac.operators.windows import assign_windows, window_columns
 from tarmac.plans import delay_stats, event_log, messages
+from tarmac.plans import runs as plan_runs
 from tarmac.plans.serving import LatestTable, airport_delay_history
 from tarmac.sources.event_log import load_csv_log
 from tarmac.sources.stats_table import append_stats, create_latest_view
 from tarmac.tables import read_table
 from tests.conftest import rows_of, tables_dir, utc
-from tests.helpers import EVENTS_SCHEMA, STATS_SCHEMA, write_table
+from tests.helpers import EVENTS_SCHEMA, STATS_SCHEMA, departure, write_table
 
 
 @pytest.mark.parametrize(
@@ -129,17 +130,21 @@ def test_csv_load_round_trip_and_rejects(spark, scratch):
     lines = [
         '"1","departed","2025-04-01 06:00:00.123456 UTC","a,b,""quoted"",Zürich"\n',
         '"2","arrived",,"x,y"\n',
+        '"4","arrived",,""\n',
+        '"5","arrived",,\n',
         '"three","arrived","2025-04-01 06:00:00.000000 UTC","bad id"\n',
     ]
     with open(f"{folder}/part-0.csv", "w", encoding="utf-8") as f:
-        f.write(header + lines[0] + lines[1])
+        f.write(header + "".join(lines[:4]))
     with open(f"{folder}/part-1.csv", "w", encoding="utf-8") as f:
-        f.write(header + lines[2])
+        f.write(header + lines[4])
     loaded = load_csv_log(spark, f"{folder}/*.csv", f"{scratch}/log", f"{scratch}/rejected")
     got = sorted((r["event_id"], r["event"], r["notify_time"], r["event_data"], r["notify_date"]) for r in loaded.collect())
     assert got == [
         (1, "departed", dt.datetime(2025, 4, 1, 6, 0, 0, 123456), 'a,b,"quoted",Zürich', dt.date(2025, 4, 1)),
         (2, "arrived", None, "x,y", None),
+        (4, "arrived", None, "", None),
+        (5, "arrived", None, None, None),
     ]
     assert spark.read.parquet(f"{scratch}/rejected").count() == 1
     assert sorted(os.listdir(f"{scratch}/log"))[0].startswith("_") or any(
@@ -243,3 +248,23 @@ def test_window_columns_shape(spark):
 def test_events_schema_helper_is_valid(spark, scratch):
     write_table(spark, scratch, "flight_events", [(1, "departed", None, "x")], EVENTS_SCHEMA)
     assert replay.unroutable(read_table(spark, scratch, "flight_events")).count() == 1
+
+
+def test_runs_with_the_widest_ranges_and_sizes(spark, scratch):
+    """A range of years 1 to 9999 and an interval of 999999999999 minutes beside an ordinary run."""
+    flight = departure("DEN", "2025-04-01 06:00:00", "5", "39.8", "-104.6")
+    write_table(spark, scratch, "flight_events", [(1, "departed", utc(2025, 4, 1, 6), flight)], EVENTS_SCHEMA)
+    runs_schema = "run_id long, averaging_interval string, speedup_factor string, start_time string, end_time string, jitter string"
+    wide, day = ("0001-01-01 00:00:00", "9999-12-31 00:00:00"), ("2025-04-01 00:00:00", "2025-04-02 00:00:00")
+    rows = [(1, "15", "1", *day, None), (2, "15", "1", *wide, None), (3, "999999999999", "1", *wide, None)]
+    write_table(spark, scratch, "run_options", rows, runs_schema)
+    assert {r["run_id"]: r["departed"] for r in plan_runs.replay_plan_counts(spark, scratch).collect()} == {1: 1, 2: 1, 3: 1}
+    got = plan_runs.delay_stats_per_run(spark, scratch).groupBy("run_id").agg(F.count("*").alias("windows"), F.max("dep_delay").alias("delay"))
+    assert {r["run_id"]: (r["windows"], r["delay"]) for r in got.collect()} == {1: (2, 5.0), 2: (2, 5.0), 3: (2, 5.0)}
+
+
+def test_a_rerun_in_the_same_folder_returns_the_same_rows(spark, scratch):
+    source = tables_dir("sf0.001")
+    for job in (event_log.validate_event_log, event_log.replay_event_log):
+        first = job(spark, source, work_dir=scratch).count()
+        assert first and job(spark, source, work_dir=scratch).count() == first

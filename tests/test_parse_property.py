@@ -24,7 +24,7 @@ def expected(topic: str, data: bytes):
         return "too_few_fields", None
     airport, time, delay, lat, lon = (fields[p - 1] for p in pos)
     d = delay.strip(" ")
-    if not (DECIMAL.fullmatch(d) or re.fullmatch(r"[+-]?nan", d, re.IGNORECASE)):
+    if not (DECIMAL.fullmatch(d) or re.fullmatch(r"nan", d, re.IGNORECASE)):
         return "bad_delay", None
     if not (DECIMAL.fullmatch(lat.strip(" ")) and DECIMAL.fullmatch(lon.strip(" "))):
         return "bad_coordinate", None

@@ -2,13 +2,12 @@
 quiet topic holds back output only under per-topic watermarks, and restarts on
 one checkpoint neither repeat nor lose rows."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from tarmac.plans import delay_stats
-from tarmac.sources.stats_table import read_stats
+from tarmac.sources.stats_table import STATS_SCHEMA, append_stats, create_latest_view, read_stats
 from tarmac.streaming import delay_stats as stream_stats
+from tarmac.streaming.latest import stream_latest_per_airport
 from tarmac.streaming.runner import stream_folder
 from tarmac.tables import table_path
 from tests.conftest import rows_of, tables_dir
@@ -48,14 +47,9 @@ class StreamHarness:
         report = stream_stats.run_stats_stream(
             stats, bad, f"{self.folder}/table", f"{self.folder}/rejected", f"{self.folder}/checkpoints"
         )
-        table = (
-            read_stats(self.spark, f"{self.folder}/table")
-            if os.path.exists(f"{self.folder}/table/_spark_metadata")
-            else None
-        )
-        got = set() if table is None else {
+        got = {
             (r["timestamp"].strftime("%H:%M:%S"), r["dep_delay"], r["arr_delay"], r["num_flights"])
-            for r in table.collect()
+            for r in read_stats(self.spark, f"{self.folder}/table").collect()
         }
         return got, report
 
@@ -184,3 +178,38 @@ def test_late_drop_monitor_names_what_the_stream_drops(spark, scratch):
     assert (summary["late_messages"], summary["missed_windows"], summary["max_miss_seconds"]) == (1, 1, 30)
     run()
     assert len(read_late_drop_rows(spark, f"{scratch}/late").collect()) == 1
+
+
+def test_folder_tables_and_single_files_stream_alike(spark, scratch):
+    source = tables_dir("sf0.001")
+    for name in ("flight_messages", "delay_stats"):
+        spark.read.parquet(table_path(source, name)).repartition(3).write.parquet(table_path(scratch, name))
+    for job in (stream_stats.stream_airport_delays_shared_watermark, stream_latest_per_airport):
+        one = rows_of(job(spark, source).collect())
+        assert one and rows_of(job(spark, scratch).collect()) == one
+
+
+def test_stream_and_batches_append_to_one_table(spark, scratch):
+    """Rows that were there, streamed rows and rows appended later are each found once, also after a restart."""
+    table, row = f"{scratch}/table", ("AAA", 1.0, 2.0, at(1, 0), 3.0, None, 1)
+    append_stats(spark.createDataFrame([row], STATS_SCHEMA), table)
+    h = StreamHarness(spark, scratch, stream_stats.SHARED)
+    h.run([dep(at(6, 1), 10), arr(at(6, 5), -4)])
+    h.run([dep(at(6, 8), 20)])
+    append_stats(spark.createDataFrame([("BBB", *row[1:])], STATS_SCHEMA), table)
+    h.run([])
+    assert sorted(r["airport"] for r in read_stats(spark, table).collect()) == ["AAA", "BBB", "DEN"]
+    assert create_latest_view(spark, table, "latest_of_both").count() == 3
+    spark.sql("DROP VIEW latest_of_both")
+
+
+def test_running_job_can_be_watched_and_stopped(spark, scratch):
+    spark.createDataFrame(messages_from([("departed", "too,short", at(6, 0))]), MESSAGES_SCHEMA).write.parquet(f"{scratch}/in")
+    messages = stream_folder(spark, f"{scratch}/in", spark.createDataFrame([], MESSAGES_SCHEMA).schema)
+    stats, bad = stream_stats.message_stats_stream(messages, stream_stats.SHARED)
+    live = stream_stats.start_stats_stream(stats, bad, f"{scratch}/table", f"{scratch}/rejected", f"{scratch}/ck")
+    assert all(q.isActive for q in live.queries)
+    for q in live.queries:
+        q.processAllAvailable()
+    assert live.stop().num_flight_record_errors == 1
+    assert not any(q.isActive for q in live.queries)
