@@ -7,9 +7,8 @@ either side and the number of events.
 
 The production path is :func:`window_stats`: one aggregate with conditional
 measures, so Spark plans a partial aggregate, one shuffle on the group key and a
-final aggregate, with no join. :func:`side_aggregates` and :func:`cogroup_sides`
-are the two-step form (aggregate each side, then a full outer join), kept as
-operators of their own and as a check on the fused form.
+final aggregate, with no join. :func:`cogroup_sides` keeps the two sides apart in one
+row, and :func:`side_aggregates` has a row for each side.
 """
 
 from __future__ import annotations
@@ -57,20 +56,28 @@ def side_aggregates(records: DataFrame, group: list[str] | None = None) -> DataF
     )
 
 
-def cogroup_sides(sides: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """One row per window and key seen on either side (a full outer join)."""
-    group = group if group is not None else []
-    keys = [*group, *WINDOW, *KEY]
+def cogroup_sides(records: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """One row per window and key with each side's mean delay, latest time and count;
+    all three are null for a side without rows.
 
-    def side(name: str, prefix: str) -> DataFrame:
-        return sides.where(F.col("event_type") == name).select(
-            *keys,
-            F.col("mean_delay").alias(f"{prefix}_delay"),
-            F.col("last_time").alias(f"{prefix}_timestamp"),
-            F.col("flight_count").alias(f"{prefix}_num_flights"),
-        )
+    Both sides are measured in one aggregate over the windowed records, so the input is
+    read and shuffled once and nothing is joined.
+    """
+    group = group if group is not None else []
 
-    return side("arrived", "arr").join(side("departed", "dep"), keys, "full_outer")
+    def side(name: str, prefix: str) -> list[Column]:
+        here = F.col("event_type") == name
+        return [
+            F.avg(F.when(here, F.col("delay"))).alias(f"{prefix}_delay"),
+            F.max(F.when(here, F.col("event_ts"))).alias(f"{prefix}_timestamp"),
+            F.nullif(F.count_if(here), F.lit(0)).alias(f"{prefix}_num_flights"),
+        ]
+
+    measures = [*side("arrived", "arr"), *side("departed", "dep")]
+    combined = records.groupBy(*group, "window", *KEY).agg(*measures)
+    return combined.select(
+        *group, *window_columns(), *KEY, *[f"{p}_{m}" for p in ("arr", "dep") for m in ("delay", "timestamp", "num_flights")]
+    )
 
 
 def finish_cogrouped(cogrouped: DataFrame, group: list[str] | None = None) -> DataFrame:

@@ -234,8 +234,7 @@ def cogroup_arr_dep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival and departure aggregates of each window and key side by side, keeping
     keys seen on one side only."""
     pin_utc(spark)
-    sides = aggregate.side_aggregates(_windowed_log_records(spark, tables_dir))
-    return aggregate.cogroup_sides(sides).select(
+    return aggregate.cogroup_sides(_windowed_log_records(spark, tables_dir)).select(
         *aggregate.WINDOW,
         *aggregate.KEY,
         "arr_delay",

@@ -3,7 +3,7 @@ error counters, repeated payloads and airports with several coordinate texts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac import tables
@@ -80,5 +80,6 @@ def airport_coordinate_variants(spark: SparkSession, tables_dir: str) -> DataFra
     events = tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS)
     records = parse.usable(parse.log_records(events, keep=()))
     pairs = records.groupBy("airport", "latitude", "longitude").agg(F.count(F.lit(1)).alias("rows"))
-    per_airport = pairs.groupBy("airport").agg(F.count(F.lit(1)).alias("_pairs")).where("_pairs > 1")
-    return pairs.join(per_airport.select("airport"), "airport", "left_semi")
+    # The window runs over one row per coordinate text, so even the busiest airport's part is small.
+    texts = F.count(F.lit(1)).over(Window.partitionBy("airport"))
+    return pairs.withColumn("_texts", texts).where("_texts > 1").drop("_texts")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 FLIGHT_EVENTS = "flight_events"
 FLIGHT_MESSAGES = "flight_messages"
+BROKER_RECORDS = "broker_records"
 DELAY_STATS = "delay_stats"
 RUN_OPTIONS = "run_options"
 

@@ -70,7 +70,7 @@ def test_fused_aggregate_equals_cogroup_then_finish(spark):
 
     windowed = assign_windows(good, "publish_time", 900, 450)
     fused = aggregate.window_stats(windowed)
-    joined = aggregate.finish_cogrouped(aggregate.cogroup_sides(aggregate.side_aggregates(windowed)))
+    joined = aggregate.finish_cogrouped(aggregate.cogroup_sides(windowed))
     assert rows_of(fused.collect()) == rows_of(joined.select(*fused.columns).collect())
 
 

@@ -8,6 +8,8 @@ from tarmac.plans import (
     delay_stats_sql,
     event_log,
     event_log_sql,
+    flights,
+    flights_sql,
     messages,
     messages_sql,
     runs,
@@ -41,6 +43,8 @@ CASES = {
     "replay_query_slice": (event_log.replay_query_slice, event_log_sql.REPLAY_QUERY_SLICE),
     "replay_event_log": (event_log.replay_event_log, event_log_sql.REPLAY_EVENT_LOG),
     "validate_event_log": (event_log.validate_event_log, event_log_sql.VALIDATE_EVENT_LOG),
+    "flight_timeline": (flights.flight_timeline, flights_sql.FLIGHT_TIMELINE),
+    "build_event_log": (flights.build_event_log, flights_sql.BUILD_EVENT_LOG),
     "window_sizes_from_options": (runs.window_sizes_from_options, runs_sql.WINDOW_SIZES_FROM_OPTIONS),
     "replay_plan_counts": (runs.replay_plan_counts, runs_sql.REPLAY_PLAN_COUNTS),
     "delay_stats_per_run": (runs.delay_stats_per_run, runs_sql.DELAY_STATS_PER_RUN),
