@@ -23,8 +23,9 @@ one window still counts in its other, open windows.
 
 from __future__ import annotations
 
-import logging
+import datetime as dt
 import hashlib
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ from tarmac.plans.delay_stats import DEFAULT_SLIDE_SECONDS, DEFAULT_WINDOW_SECON
 from tarmac.session import committed_folders, move_data_files, new_work_dir, path_exists, pin_utc
 from tarmac.functions.windowing import window_size_seconds
 from tarmac.sources.stats_table import STATS_SCHEMA, append_stats, as_stats_rows, read_stats
-from tarmac.streaming.runner import QueryCounters, run_until_caught_up, stream_table
+from tarmac.streaming.runner import QueryCounters, reached_watermark, run_until_caught_up, stream_table
 
 log = logging.getLogger("tarmac")
 
@@ -51,10 +52,12 @@ SHARED = "shared"
 
 @dataclass
 class StreamReport:
-    """Counters of one run of a streaming statistics job."""
+    """Counters of one run of a streaming statistics job, and the watermark it reached
+    (None: none yet). What comes later is judged by that watermark."""
 
     rows_dropped_as_late: int = 0
     num_flight_record_errors: int = 0
+    watermark: dt.datetime | None = None
 
 
 @dataclass
@@ -66,7 +69,9 @@ class LiveStats:
 
     def report(self) -> StreamReport:
         """The counters so far."""
-        return StreamReport(self.counters.rows_dropped_as_late, self.counters.observed[ERRORS])
+        return StreamReport(
+            self.counters.rows_dropped_as_late, self.counters.observed[ERRORS], reached_watermark(self.queries[0])
+        )
 
     def wait(self) -> StreamReport:
         """Wait until the job ends; raises what made a query fail."""

@@ -1,175 +1,41 @@
-"""Report the messages a streaming statistics job drops as late, per window.
+"""Name the messages that a streaming statistics job dropped as late, per window.
 
-Spark reports only how many rows a watermark dropped. This monitor runs beside the
-statistics stream on the same micro-batches and records which ones. A batch's
-watermark is the smaller of the two topics' greatest usable publish times seen
-in earlier batches, minus the delay. Spark closes windows with the current
-batch's watermark but tests incoming rows against the previous batch's one, so
-a usable message is reported late for every window whose end is at or before
-the watermark of the batch before its own. The rows go to a report table with the batch id and the watermark; the
-per-topic maxima are kept in a small state table beside it, written once per
-batch after the batch's rows. Each batch's rows go to a folder named for its id
-and are overwritten if the batch is replayed, so a restarted monitor resumes
-without repeating or losing rows.
+Spark counts the rows that a watermark drops but doesn't say which they are. Each run of the job
+reports the watermark that it ended with (``StreamReport.watermark``), and Spark judges what the
+next run brings by it: a usable message is dropped from every window that ends at or before that
+watermark. So the dropped rows follow from the stored messages and the reported watermarks, in one
+batch query, at any time after the runs.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import functools
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions import payload as P
 from tarmac.operators import parse
 from tarmac.operators.windows import assign_windows, window_columns
 from tarmac.plans.delay_stats import DEFAULT_SLIDE_SECONDS, DEFAULT_WINDOW_SECONDS
-from tarmac.session import path_exists
-
-STATE_SCHEMA = "batch_id bigint, topic string, max_time timestamp"
-REPORT_COLUMNS = ["batch_id", "message_id", "topic", "publish_time", "window_start", "window_end", "watermark"]
-ROW_SCHEMA = (
-    "batch_id bigint, message_id bigint, topic string, publish_time timestamp, "
-    "window_start timestamp, window_end timestamp, watermark timestamp, airport string"
-)
-
-
-def _state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    if not path_exists(spark, state_dir):
-        return None
-    return spark.read.schema(STATE_SCHEMA).parquet(state_dir)
-
-
-class _Maxima:
-    """Greatest usable publish time per topic, loaded once per run.
-
-    Only what later watermarks need is kept: the maxima of the last two batches
-    by id, and one running maximum per topic over every earlier batch, so the
-    driver holds a handful of values however long the stream runs.
-    """
-
-    def __init__(self):
-        self.loaded = False
-        self.last_done = -1
-        self.settled: dict[str, object] = {}
-        self.recent: dict[tuple[int, str], object] = {}
-
-    def load(self, spark: SparkSession, state_dir: str) -> None:
-        if self.loaded:
-            return
-        self.loaded = True
-        state = _state(spark, state_dir)
-        if state is None:
-            return
-        last = state.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return
-        self.last_done = last
-        batch = F.when(F.col("batch_id") >= last - 1, F.col("batch_id")).alias("batch")
-        for r in state.groupBy(batch, "topic").agg(F.max("max_time").alias("m")).collect():
-            if r["topic"] is not None and r["m"] is not None:
-                self._add(r["batch"], r["topic"], r["m"])
-
-    def _add(self, batch_id: int | None, topic: str, m) -> None:
-        if batch_id is None:
-            if topic not in self.settled or m > self.settled[topic]:
-                self.settled[topic] = m
-        else:
-            self.recent[(batch_id, topic)] = m
 
-    def record(self, batch_id: int, batch_max: dict) -> None:
-        for t, m in batch_max.items():
-            self._add(batch_id, t, m)
-        self.last_done = max(self.last_done, batch_id)
-        for key in [k for k in self.recent if k[0] < self.last_done - 1]:
-            self._add(None, key[1], self.recent.pop(key))
+REPORT_COLUMNS = ["delivery", "message_id", "topic", "publish_time", "window_start", "window_end", "watermark"]
 
-    def done(self, batch_id: int) -> bool:
-        return batch_id <= self.last_done
 
-    def watermark(self, before_batch: int, delay_seconds: int):
-        """The watermark computed from the batches before ``before_batch``."""
-        maxima = dict(self.settled)
-        for (batch, topic), m in self.recent.items():
-            if batch < before_batch and (topic not in maxima or m > maxima[topic]):
-                maxima[topic] = m
-        if any(maxima.get(t) is None for t in P.STATS_EVENT_TYPES):
-            return None
-        return min(maxima[t] for t in P.STATS_EVENT_TYPES) - dt.timedelta(seconds=delay_seconds)
-
-
-def report_batch(
-    batch: DataFrame,
-    batch_id: int,
-    report_dir: str,
-    window_seconds: int,
-    slide_seconds: int,
-    delay_seconds: int,
-    maxima: _Maxima,
-) -> None:
-    spark = batch.sparkSession
-    state_dir = f"{report_dir}/_maxima"
-    maxima.load(spark, state_dir)
-    if maxima.done(batch_id):
-        return
-    mark = maxima.watermark(batch_id - 1, delay_seconds)
-    good = parse.usable(parse.message_records(batch, keep=("message_id", "topic", "publish_time")))
-    # One pass writes the late rows and observes each topic's greatest time.
-    seen = Observation(f"late_drop_maxima_{batch_id}")
-    observed = good.observe(
-        seen,
-        *[F.max(F.when(F.col("topic") == t, F.col("publish_time"))).alias(t) for t in P.STATS_EVENT_TYPES],
-    )
-    windowed = assign_windows(observed, "publish_time", window_seconds, slide_seconds)
-    # Before both topics have data nothing is late; the earliest timestamp keeps
-    # the filter a real comparison so the plan, and its observation, still run.
-    threshold = mark if mark is not None else dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)
-    late = windowed.where(F.col("window.end") <= F.lit(threshold))
-    late.select(
-        F.lit(batch_id).cast("long").alias("batch_id"),
-        "message_id",
-        "topic",
-        "publish_time",
-        *window_columns(),
-        F.lit(mark).cast("timestamp").alias("watermark"),
-        "airport",
-    ).write.mode("overwrite").parquet(f"{report_dir}/rows/{batch_id:012d}")
-    batch_max = {t: m for t, m in seen.get.items() if m is not None}
-    rows = [(batch_id, t, m) for t, m in batch_max.items()] or [(batch_id, None, None)]
-    spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("append").parquet(state_dir)
-    maxima.record(batch_id, batch_max)
-
-
-def start_late_drop_report(
+def late_rows(
     messages: DataFrame,
-    report_dir: str,
-    checkpoint: str,
+    watermarks: DataFrame,
     window_seconds: int = DEFAULT_WINDOW_SECONDS,
     slide_seconds: int = DEFAULT_SLIDE_SECONDS,
-    delay_seconds: int = 0,
-    available_now: bool = True,
-):
-    """Start the monitor over a stream of topic messages."""
-    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    fn = functools.partial(
-        report_batch,
-        report_dir=report_dir,
-        window_seconds=window_seconds,
-        slide_seconds=slide_seconds,
-        delay_seconds=delay_seconds,
-        maxima=_Maxima(),
-    )
-    return messages.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-def read_late_drop_rows(spark: SparkSession, report_dir: str) -> DataFrame:
-    """The monitor's rows with the airport code of each dropped message."""
-    return spark.read.schema(ROW_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{report_dir}/rows")
+) -> DataFrame:
+    """One row per dropped message and closed window, with the message's airport.
 
-
-def read_late_drop_report(spark: SparkSession, report_dir: str) -> DataFrame:
-    return read_late_drop_rows(spark, report_dir).select(*REPORT_COLUMNS)
+    ``messages`` are topic messages with the ``delivery`` that brought them; ``watermarks`` has,
+    for each delivery, the ``watermark`` that the run before it ended with (null: none yet).
+    """
+    judged = messages.join(watermarks.where(F.col("watermark").isNotNull()), "delivery")
+    keep = ("delivery", "message_id", "topic", "publish_time", "watermark")
+    good = parse.usable(parse.message_records(judged, keep=keep))
+    windowed = assign_windows(good, "publish_time", window_seconds, slide_seconds)
+    late = windowed.where(F.col("window.end") <= F.col("watermark"))
+    return late.select("delivery", "message_id", "topic", "publish_time", *window_columns(), "watermark", "airport")
 
 
 def summarize_late_drops(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 from collections import defaultdict
 
@@ -40,6 +41,14 @@ def run_until_caught_up(*queries: StreamingQuery) -> None:
             raise q.exception()
 
 
+def reached_watermark(query: StreamingQuery) -> dt.datetime | None:
+    """The watermark of the query's last batch; None before any row has set one."""
+    last = query.lastProgress
+    text = last.eventTime.get("watermark") if last is not None else None
+    reached = dt.datetime.fromisoformat(text) if text else None
+    return reached if reached and reached.timestamp() > 0 else None
+
+
 class QueryCounters(StreamingQueryListener):
     """Running totals over every batch of the queries started while it listens.
 

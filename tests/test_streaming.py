@@ -139,45 +139,36 @@ def test_stream_equals_batch_on_closed_windows(spark):
     assert set(streamed) <= set(rows_of(batch.drop("window_start", "window_end").collect()))
 
 
-def test_late_drop_monitor_names_what_the_stream_drops(spark, scratch):
-    """One delivery per micro-batch: a row is tested against the watermark of the
-    batch before its own, so the arrival at 06:02 in the fourth batch misses the
-    window ending 06:07:30 (watermark 06:08) and still counts in the next one."""
-    from tarmac.streaming.late_drop import read_late_drop_rows, start_late_drop_report, summarize_late_drops
-    from tarmac.streaming.runner import run_until_caught_up
+def test_late_rows_are_those_that_the_stream_drops(spark, scratch):
+    """One delivery per run. The arrival at 06:02 in the third delivery misses the window
+    ending 06:07:30 (watermark 06:08) and still counts in the next one; in the last
+    delivery (watermark 06:20) such an arrival misses both."""
+    from tarmac.streaming.late_drop import late_rows, summarize_late_drops
 
     deliveries = [
         [dep(at(6, 1), 10), arr(at(6, 5), -4)],
         [dep(at(6, 8), 20), arr(at(6, 9), 1)],
-        [dep(at(6, 20), 0), arr(at(6, 20), 0)],
         [arr(at(6, 2), 8)],
+        [dep(at(6, 20), 0), arr(at(6, 20), 0)],
+        [arr(at(6, 2), 9)],
     ]
-    next_id = 1
+    stream = StreamHarness(spark, scratch, stream_stats.PER_TOPIC)
+    watermarks, reached, dropped = [], None, []
     for step, records in enumerate(deliveries):
-        rows = messages_from(records, start_id=next_id)
-        next_id += len(rows)
-        spark.createDataFrame(rows, MESSAGES_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{step}")
-    schema = spark.createDataFrame([], MESSAGES_SCHEMA).schema
-
-    def run():
-        inbox = stream_folder(spark, f"{scratch}/in", schema, recursiveFileLookup="true", maxFilesPerTrigger="1")
-        stats, bad = stream_stats.message_stats_stream(inbox, stream_stats.PER_TOPIC)
-        monitor = start_late_drop_report(inbox, f"{scratch}/late", f"{scratch}/ck/late")
-        report = stream_stats.run_stats_stream(stats, bad, f"{scratch}/table", f"{scratch}/rej", f"{scratch}/ck")
-        run_until_caught_up(monitor)
-        return report
-
-    report = run()
-    late = read_late_drop_rows(spark, f"{scratch}/late").collect()
-    assert report.rows_dropped_as_late == len(late) == 1
-    (row,) = late
-    assert row["message_id"] == 7 and row["airport"] == "DEN"
-    assert row["window_end"].strftime("%H:%M:%S") == "06:07:30"
-    assert row["watermark"].strftime("%H:%M:%S") == "06:08:00"
-    (summary,) = summarize_late_drops(read_late_drop_rows(spark, f"{scratch}/late")).collect()
-    assert (summary["late_messages"], summary["missed_windows"], summary["max_miss_seconds"]) == (1, 1, 30)
-    run()
-    assert len(read_late_drop_rows(spark, f"{scratch}/late").collect()) == 1
+        watermarks.append((step, reached))
+        _, report = stream.run(records)
+        reached = report.watermark
+        dropped.append(report.rows_dropped_as_late)
+    assert dropped == [0, 0, 1, 0, 2]
+
+    messages = spark.read.parquet(f"{scratch}/in").withColumnRenamed("step", "delivery")
+    rows = late_rows(messages, spark.createDataFrame(watermarks, "delivery int, watermark timestamp"))
+    found = sorted((r["delivery"], r["message_id"], f"{r['window_end']:%H:%M:%S}", f"{r['watermark']:%H:%M:%S}") for r in rows.collect())
+    assert found == [(2, 5, "06:07:30", "06:08:00"), (4, 8, "06:07:30", "06:20:00"), (4, 8, "06:15:00", "06:20:00")]
+    (summary,) = summarize_late_drops(rows).collect()
+    assert summary["airport"] == "DEN"
+    assert (summary["late_messages"], summary["missed_windows"]) == (2, 3)
+    assert (summary["min_miss_seconds"], summary["max_miss_seconds"]) == (30, 750)
 
 
 def test_folder_tables_and_single_files_stream_alike(spark, scratch):
