@@ -29,6 +29,18 @@ def header_map(headers: Column) -> Column:
     return F.map_from_entries(F.transform(last, lambda e: F.struct(e["key"], text(e))))
 
 
+def as_messages(records: DataFrame, *more: Column) -> DataFrame:
+    """Every broker record as a topic message, known by its topic, partition and offset, with
+    ``more`` columns. A missing value is an empty payload, which parsing finds too short."""
+    return records.select(
+        F.struct(*RECORD_KEY).alias("message_id"),
+        "topic",
+        F.coalesce("value", F.lit("").cast("binary")).alias("data"),
+        F.col("timestamp").alias("publish_time"),
+        *more,
+    )
+
+
 def to_topic_messages(records: DataFrame) -> DataFrame:
     """Broker records with a value as topic messages, each record once."""
     once = records.where(F.col("value").isNotNull()).dropDuplicates(RECORD_KEY)

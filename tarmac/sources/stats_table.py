@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.text import location_label_sql
 from tarmac.operators.aggregate import STATS_COLUMNS
 from tarmac.operators.serving import ORDER, VIEW_COLUMNS
+from tarmac.session import path_exists
 
 STATS_SCHEMA = (
     "airport string, latitude double, longitude double, timestamp timestamp, "
@@ -30,6 +31,12 @@ def append_stats(df: DataFrame, path: str) -> None:
     as_stats_rows(df).write.mode("append").parquet(path)
 
 
+def create_stats_table(spark: SparkSession, path: str) -> None:
+    """An empty stats table, unless there is one."""
+    if not path_exists(spark, path):
+        append_stats(spark.createDataFrame([], STATS_SCHEMA), path)
+
+
 def read_stats(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STATS_SCHEMA).parquet(path)
 

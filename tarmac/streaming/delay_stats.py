@@ -38,9 +38,9 @@ from tarmac.functions.jitter import MAX_JITTER_SECONDS
 from tarmac.operators import aggregate, parse
 from tarmac.operators.windows import assign_windows
 from tarmac.plans.delay_stats import DEFAULT_SLIDE_SECONDS, DEFAULT_WINDOW_SECONDS
-from tarmac.session import committed_folders, move_data_files, new_work_dir, path_exists, pin_utc
+from tarmac.session import committed_folders, move_data_files, new_work_dir, pin_utc
 from tarmac.functions.windowing import window_size_seconds
-from tarmac.sources.stats_table import STATS_SCHEMA, append_stats, as_stats_rows, read_stats
+from tarmac.sources.stats_table import as_stats_rows, create_stats_table, read_stats
 from tarmac.streaming.runner import QueryCounters, reached_watermark, run_until_caught_up, stream_table
 
 log = logging.getLogger("tarmac")
@@ -181,18 +181,24 @@ def appender(table: str, checkpoint: str):
 
 
 def start_stats_stream(
-    stats: DataFrame, rejected: DataFrame, table: str, quarantine: str, checkpoints: str, available_now: bool = False
+    stats: DataFrame,
+    rejected: DataFrame,
+    table: str,
+    quarantine: str,
+    checkpoints: str,
+    available_now: bool = False,
+    every: str = "10 seconds",
 ) -> LiveStats:
     """Append closed windows to the stats table, new or existing, and set aside rejected records.
 
     Both queries keep their progress in ``checkpoints``; starting again with the same folders
-    resumes where the last run stopped. With ``available_now`` they end once they have caught up.
+    resumes where the last run stopped. With ``available_now`` they end once they have caught up;
+    otherwise they look for new records ``every`` so often until they are stopped.
     """
     spark = stats.sparkSession
-    if not path_exists(spark, table):
-        append_stats(spark.createDataFrame([], STATS_SCHEMA), table)
+    create_stats_table(spark, table)
     observed = rejected.observe(ERRORS[0], F.count_if(F.col("reason").isin(*P.DECODE_REASONS)).alias(ERRORS[1]))
-    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    trigger = {"availableNow": True} if available_now else {"processingTime": every}
     counters = QueryCounters(spark).__enter__()
     stats_q = (
         as_stats_rows(stats)

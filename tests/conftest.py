@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-PROJECT_TABLES = ("flight_events", "flight_messages", "delay_stats", "run_options")
+PROJECT_TABLES = ("flight_events", "flight_messages", "delay_stats", "run_options", "broker_records")
 
 
 def tables_dir(name: str) -> str:

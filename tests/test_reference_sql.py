@@ -12,6 +12,8 @@ from tarmac.plans import (
     flights_sql,
     messages,
     messages_sql,
+    repair,
+    repair_sql,
     runs,
     runs_sql,
     serving,
@@ -62,6 +64,7 @@ CASES = {
         messages.airport_coordinate_variants,
         messages_sql.AIRPORT_COORDINATE_VARIANTS,
     ),
+    "repair_late_delay_stats": (repair.repair_late_delay_stats, repair_sql.REPAIR_LATE_DELAY_STATS),
     "stream_airport_delays": (stream_stats.stream_airport_delays, delay_stats_sql.STREAM_AIRPORT_DELAYS),
     "stream_airport_delays_shared_watermark": (
         stream_stats.stream_airport_delays_shared_watermark,
