@@ -64,7 +64,10 @@ def repeated_message_payloads(spark: SparkSession, tables_dir: str) -> DataFrame
     or republishing (new id), since each delivery counts as a flight."""
     pin_utc(spark)
     messages = tables.read_table(spark, tables_dir, tables.FLIGHT_MESSAGES)
-    groups = messages.groupBy("topic", "data").agg(
+    # Short hashes find the few rows that may repeat; only those are grouped by their bytes.
+    hashed = messages.withColumn("_hash", F.xxhash64("topic", "data"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    groups = hashed.join(repeated, "_hash", "left_semi").groupBy("topic", "data").agg(
         F.count_distinct("message_id").alias("messages"),
         F.count(F.lit(1)).alias("deliveries"),
         F.min("publish_time").alias("first_publish"),

@@ -28,15 +28,16 @@ def replay_plan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     opts = runs.with_ranges(tables.read_table(spark, tables_dir, tables.RUN_OPTIONS))
     log = tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS).select("event", "notify_time")
     live = opts.where("valid_range").select("run_id", "range_start", "range_end")
+    # Ranges begin and end on whole seconds, so rows are counted by second before the runs meet them.
+    seconds = log.groupBy("event", F.date_trunc("second", "notify_time").alias("notify_time")).agg(F.count(F.lit(1)).alias("rows"))
+    rows_where = lambda kind: F.sum(F.when(kind, F.col("rows")))
     event = F.col("event")
     counts = (
-        runs.rows_in_runs(log, live)
+        runs.rows_in_runs(seconds, live)
         .groupBy("run_id")
         .agg(
-            F.count_if(event == "departed").alias("departed"),
-            F.count_if(event == "arrived").alias("arrived"),
-            F.count_if(event == "wheelsoff").alias("wheelsoff"),
-            F.count_if(~event.isin(*ROUTED_EVENT_TYPES)).alias("unknown"),
+            *[rows_where(event == t).alias(t) for t in ("departed", "arrived", "wheelsoff")],
+            rows_where(~event.isin(*ROUTED_EVENT_TYPES)).alias("unknown"),
         )
     )
     out = opts.select("run_id", "valid_range").join(counts, "run_id", "left")

@@ -48,6 +48,9 @@ log = logging.getLogger("tarmac")
 PER_TOPIC = "per_topic"
 ERRORS = ("record_errors", "num_flight_record_errors")
 SHARED = "shared"
+TIME_AHEAD = "time_ahead"
+# A flight time may be this much later than its publish time, which covers clocks that differ.
+MOST_AHEAD = "1 day"
 
 
 @dataclass
@@ -129,8 +132,12 @@ def event_time_stats_stream(
     """(stats rows, rejected records) of a message stream with windows on the
     payload's flight time and one watermark over both topics, ``delay_seconds``
     behind the newest flight time seen. Usable records with a blank flight time
-    cannot be placed in a window and are left out."""
-    good, bad = _usable_messages(messages, None)
+    cannot be placed in a window and are left out. One flight dated far ahead would
+    make all later ones late, so such records are set aside before the watermark."""
+    records = parse.message_records(messages, keep=("message_id", "publish_time"))
+    ahead = F.col("event_ts") > F.col("publish_time") + F.expr(f"INTERVAL {MOST_AHEAD}")
+    records = records.withColumn("reason", F.coalesce("reason", F.when(ahead, F.lit(TIME_AHEAD))))
+    good, bad = parse.usable(records), parse.rejected(records)
     # The watermark goes on a copy of the flight time that is dropped once the
     # windows are placed: a stateful operator takes one event-time column, and
     # ``event_ts`` is still needed as the latest time of each window.

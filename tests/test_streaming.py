@@ -109,6 +109,17 @@ def test_event_time_windows_keep_jittered_and_drop_very_late(spark, scratch):
     }
 
 
+def test_flight_dated_far_ahead_is_set_aside(spark, scratch):
+    h = StreamHarness(spark, scratch, None, build=stream_stats.event_time_stats_stream)
+    wrong = departure("DEN", "2099-01-01 06:00:00", "1", "39.86", "-104.67")  # made-up impossible date
+    h.run([dep(at(6, 1), 10), arr(at(6, 5), -4), ("departed", wrong, at(6, 5))])
+    h.run([dep(at(6, 6), 20)])
+    got, report = h.run([dep(at(6, 30), 0)])
+    assert ("06:06:00", 15.0, -4.0, 3) in got
+    assert report.rows_dropped_as_late == 0
+    assert [r["reason"] for r in spark.read.parquet(f"{scratch}/rejected").collect()] == [stream_stats.TIME_AHEAD]
+
+
 def test_successive_runs_equal_one_run(spark, scratch):
     """Splitting the topic backlog by publish time into runs on one checkpoint gives
     the same final table as one run."""
