@@ -2,7 +2,8 @@
 
 Each word of a text votes with its log frequency in every language. A word never seen in
 training takes the mean log frequency of its character n-grams instead: those of the longest
-length of which the model knows any. The language with the highest sum wins.
+length of which the model knows any. The language with the highest sum wins. In scripts without
+spaces a whole paragraph is one word, so n-grams are taken from all of it.
 
 Defined results: a null text and a text without letters are ``und`` with score 0; so is every
 text when nothing could be learned. Equal sums go to the language first in the alphabet.
@@ -11,8 +12,9 @@ text when nothing could be learned. Equal sums go to the language first in the a
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,8 +29,6 @@ TRAINING_ROWS = 3_000
 GRAM_LENGTHS = (4, 3, 2, 1)
 #: Times that a word must occur in the training texts to be known as a word.
 LEAST_COUNT = 2
-#: Characters of one word that are looked at. A longer run of letters isn't a word; its n-grams repeat.
-WORD_CHARS = 200
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -37,9 +37,9 @@ def letters_of(word: str) -> str:
     return "".join(_LETTERS.findall(word)).lower()
 
 
-def grams(word: str, n: int) -> list[str]:
-    marked = f"^{word[:WORD_CHARS]}$"
-    return [marked[i : i + n] for i in range(len(marked) - n + 1)]
+def grams(word: str, n: int) -> Iterator[str]:
+    marked = f"^{word}$"
+    return (marked[i : i + n] for i in range(len(marked) - n + 1))
 
 
 @dataclass
@@ -57,7 +57,7 @@ class LanguageModel:
         for n in GRAM_LENGTHS:
             found = [v for g in grams(word, n) if (v := self.grams[n].get(g)) is not None]
             if found:
-                return tuple(sum(x) / len(found) for x in zip(*found, strict=True))
+                return tuple(sum(map(itemgetter(i), found)) / len(found) for i in range(len(self.languages)))
         return (0.0,) * len(self.languages)
 
 
@@ -70,10 +70,9 @@ def _log_frequencies(names: list[str], counts: np.ndarray) -> dict[str, tuple[fl
 def _gram_counts(words: list[str], counts: np.ndarray, n: int) -> tuple[list[str], np.ndarray]:
     """Occurrences of every n-gram by language, from those of the words."""
     place: dict[str, int] = {}
-    of_word = [[place.setdefault(g, len(place)) for g in grams(w, n)] for w in words]
-    flat = np.fromiter(chain.from_iterable(of_word), np.int64)
-    times = np.repeat(counts, [len(x) for x in of_word], axis=0)
-    return list(place), np.stack([np.bincount(flat, c, len(place)) for c in times.T], axis=1)
+    flat = np.fromiter((place.setdefault(g, len(place)) for w in words for g in grams(w, n)), np.int64)
+    sizes = [max(len(w) + 3 - n, 0) for w in words]
+    return list(place), np.stack([np.bincount(flat, np.repeat(c, sizes), len(place)) for c in counts.T], axis=1)
 
 
 def fit(docs: DataFrame, language: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
