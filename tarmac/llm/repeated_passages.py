@@ -1,10 +1,9 @@
-"""Removes passages that occur earlier in the corpus, by longest-previous-factor arrays.
+"""Removes passages that occur earlier in the corpus, by hashes and sorted suffixes.
 
 A byte goes if a string of ``LENGTH`` bytes over it also starts earlier: in a document with a
-smaller doc_id, or before in the same one. The first copy stays. In suffix order, the nearest smaller
-positions before and after a suffix are where its longest earlier matches start. Only matches of
-``LENGTH`` bytes count, so suffixes are ordered by that many bytes and ties by position, which puts
-the earlier match right before the later one.
+smaller doc_id, or before in the same one. The first copy stays. How long an earlier match is beyond
+``LENGTH`` bytes doesn't matter, so suffixes are ordered by that many bytes and ties by position: all
+but the first of a tie have an earlier match.
 
 One suffix array of a whole corpus fits no task, so the text is dealt out such that copies meet:
 
