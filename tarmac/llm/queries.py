@@ -1,4 +1,4 @@
-"""The corpus jobs over a folder of tables: documents, labels and benchmark."""
+"""The corpus jobs over a folder of tables: documents, labels, benchmark and embeddings."""
 
 from __future__ import annotations
 
@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import byte_bpe, decontaminate, exact_dedup, language_id, pii, quality, repeated_passages, simhash, token_counts, toxicity
+from tarmac.llm import (
+    byte_bpe,
+    decontaminate,
+    exact_dedup,
+    language_id,
+    periodic_runs,
+    pii,
+    quality,
+    repeated_passages,
+    similar_vectors,
+    simhash,
+    token_counts,
+    toxicity,
+    whitening,
+)
 from tarmac.llm.text import id_remainder
 from tarmac.tables import read_table
 
@@ -105,3 +119,34 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = language_id.identify(docs, language_id.fit(docs.where(~_held_out(3, 1))))
     return found.select("doc_id", _held_out(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every vector, how many others of its label point the same way, and its group of near-duplicates."""
+    return similar_vectors.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the leading principal components, each scaled to unit variance; a row for each component."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """For every document its runs of repeated words: how many, the one that repeats most often, and digests of
+    all runs and of the text without the repeats."""
+    often = F.aggregate(
+        "runs",
+        F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>"),
+        lambda most, r: F.when(most.isNull() | (r["length"] * most["period"] > most["length"] * r["period"]), r).otherwise(most),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    return periodic_runs.collapse_runs(docs).withColumn("most", often).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("most.length * 1000 div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
