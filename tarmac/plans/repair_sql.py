@@ -14,21 +14,28 @@ _RECORDS = records_sql(
 _REACHED = """SELECT CASE WHEN max(departed) IS NOT NULL AND max(arrived) IS NOT NULL
                           THEN least(max(departed), max(arrived)) END FROM newest"""
 
-# Every usable record in each of its 15 s windows (by 7 s) that is closed in the end, and whether it came too late.
-CLOSED_WINDOW_RECORDS = f"""
+
+def windowed_records_sql(before: str, last: str) -> str:
+    """Every usable record in each of its 15 s windows (by 7 s), whether it came too late for it (``late``) and whether
+    the window is closed in the end. ``before`` and ``last`` are queries: the watermark before delivery n.delivery, and after all.
+    """
+    return f"""
 WITH records AS MATERIALIZED (SELECT * FROM ({_RECORDS}) WHERE reason IS NULL),
 newest AS (
   SELECT delivery, max(publish_time) FILTER (event_type = 'departed') AS departed,
     max(publish_time) FILTER (event_type = 'arrived') AS arrived
   FROM records GROUP BY delivery
 ),
-reached AS (SELECT n.delivery, ({_REACHED} WHERE newest.delivery < n.delivery) AS before FROM newest AS n)
-SELECT *, coalesce(window_end <= before, false) AS late
+reached AS (SELECT n.delivery, ({before}) AS before FROM newest AS n)
+SELECT *, coalesce(window_end <= before, false) AS late, coalesce(window_end <= ({last}), false) AS closed
 FROM ({windows_sql("records", "publish_time", 15, 7)}) JOIN reached USING (delivery)
-WHERE window_end <= ({_REACHED})
 """
 
 
+WINDOWED_RECORDS = windowed_records_sql(f"{_REACHED} WHERE newest.delivery < n.delivery", _REACHED)
+CLOSED_WINDOW_RECORDS = f"SELECT * FROM ({WINDOWED_RECORDS}) WHERE closed"
+
+
 def _mean(event_type: str, rows: str) -> str:
     mean = f"avg(delay) FILTER (event_type = '{event_type}' AND {rows})"
     return f"CASE WHEN NOT isnan({mean}) AND {mean} > -998 THEN {mean} END"

@@ -93,3 +93,9 @@ def committed_folders(spark: SparkSession, path: str) -> list[str]:
             if fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
                 names.append(child.getName())
     return names
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made in this run."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

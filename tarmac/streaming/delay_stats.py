@@ -7,7 +7,7 @@ stays a plain one that batch jobs append to as well. Two watermark policies are
 
 * one watermark per topic, set after each topic's own parsing (Spark keeps the
   smaller of the two), so a lagging topic loses no data, but a quiet topic
-  holds back all output;
+  holds back all output, unless a clock moves its watermark on (:func:`with_heartbeats`);
 * one watermark shared by both topics after their union, so a quiet topic does
   not hold back output.
 
@@ -38,7 +38,7 @@ from tarmac.functions.jitter import MAX_JITTER_SECONDS
 from tarmac.operators import aggregate, parse
 from tarmac.operators.windows import assign_windows
 from tarmac.plans.delay_stats import DEFAULT_SLIDE_SECONDS, DEFAULT_WINDOW_SECONDS
-from tarmac.session import committed_folders, move_data_files, new_work_dir, pin_utc
+from tarmac.session import move_data_files, new_work_dir, path_exists, pin_utc, remove_own_folder
 from tarmac.functions.windowing import window_size_seconds
 from tarmac.sources.stats_table import as_stats_rows, create_stats_table, read_stats
 from tarmac.streaming.runner import QueryCounters, reached_watermark, run_until_caught_up, stream_table
@@ -50,7 +50,9 @@ ERRORS = ("record_errors", "num_flight_record_errors")
 SHARED = "shared"
 TIME_AHEAD = "time_ahead"
 # A flight time may be this much later than its publish time, which covers clocks that differ.
-MOST_AHEAD = "1 day"
+MOST_AHEAD = "10 minutes"
+# How long a topic may be silent before its watermark follows the clock.
+QUIET = "10 minutes"
 
 
 @dataclass
@@ -73,14 +75,18 @@ class LiveStats:
     def report(self) -> StreamReport:
         """The counters so far."""
         return StreamReport(
-            self.counters.rows_dropped_as_late, self.counters.observed[ERRORS], reached_watermark(self.queries[0])
+            self.counters.rows_dropped_as_late(*self.queries),
+            self.counters.observed(*ERRORS, *self.queries),
+            reached_watermark(self.queries[0]),
         )
 
     def wait(self) -> StreamReport:
-        """Wait until the job ends; raises what made a query fail."""
-        run_until_caught_up(*self.queries)
-        self.counters.wait_for(*self.queries)
-        self.counters.__exit__()
+        """Wait until the job ends. If one of its queries fails, the other is stopped and the failure is raised."""
+        try:
+            run_until_caught_up(*self.queries)
+            self.counters.wait_for(*self.queries)
+        finally:
+            self.counters.__exit__()
         return self.report()
 
     def stop(self) -> StreamReport:
@@ -95,19 +101,42 @@ def _usable_messages(messages: DataFrame, topic: str | None) -> tuple[DataFrame,
     return parse.usable(records), parse.rejected(records)
 
 
+def wall_clock(spark: SparkSession) -> DataFrame:
+    """A stream with the present time as ``clock``, once a second."""
+    return spark.readStream.format("rate").option("rowsPerSecond", "1").load().select(F.col("timestamp").alias("clock"))
+
+
+def with_heartbeats(records: DataFrame, clock: DataFrame, quiet: str, delay: str, topic: str) -> DataFrame:
+    """A topic's records with a watermark that follows the newest of them, or ``clock`` less ``quiet`` if that is later.
+
+    Each row of the clock passes the watermark as a record of that time and is then taken out. The observation
+    (how many there were) keeps Spark from taking them out before the watermark.
+    """
+    beats = clock.select((F.col("clock") - F.expr(f"INTERVAL {quiet}")).alias("publish_time"), F.lit(True).alias("_beat"))
+    both = records.withColumn("_beat", F.lit(False)).unionByName(beats, allowMissingColumns=True)
+    timed = both.withWatermark("publish_time", delay).observe(f"heartbeats_{topic}", F.count_if("_beat").alias("heartbeats"))
+    return timed.where(~F.col("_beat")).drop("_beat")
+
+
 def message_stats_stream(
     messages: DataFrame,
     watermark: str = PER_TOPIC,
     delay: str = "0 seconds",
     window_seconds: int = DEFAULT_WINDOW_SECONDS,
     slide_seconds: int = DEFAULT_SLIDE_SECONDS,
+    clock: DataFrame | None = None,
+    quiet: str = QUIET,
 ) -> tuple[DataFrame, DataFrame]:
-    """(stats rows, rejected records) of a stream of departed and arrived messages."""
+    """(stats rows, rejected records) of a stream of departed and arrived messages.
+
+    With a ``clock`` (a stream of times), the watermark of a topic without newer messages follows it at a distance of ``quiet``.
+    """
     if watermark == PER_TOPIC:
         sides = []
         for topic in P.STATS_EVENT_TYPES:
             good, _ = _usable_messages(messages, topic)
-            sides.append(good.withWatermark("publish_time", delay))
+            timed = good.withWatermark("publish_time", delay) if clock is None else with_heartbeats(good, clock, quiet, delay, topic)
+            sides.append(timed)
         good = sides[0].unionByName(sides[1])
     elif watermark == SHARED:
         good, _ = _usable_messages(messages, None)
@@ -128,14 +157,16 @@ def event_time_stats_stream(
     delay_seconds: int = MAX_JITTER_SECONDS,
     window_seconds: int = DEFAULT_WINDOW_SECONDS,
     slide_seconds: int = DEFAULT_SLIDE_SECONDS,
+    most_ahead: str = MOST_AHEAD,
 ) -> tuple[DataFrame, DataFrame]:
     """(stats rows, rejected records) of a message stream with windows on the
     payload's flight time and one watermark over both topics, ``delay_seconds``
     behind the newest flight time seen. Usable records with a blank flight time
     cannot be placed in a window and are left out. One flight dated far ahead would
-    make all later ones late, so such records are set aside before the watermark."""
+    make all later ones late, so records more than ``most_ahead`` of their publish time are
+    set aside before the watermark."""
     records = parse.message_records(messages, keep=("message_id", "publish_time"))
-    ahead = F.col("event_ts") > F.col("publish_time") + F.expr(f"INTERVAL {MOST_AHEAD}")
+    ahead = F.col("event_ts") > F.col("publish_time") + F.expr(f"INTERVAL {most_ahead}")
     records = records.withColumn("reason", F.coalesce("reason", F.when(ahead, F.lit(TIME_AHEAD))))
     good, bad = parse.usable(records), parse.rejected(records)
     # The watermark goes on a copy of the flight time that is dropped once the
@@ -174,15 +205,21 @@ def appender(table: str, checkpoint: str):
     """A function that appends a micro-batch to the stats table exactly once.
 
     A batch is first written whole to a hidden folder of the table. If a restart finds it
-    there, only moves that are still missing are made.
+    there, only moves that are still missing are made. The next batch only starts once Spark has noted
+    this one as done, so it removes the folder; however long the job runs, there is one.
     """
     stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    done: list[str] = []
 
     def append(batch: DataFrame, batch_id: int) -> None:
         spark, name = batch.sparkSession, f"{stream}-{batch_id:012d}"
-        if name not in committed_folders(spark, f"{table}/_batches"):
-            batch.write.mode("overwrite").parquet(f"{table}/_batches/{name}")
-        move_data_files(spark, f"{table}/_batches/{name}", table, f"stream-{name}")
+        written = f"{table}/_batches/{name}"
+        while done and done[-1] != written:
+            remove_own_folder(spark, done.pop())
+        if not path_exists(spark, f"{written}/_SUCCESS"):
+            batch.write.mode("overwrite").parquet(written)
+            done.append(written)
+        move_data_files(spark, written, table, f"stream-{name}")
 
     return append
 

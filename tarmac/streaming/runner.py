@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
-from collections import defaultdict
+from collections import Counter
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
@@ -34,11 +35,15 @@ def stream_folder(spark: SparkSession, folder: str, schema, **options: str) -> D
 
 
 def run_until_caught_up(*queries: StreamingQuery) -> None:
-    """Wait for queries started with ``availableNow``; fail if one failed."""
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    """Wait until all queries have ended. If one fails, the others are stopped and its failure is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [q for q in running if not q.awaitTermination(1)]
+    except StreamingQueryException:
+        for q in running:
+            q.stop()
+        raise
 
 
 def reached_watermark(query: StreamingQuery) -> dt.datetime | None:
@@ -50,16 +55,16 @@ def reached_watermark(query: StreamingQuery) -> dt.datetime | None:
 
 
 class QueryCounters(StreamingQueryListener):
-    """Running totals over every batch of the queries started while it listens.
+    """Running totals over every batch of each query started while it listens.
 
-    A query's own ``recentProgress`` keeps the last 100 batches only. ``observed`` holds the
-    sums of observed metrics by (observation, metric).
+    A query's own ``recentProgress`` keeps the last 100 batches only. Totals are kept by run, so other
+    jobs of the session don't count.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.rows_dropped_as_late = 0
-        self.observed: dict[tuple[str, str], int] = defaultdict(int)
+        self._late: Counter[str] = Counter()
+        self._observed: Counter[tuple[str, str, str]] = Counter()
         self._ended: set[str] = set()
         self._change = threading.Condition()
 
@@ -70,6 +75,13 @@ class QueryCounters(StreamingQueryListener):
     def __exit__(self, *_: object) -> None:
         self.spark.streams.removeListener(self)
 
+    def rows_dropped_as_late(self, *queries: StreamingQuery) -> int:
+        return sum(self._late[str(q.runId)] for q in queries)
+
+    def observed(self, name: str, metric: str, *queries: StreamingQuery) -> int:
+        """The sum of an observed metric over all batches."""
+        return sum(self._observed[str(q.runId), name, metric] for q in queries)
+
     def onQueryStarted(self, event) -> None:
         pass
 
@@ -78,11 +90,12 @@ class QueryCounters(StreamingQueryListener):
 
     def onQueryProgress(self, event) -> None:
         progress = event.progress
-        self.rows_dropped_as_late += sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+        run = str(progress.runId)
+        self._late[run] += sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
         for name, row in progress.observedMetrics.items():
             for metric, value in row.asDict().items():
                 if isinstance(value, int):
-                    self.observed[name, metric] += value
+                    self._observed[run, name, metric] += value
 
     def onQueryTerminated(self, event) -> None:
         with self._change:

@@ -1,10 +1,13 @@
 """The live job on deliveries of broker records, and the repair of what it published.
 All records here are made up for the tests."""
 
+import datetime as dt
 import os
+import time
 from functools import reduce
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tarmac.operators import parse
@@ -63,6 +66,79 @@ def test_live_job_goes_on_after_a_stop_and_keeps_its_view_current(spark, scratch
     spark.sql("DROP VIEW live_delays")
 
 
+def started(spark, scratch, **options):
+    """A live job with a folder for its records and one for the times of its clock."""
+    os.makedirs(f"{scratch}/in")
+    os.makedirs(f"{scratch}/clock")
+    inbox = stream_folder(spark, f"{scratch}/in", spark.createDataFrame([], SCHEMA).schema, recursiveFileLookup="true")
+    clock = stream_folder(spark, f"{scratch}/clock", "clock timestamp", recursiveFileLookup="true")
+    return start_live_stats(inbox, f"{scratch}/job", view="live_delays", every="0 seconds", **({"clock": clock} if options.pop("ticks", True) else {}), **options)
+
+
+def brought(spark, scratch, live, number, rows, now=None):
+    """Windows' latest times and flights after a delivery and, if given, the clock's time after it."""
+    if rows:
+        keyed = [(10 * number + i, topic, 0, value, t) for i, (topic, value, t) in enumerate(rows)]
+        spark.createDataFrame(keyed, SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{number}")
+        live.queries[0].processAllAvailable()
+    if now:
+        spark.createDataFrame([(now,)], "clock timestamp").coalesce(1).write.parquet(f"{scratch}/clock/{number}")
+        live.queries[0].processAllAvailable()
+    return {(f"{r['timestamp']:%H:%M}", r["num_flights"]) for r in read_stats(spark, f"{scratch}/job/stats_table").collect()}
+
+
+def test_windows_close_while_a_topic_is_silent(spark, scratch):
+    live = started(spark, scratch, quiet="10 minutes")
+    assert brought(spark, scratch, live, 0, [dep(at(6, 1), 10)], at(6, 5)) == set()
+    assert brought(spark, scratch, live, 1, [dep(at(6, 16), 5)], at(6, 17)) == set()  # watermark 06:07
+    assert brought(spark, scratch, live, 2, [], at(6, 18)) == {("06:01", 1)}  # 06:08, past the window until 06:07:30
+    # The arrivals come back with what they missed: less than the quiet time ago, nothing is lost.
+    rows = brought(spark, scratch, live, 3, [arr(at(6, 9), 0), arr(at(6, 17), 0), dep(at(6, 31), 0), arr(at(6, 31), 0)], at(6, 32))
+    assert rows == {("06:01", 1), ("06:09", 2), ("06:17", 3), ("06:17", 2)}
+    assert live.stop().rows_dropped_as_late == 0
+
+
+def test_wall_clock_closes_windows_of_a_silent_topic(spark, scratch):
+    live = started(spark, scratch, ticks=False, interval=15, speedup=300, quiet="1 second")
+    now = dt.datetime.now(dt.timezone.utc)
+    brought_now = [("departed", departure("DEN", f"{now:%Y-%m-%d %H:%M:%S}", "1", *PLACE).encode(), now)]
+    spark.createDataFrame([(1, *brought_now[0][:1], 0, *brought_now[0][1:])], SCHEMA).write.parquet(f"{scratch}/in/0")
+    until = time.time() + 90
+    while not (found := read_stats(spark, f"{scratch}/job/stats_table").count()) and time.time() < until:
+        time.sleep(0.5)
+    live.stop()
+    assert found
+
+
+def test_jobs_of_one_session_count_for_themselves(spark, scratch):
+    jobs = [started(spark, f"{scratch}/{n}") for n in range(2)]
+    rows = [("departed", None, at(6, 0))] * 3
+    spark.createDataFrame([(i, t, 0, v, w) for i, (t, v, w) in enumerate(rows)], SCHEMA).write.parquet(f"{scratch}/0/in/0")
+    for job in jobs:
+        for query in job.queries:
+            query.processAllAvailable()
+    assert [job.stop().num_flight_record_errors for job in jobs] == [3, 0]
+
+
+def test_failure_of_either_query_ends_the_job(spark, scratch):
+    live = started(spark, scratch)
+    with open(f"{scratch}/in/broken.parquet", "w") as f:
+        f.write("not a table")
+    live.queries[0].stop()  # leaves only the query for rejected records to fail
+    with pytest.raises(StreamingQueryException):
+        live.wait()
+    assert not any(q.isActive for q in live.queries)
+
+
+def test_a_long_run_keeps_no_folder_for_each_batch(spark, scratch):
+    live = started(spark, scratch)
+    for number in range(4):
+        brought(spark, scratch, live, number, [dep(at(6 + number, 0), 1), arr(at(6 + number, 0), 1)])
+    live.stop()
+    assert len([n for n in os.listdir(f"{scratch}/job/stats_table/_batches") if not n.startswith(".")]) == 1
+    assert read_stats(spark, f"{scratch}/job/stats_table").count() == 6
+
+
 def test_unusable_sizes_are_rejected_before_anything_is_written(spark, scratch):
     os.mkdir(f"{scratch}/in")
     inbox = stream_folder(spark, f"{scratch}/in", spark.createDataFrame([], SCHEMA).schema)
