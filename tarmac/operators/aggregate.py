@@ -5,10 +5,12 @@ code, latitude and longitude (``48.7`` and ``48.700`` are different keys), the j
 reports the mean departure delay, the mean arrival delay, the latest event time of
 either side and the number of events.
 
-The production path is :func:`window_stats`: one aggregate with conditional
-measures, so Spark plans a partial aggregate, one shuffle on the group key and a
-final aggregate, with no join. :func:`cogroup_sides` keeps the two sides apart in one
-row, and :func:`side_aggregates` has a row for each side.
+:func:`window_stats` takes windowed records: one aggregate with conditional measures, so
+Spark plans a partial aggregate, one shuffle on the group key and a final aggregate, with no
+join. Streams use it. Batch jobs use :func:`pane_window_stats`, which gives the same rows but adds
+up each record once, in the stretch between two window bounds that holds it (its pane), and
+then puts the few sums of panes together to windows. :func:`cogroup_sides` keeps the two sides apart in
+one row, and :func:`side_aggregates` has a row for each side.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.windows import window_columns
+from tarmac.operators.windows import pane_columns, pane_windows, window_columns
 
 KEY = ["airport", "latitude", "longitude"]
 WINDOW = ["window_start", "window_end"]
@@ -124,3 +126,36 @@ def window_stats(records: DataFrame, group: list[str] | None = None) -> DataFram
         kept_mean(F.col("_arr_mean")).alias("arr_delay"),
         "num_flights",
     )
+
+
+def pane_window_stats(records: DataFrame, clock: str, window_seconds: int, slide_seconds: int) -> DataFrame:
+    """The rows of :func:`window_stats` for records with a time column ``clock`` and no ``window`` yet.
+
+    However many windows cover a record, it enters one aggregate and one shuffle, as a part of its pane's sums. A busy
+    airport has far more records than panes, so what is copied into each window is small.
+    """
+    timed = records.where(F.col(clock).isNotNull()).withColumns(pane_columns(clock, window_seconds, slide_seconds))
+    sides = {"dep": F.col("event_type") == "departed", "arr": F.col("event_type") == "arrived"}
+    delays = {side: F.when(here, F.col("delay")) for side, here in sides.items()}
+    panes = timed.groupBy("pane_start", "pane_in_rest", *KEY).agg(
+        *[F.sum(d).alias(f"{side}_sum") for side, d in delays.items()],
+        *[F.count(d).alias(f"{side}_count") for side, d in delays.items()],
+        F.max("event_ts").alias("timestamp"),
+        F.count(F.lit(1)).alias("num_flights"),
+    )
+    windowed = panes.withColumn("window", F.explode(pane_windows(window_seconds, slide_seconds)))
+    agg = windowed.groupBy("window", *KEY).agg(
+        *[F.try_divide(F.sum(f"{side}_sum"), F.sum(f"{side}_count")).alias(f"{side}_mean") for side in sides],
+        F.max("timestamp").alias("timestamp"),
+        F.sum("num_flights").alias("num_flights"),
+    )
+    return agg.select(
+        *window_columns(),
+        "airport",
+        coordinate(F.col("latitude")).alias("latitude"),
+        coordinate(F.col("longitude")).alias("longitude"),
+        "timestamp",
+        kept_mean(F.col("dep_mean")).alias("dep_delay"),
+        kept_mean(F.col("arr_mean")).alias("arr_delay"),
+        "num_flights",
+    )

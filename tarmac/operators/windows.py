@@ -72,3 +72,28 @@ def _assign_by_column(df: DataFrame, time_col: str, size_s: Column, slide_s: Col
 def window_columns() -> list[Column]:
     """``window_start`` and ``window_end`` from the ``window`` struct."""
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+
+
+def pane_columns(time_col: str, window_seconds: int, slide_seconds: int) -> dict[str, Column]:
+    """``pane_start`` (microseconds since 1970) and ``pane_in_rest``: the stretch between two neighbouring window bounds that holds a time.
+
+    Windows start at every multiple of the slide and end the rest of size / slide after one. So a slide has two
+    panes, before and after the ends, or one if there is no rest; every window is made of whole panes.
+    """
+    if slide_seconds <= 0 or window_seconds < slide_seconds:
+        raise ValueError(f"bad window {window_seconds} s / slide {slide_seconds} s")
+    micros, rest = F.unix_micros(time_col), window_seconds % slide_seconds
+    into = F.pmod(micros, F.lit(slide_seconds * MICROS))
+    return {"pane_start": micros - into, "pane_in_rest": into < rest * MICROS}
+
+
+def pane_windows(window_seconds: int, slide_seconds: int) -> Column:
+    """All windows that hold a pane of :func:`pane_columns`."""
+    whole, slide = window_seconds // slide_seconds, slide_seconds * MICROS
+    back = F.sequence(F.lit(0), F.when(F.col("pane_in_rest"), F.lit(whole)).otherwise(F.lit(whole - 1)))
+
+    def window(steps: Column) -> Column:
+        start = F.col("pane_start") - steps * slide
+        return F.struct(F.timestamp_micros(start).alias("start"), F.timestamp_micros(start + window_seconds * MICROS).alias("end"))
+
+    return F.transform(back, window)

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import tables
@@ -47,8 +47,8 @@ def stats_of_log_records(
     clock: str = "notify_time",
     on_error: str = parse.QUARANTINE,
 ) -> StatsPlan:
-    windowed = assign_windows(parse.usable(records, on_error), clock, window_seconds, slide_seconds)
-    return StatsPlan(aggregate.window_stats(windowed), parse.rejected(records))
+    stats = aggregate.pane_window_stats(parse.usable(records, on_error), clock, window_seconds, slide_seconds)
+    return StatsPlan(stats, parse.rejected(records))
 
 
 def stats_from_log(
@@ -101,8 +101,7 @@ def stats_of_message_records(
     on_error: str = parse.QUARANTINE,
 ) -> StatsPlan:
     good, bad = usable_of_message_records(records, dedupe, on_error)
-    windowed = assign_windows(good, "publish_time", window_seconds, slide_seconds)
-    return StatsPlan(aggregate.window_stats(windowed), bad)
+    return StatsPlan(aggregate.pane_window_stats(good, "publish_time", window_seconds, slide_seconds), bad)
 
 
 def stats_from_messages(
@@ -138,14 +137,22 @@ def _run(
     job: str,
     work_dir: str | None,
 ) -> DataFrame:
-    """Parse once (``write_records``), then set aside the rejected records and
-    return the statistics."""
+    """Write the statistics, set aside rejected records and return the statistics as written.
+
+    Rejected records are counted while the statistics are computed, so an input without any is read once
+    and never copied; only otherwise is it read again to set them aside.
+    """
     folder = run_folder(spark, job, work_dir)
-    plan = build(write_records(spark, records, folder))
-    counts = set_aside(plan.rejected, f"{folder}/rejected", RECORD_REASONS, name=job)
+    found = Observation(job)
+    stats = build(records.observe(found, *[F.count_if(F.col("reason") == r).alias(r) for r in RECORD_REASONS])).stats
+    stats.write.parquet(f"{folder}/stats")
+    bad = parse.rejected(records)
+    if not any(found.get.values()):
+        bad = spark.createDataFrame([], bad.schema)
+    counts = set_aside(bad, f"{folder}/rejected", RECORD_REASONS, name=job)
     errors = sum(counts.get(r, 0) for r in P.DECODE_REASONS)
     log.info("%s: num_flight_record_errors=%d", job, errors)
-    return plan.stats
+    return spark.read.schema(stats.schema).parquet(f"{folder}/stats")
 
 
 def airport_delay_stats(

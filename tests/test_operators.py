@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import jitter as J
 from tarmac.functions.windowing import window_size_seconds
-from tarmac.operators import parse, replay, runs, serving
+from tarmac.operators import aggregate, parse, replay, runs, serving
 from tarmac.operators.windows import assign_windows, window_columns
 from tarmac.plans import delay_stats, event_log, messages
 from tarmac.plans import runs as plan_runs
@@ -227,15 +227,51 @@ def test_error_counter_has_both_topics_even_when_zero(spark, scratch):
     assert got == {"departed": 0, "arrived": 0}
 
 
-def test_flagship_plan_has_one_shuffle_and_pushes_filters(spark):
+def test_flagship_plan_aggregates_before_it_copies_rows_and_pushes_filters(spark):
     events = read_table(spark, tables_dir("sf0.001"), "flight_events")
     plan = delay_stats.stats_from_log(events).stats._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert "EvalPython" not in plan
+    records, windows = (plan.rindex(x) for x in ("Exchange hashpartitioning(pane_start", "Exchange hashpartitioning(window"))
+    assert plan.count("Exchange hashpartitioning") == 2 and windows < plan.index("Generate explode") < records
+    assert "EvalPython" not in plan and "Expand" not in plan
     assert "IsNotNull(notify_time)" in plan and "In(event, [arrived,departed])" in plan
     assert "ReadSchema: struct<event:string,notify_time:timestamp,event_data:string>" in plan
 
 
+def shuffled_rows(df):
+    """Rows that each shuffle of a query writes, in the order they run."""
+    df = df.select("*")  # a plan of its own: shuffles that have run before write nothing
+    df._jdf.queryExecution().toRdd().count()
+    todo, found = [df._jdf.queryExecution().executedPlan()], []
+    while todo:
+        node = todo.pop()
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            found.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return found[::-1]
+
+
+@pytest.mark.parametrize("size, slide", [(900, 450), (245, 122), (7, 3), (10, 10)])
+def test_panes_give_the_windows_rows_and_shuffle_less_on_a_busy_log(spark, size, slide):
+    # Made-up events of two busy airports: one a second each, over an hour around the epoch.
+    seconds = F.col("id") - 1800
+    busy = spark.range(7200, numPartitions=3).select(
+        F.when(F.col("id") % 3 == 0, "arrived").otherwise("departed").alias("event_type"),
+        F.when(F.col("id") % 2 == 0, "AAA").otherwise("BBB").alias("airport"),
+        *[F.lit("1.5").alias(c) for c in ("latitude", "longitude")],
+        F.when(F.col("id") % 7 > 0, (F.col("id") % 50).cast("double")).alias("delay"),
+        *[F.timestamp_micros((seconds * 500_000 + 250_000).cast("long")).alias(c) for c in ("event_ts", "t")],
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        panes = aggregate.pane_window_stats(busy, "t", size, slide)
+        windows = aggregate.window_stats(assign_windows(busy, "t", size, slide))
+        assert rows_of(panes.collect()) == rows_of(windows.collect())
+        if size == 900:
+            assert shuffled_rows(panes)[0] < 0.7 * shuffled_rows(windows)[0]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_window_columns_shape(spark):
     rows = spark.createDataFrame([(utc(2025, 4, 1, 6, 7, 30),)], "t timestamp")
     got = assign_windows(rows, "t", 900, 450).select(*window_columns()).orderBy("window_start").collect()
