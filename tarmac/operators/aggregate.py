@@ -131,8 +131,9 @@ def window_stats(records: DataFrame, group: list[str] | None = None) -> DataFram
 def pane_window_stats(records: DataFrame, clock: str, window_seconds: int, slide_seconds: int) -> DataFrame:
     """The rows of :func:`window_stats` for records with a time column ``clock`` and no ``window`` yet.
 
-    However many windows cover a record, it enters one aggregate and one shuffle, as a part of its pane's sums. A busy
-    airport has far more records than panes, so what is copied into each window is small.
+    However many windows cover a record, it enters one aggregate and one shuffle, as a part of its pane's sums. In a log
+    without order, a partition has few records for each pane, so this shuffle carries most of them and copies
+    would multiply it. A busy airport has far more records than panes; what is then copied into each window is small.
     """
     timed = records.where(F.col(clock).isNotNull()).withColumns(pane_columns(clock, window_seconds, slide_seconds))
     sides = {"dep": F.col("event_type") == "departed", "arr": F.col("event_type") == "arrived"}

@@ -250,11 +250,11 @@ def shuffled_rows(df):
     return found[::-1]
 
 
-@pytest.mark.parametrize("size, slide", [(900, 450), (245, 122), (7, 3), (10, 10)])
+@pytest.mark.parametrize("size, slide", [(60, 30), (245, 122), (7, 3), (10, 10)])
 def test_panes_give_the_windows_rows_and_shuffle_less_on_a_busy_log(spark, size, slide):
-    # Made-up events of two busy airports: one a second each, over an hour around the epoch.
-    seconds = F.col("id") - 1800
-    busy = spark.range(7200, numPartitions=3).select(
+    # Made-up events of two busy airports in no order: one a second each, over an hour around the epoch.
+    seconds = F.col("id") * 7919 % 7200 - 3600
+    busy = spark.range(7200, numPartitions=100).select(
         F.when(F.col("id") % 3 == 0, "arrived").otherwise("departed").alias("event_type"),
         F.when(F.col("id") % 2 == 0, "AAA").otherwise("BBB").alias("airport"),
         *[F.lit("1.5").alias(c) for c in ("latitude", "longitude")],
@@ -266,8 +266,8 @@ def test_panes_give_the_windows_rows_and_shuffle_less_on_a_busy_log(spark, size,
         panes = aggregate.pane_window_stats(busy, "t", size, slide)
         windows = aggregate.window_stats(assign_windows(busy, "t", size, slide))
         assert rows_of(panes.collect()) == rows_of(windows.collect())
-        if size == 900:
-            assert shuffled_rows(panes)[0] < 0.7 * shuffled_rows(windows)[0]
+        if size == 60:
+            assert shuffled_rows(panes)[0] < 0.6 * shuffled_rows(windows)[0]
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
 
