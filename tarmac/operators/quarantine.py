@@ -5,12 +5,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger("tarmac")
 
 
+def any_counted(found: Observation) -> bool:
+    """Whether an observed count is above zero, or may be: where no row reaches a shuffle,
+    Spark simplifies the plan while it runs and the counts taken before that shuffle are lost."""
+    try:
+        return any(found.get.values())
+    except Py4JJavaError:
+        return True
+
+
 def set_aside(
     rows: DataFrame,
     path: str,

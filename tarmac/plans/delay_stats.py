@@ -14,7 +14,7 @@ from tarmac import tables
 from tarmac.functions import payload as P
 from tarmac.functions.windowing import window_size_seconds
 from tarmac.operators import aggregate, parse
-from tarmac.operators.quarantine import set_aside
+from tarmac.operators.quarantine import any_counted, set_aside
 from tarmac.operators.windows import assign_windows, window_columns
 from tarmac.session import pin_utc, run_folder
 
@@ -147,7 +147,7 @@ def _run(
     stats = build(records.observe(found, *[F.count_if(F.col("reason") == r).alias(r) for r in RECORD_REASONS])).stats
     stats.write.parquet(f"{folder}/stats")
     bad = parse.rejected(records)
-    if not any(found.get.values()):
+    if not any_counted(found):
         bad = spark.createDataFrame([], bad.schema)
     counts = set_aside(bad, f"{folder}/rejected", RECORD_REASONS, name=job)
     errors = sum(counts.get(r, 0) for r in P.DECODE_REASONS)

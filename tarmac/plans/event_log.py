@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,12 @@ from tarmac import tables
 from tarmac.functions import jitter as J
 from tarmac.functions import payload as P
 from tarmac.functions.payload import ROUTED_EVENT_TYPES, STATS_EVENT_TYPES
+from tarmac.functions.text import bound_value
 from tarmac.operators import replay
-from tarmac.operators.quarantine import set_aside
+from tarmac.operators.quarantine import any_counted, set_aside
+from tarmac.operators.windows import MICROS
 from tarmac.session import pin_utc, run_folder
+from tarmac.sources.backlog import read_backlog, write_backlog
 
 LOG_COLUMNS = ["event_id", "event", "notify_time", "event_data"]
 # The replay's default span: the workshop's replay window.
@@ -89,6 +93,31 @@ def replay_query_slice(
     return rows.orderBy("notify_time", "event_id")
 
 
+def routable_slice(
+    log: DataFrame,
+    quarantine_dir: str,
+    start: str | dt.datetime,
+    end: str | dt.datetime,
+    jitter: str | None,
+    seed: int,
+    write: Callable[[DataFrame], None],
+) -> None:
+    """Hand the messages of a time range of the log to ``write``, and set aside rows of an unknown event type with a reason.
+
+    Unroutable rows are counted while the messages are written, so a log with none is read once; only
+    otherwise is the range read again to set them aside.
+    """
+    rows = replay_slice(log, start, end, jitter, seed)
+    reasons = (replay.UNKNOWN_EVENT, replay.NULL_NOTIFY_TIME)
+    obs = Observation("replay")
+    reason = replay.unroutable_reason()
+    write(replay.to_messages(rows.observe(obs, *[F.count_if(reason == r).alias(r) for r in reasons])))
+    bad = replay.unroutable(rows)
+    if not any_counted(obs):
+        bad = log.sparkSession.createDataFrame([], bad.schema)
+    set_aside(bad, quarantine_dir, reasons, name="replay")
+
+
 def replay_to_topics(
     spark: SparkSession,
     log: DataFrame,
@@ -104,22 +133,32 @@ def replay_to_topics(
     Rows of an unknown event type are set aside with a reason. Returns the
     messages as read back from the topic folder.
     """
-    rows = replay_slice(log, start, end, jitter, seed)
-    # Unroutable rows are counted while the topics are written, so a log with
-    # none is read once; only otherwise is the range read again to set them aside.
-    reasons = (replay.UNKNOWN_EVENT, replay.NULL_NOTIFY_TIME)
-    obs = Observation("replay")
-    reason = replay.unroutable_reason()
-    checked = rows.observe(obs, *[F.count_if(reason == r).alias(r) for r in reasons])
-    replay.write_topics(replay.to_messages(checked), topics_dir)
-    if any(obs.get.values()):
-        bad = replay.unroutable(rows)
-    else:
-        bad = spark.createDataFrame([], replay.unroutable(rows).schema)
-    set_aside(bad, quarantine_dir, reasons, name="replay")
+    routable_slice(log, quarantine_dir, start, end, jitter, seed, lambda messages: replay.write_topics(messages, topics_dir))
     return replay.read_topics(spark, topics_dir)
 
 
+def publish_ordered_replay(
+    spark: SparkSession,
+    tables_dir: str,
+    start: str | dt.datetime = REPLAY_START,
+    end: str | dt.datetime = REPLAY_END,
+    speedup: float = 60,
+    jitter: str | None = None,
+    seed: int = J.DEFAULT_SEED,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Replay a time range of the event log in time order: each topic's messages numbered from 0, with the seconds after
+    the replay's start at which each is due at ``speedup``. A stream reads the backlog slice by slice
+    (:func:`tarmac.sources.backlog.stream_backlog` on the folder's ``backlog``)."""
+    folder = run_folder(spark, "publish_ordered_replay", work_dir)
+    routable_slice(
+        _log(spark, tables_dir), f"{folder}/rejected", start, end, jitter, seed, lambda messages: write_backlog(messages, f"{folder}/backlog")
+    )
+    since_start = F.unix_micros("publish_time") - F.unix_micros(F.lit(bound_value(start)))
+    due = (since_start / MICROS / speedup).alias("due_seconds")
+    return read_backlog(spark, f"{folder}/backlog").select("topic", "offset", "event_id", "data", "publish_time", "attributes", due)
+
+
 def replay_event_log(
     spark: SparkSession,
     tables_dir: str,

@@ -52,6 +52,12 @@ def messages_sql(source: str, time_col: str) -> str:
 
 
 REPLAY_EVENT_LOG = messages_sql(f"(SELECT * FROM flight_events WHERE {REPLAY_RANGE})", "notify_time")
+PUBLISH_ORDERED_REPLAY = f"""
+SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY publish_time, event_id) - 1 AS "offset",
+  event_id, data, publish_time, attributes,
+  epoch_us(publish_time - TIMESTAMPTZ '2025-04-01 06:00:00+00') / 1000000 / 60 AS due_seconds
+FROM ({REPLAY_EVENT_LOG})
+"""
 STREAM_REPLAY_TO_TOPICS = messages_sql("flight_events", "notify_time")
 
 _ALL_LOG_RECORDS = records_sql(

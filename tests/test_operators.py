@@ -272,6 +272,13 @@ def test_panes_give_the_windows_rows_and_shuffle_less_on_a_busy_log(spark, size,
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
+def test_log_without_usable_rows_is_set_aside_whole(spark, scratch):
+    write_table(spark, scratch, "flight_events", [(1, "departed", utc(2025, 4, 1), "too,short")], EVENTS_SCHEMA)
+    assert delay_stats.airport_delay_stats(spark, scratch, work_dir=f"{scratch}/work").count() == 0
+    (run,) = os.listdir(f"{scratch}/work")
+    assert [r["reason"] for r in spark.read.parquet(f"{scratch}/work/{run}/rejected").collect()] == ["too_few_fields"]
+
+
 def test_window_columns_shape(spark):
     rows = spark.createDataFrame([(utc(2025, 4, 1, 6, 7, 30),)], "t timestamp")
     got = assign_windows(rows, "t", 900, 450).select(*window_columns()).orderBy("window_start").collect()

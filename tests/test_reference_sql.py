@@ -44,6 +44,7 @@ CASES = {
     "jitter_exponential": (event_log.jitter_exponential, event_log_sql.JITTER_EXPONENTIAL),
     "replay_query_slice": (event_log.replay_query_slice, event_log_sql.REPLAY_QUERY_SLICE),
     "replay_event_log": (event_log.replay_event_log, event_log_sql.REPLAY_EVENT_LOG),
+    "publish_ordered_replay": (event_log.publish_ordered_replay, event_log_sql.PUBLISH_ORDERED_REPLAY),
     "validate_event_log": (event_log.validate_event_log, event_log_sql.VALIDATE_EVENT_LOG),
     "flight_timeline": (flights.flight_timeline, flights_sql.FLIGHT_TIMELINE),
     "build_event_log": (flights.build_event_log, flights_sql.BUILD_EVENT_LOG),
