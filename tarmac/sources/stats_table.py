@@ -1,14 +1,21 @@
-"""The stats table: an append-only Parquet table of seven columns, and its views."""
+"""The stats table: an append-only Parquet table of seven columns, and its views.
+
+Appends add files to the table's folder. ``compaction`` merges them into larger ones below ``_merged`` and notes
+each merge as a version below ``_versions``: which merged folders count from then on, and which appended
+files they replace. A reader takes the newest version and every appended file that it doesn't replace.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import location_label_sql
 from tarmac.operators.aggregate import STATS_COLUMNS
 from tarmac.operators.serving import ORDER, VIEW_COLUMNS
-from tarmac.session import path_exists
+from tarmac.session import committed_folders, path_exists
 
 STATS_SCHEMA = (
     "airport string, latitude double, longitude double, timestamp timestamp, "
@@ -37,8 +44,47 @@ def create_stats_table(spark: SparkSession, path: str) -> None:
         append_stats(spark.createDataFrame([], STATS_SCHEMA), path)
 
 
+@dataclass
+class Version:
+    """What counts of a stats table besides newly appended files."""
+
+    number: int
+    merged: list[str]
+    replaced: list[str]
+
+
+def newest_version(spark: SparkSession, path: str) -> Version:
+    """The newest merge of the table (number 0: it was never merged)."""
+    if not path_exists(spark, f"{path}/_versions"):
+        return Version(0, [], [])
+    name = max(committed_folders(spark, f"{path}/_versions"), default=None)
+    if name is None:
+        return Version(0, [], [])
+    entries = spark.read.schema("kind string, name string").parquet(f"{path}/_versions/{name}").collect()
+    names = {kind: sorted(e["name"] for e in entries if e["kind"] == kind) for kind in ("merged", "replaced")}
+    return Version(int(name), names["merged"], names["replaced"])
+
+
 def read_stats(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STATS_SCHEMA).parquet(path)
+    """Every row of the table once, whether its file has been merged or not."""
+    version = newest_version(spark, path)
+    appended = spark.read.schema(STATS_SCHEMA).parquet(path)
+    if not version.number:
+        return appended
+    columns = [F.col(c) for c in _TYPES]
+    fresh = appended.where(~F.col("_metadata.file_name").isin(version.replaced)).select(*columns)
+    return fresh.unionByName(spark.read.schema(STATS_SCHEMA).parquet(*[f"{path}/_merged/{name}" for name in version.merged]))
+
+
+def _stats_sql(spark: SparkSession, path: str) -> str:
+    """:func:`read_stats` as SQL for a view."""
+    version, columns = newest_version(spark, path), ", ".join(_TYPES)
+    if not version.number:
+        return f"parquet.`{path}`"
+    replaced = ", ".join(f"'{name}'" for name in version.replaced)
+    parts = [f"SELECT {columns} FROM parquet.`{path}` WHERE _metadata.file_name NOT IN ({replaced})"]
+    parts += [f"SELECT {columns} FROM parquet.`{path}/_merged/{name}`" for name in version.merged]
+    return f"({' UNION ALL '.join(parts)})"
 
 
 def create_latest_view(spark: SparkSession, path: str, view: str = "flightdelays") -> DataFrame:
@@ -46,7 +92,8 @@ def create_latest_view(spark: SparkSession, path: str, view: str = "flightdelays
 
     The view is stored in the catalog as SQL text and analysed again on every use, so
     it outlives the session where the catalog does, and the folder is listed afresh:
-    rows appended after its creation are included.
+    rows appended after its creation are included. A merge of the table's files
+    saves it again (``compaction``).
     """
     order = ", ".join(ORDER)
     label = location_label_sql("latitude", "longitude")
@@ -58,7 +105,7 @@ def create_latest_view(spark: SparkSession, path: str, view: str = "flightdelays
                {label} AS location
         FROM (
           SELECT airport, {fields}
-          FROM (SELECT airport, max(struct({order})) AS best FROM parquet.`{path}` GROUP BY airport)
+          FROM (SELECT airport, max(struct({order})) AS best FROM {_stats_sql(spark, path)} GROUP BY airport)
         )
         """
     )
