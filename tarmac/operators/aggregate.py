@@ -100,11 +100,12 @@ def finish_cogrouped(cogrouped: DataFrame, group: list[str] | None = None) -> Da
     )
 
 
-def window_stats(records: DataFrame, group: list[str] | None = None) -> DataFrame:
+def window_stats(records: DataFrame, group: list[str] | None = None, text_keys: bool = False) -> DataFrame:
     """The statistics of windowed flight records in one aggregate.
 
     ``records`` carries ``event_type``, the ``window`` struct, the text key, ``delay``
-    and ``event_ts``. ``group`` adds leading grouping columns (a run id).
+    and ``event_ts``. ``group`` adds leading grouping columns (a run id). With ``text_keys``
+    the coordinates stay the text that rows are grouped by.
     """
     group = group if group is not None else []
     is_dep = F.col("event_type") == "departed"
@@ -118,9 +119,7 @@ def window_stats(records: DataFrame, group: list[str] | None = None) -> DataFram
     return agg.select(
         *group,
         *window_columns(),
-        "airport",
-        coordinate(F.col("latitude")).alias("latitude"),
-        coordinate(F.col("longitude")).alias("longitude"),
+        *(KEY if text_keys else ["airport", *[coordinate(F.col(c)).alias(c) for c in KEY[1:]]]),
         "timestamp",
         kept_mean(F.col("_dep_mean")).alias("dep_delay"),
         kept_mean(F.col("_arr_mean")).alias("arr_delay"),

@@ -51,3 +51,11 @@ FROM ({CLOSED_WINDOW_RECORDS})
 GROUP BY window_start, window_end, airport, latitude, longitude
 HAVING bool_or(late)
 """
+
+# Closed windows with all of their records, and whether some came too late.
+WINDOW_STATS_WITH_LATE = f"""
+SELECT window_start, window_end, airport, latitude, longitude, max(event_ts) AS timestamp,
+  {_mean("departed", "true")} AS dep_delay, {_mean("arrived", "true")} AS arr_delay, count(*) AS num_flights, bool_or(late) AS repaired
+FROM ({CLOSED_WINDOW_RECORDS})
+GROUP BY window_start, window_end, airport, latitude, longitude
+"""

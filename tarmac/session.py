@@ -54,7 +54,8 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def move_data_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
-    """Move the data files of one finished write into a table's folder as ``prefix-<n>``.
+    """Move the data files of one finished write into a table's folder as ``prefix-<n>``,
+    those of a partition into the same partition of the table.
 
     Files moved by an earlier, interrupted call are no longer in ``source``, so calling
     this again only finishes the job.
@@ -64,7 +65,10 @@ def move_data_files(spark: SparkSession, source: str, target: str, prefix: str)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     for status in fs.listStatus(base):
         name = status.getPath().getName()
-        if name.startswith("part-"):
+        if status.isDirectory() and "=" in name:
+            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target, name))
+            move_data_files(spark, f"{source}/{name}", f"{target}/{name}", prefix)
+        elif name.startswith("part-"):
             moved = jvm.org.apache.hadoop.fs.Path(target, f"{prefix}-{name}")
             if not fs.rename(status.getPath(), moved):
                 raise OSError(f"cannot move {status.getPath()} to {moved}")

@@ -26,6 +26,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,7 @@ from tarmac.plans.delay_stats import DEFAULT_SLIDE_SECONDS, DEFAULT_WINDOW_SECON
 from tarmac.session import move_data_files, new_work_dir, path_exists, pin_utc, remove_own_folder
 from tarmac.functions.windowing import window_size_seconds
 from tarmac.sources.stats_table import as_stats_rows, create_stats_table, read_stats
+from tarmac.sources.window_table import PARTITION, as_window_rows, create_window_table
 from tarmac.streaming.runner import QueryCounters, reached_watermark, run_until_caught_up, stream_table
 
 log = logging.getLogger("tarmac")
@@ -126,10 +128,12 @@ def message_stats_stream(
     slide_seconds: int = DEFAULT_SLIDE_SECONDS,
     clock: DataFrame | None = None,
     quiet: str = QUIET,
+    text_keys: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """(stats rows, rejected records) of a stream of departed and arrived messages.
 
     With a ``clock`` (a stream of times), the watermark of a topic without newer messages follows it at a distance of ``quiet``.
+    ``text_keys`` leaves coordinates as text.
     """
     if watermark == PER_TOPIC:
         sides = []
@@ -149,7 +153,7 @@ def message_stats_stream(
     # only for windows already closed, and each window's de-duplication state
     # is dropped once the watermark passes the window's end.
     deduped = windowed.dropDuplicates(["message_id", "window"])
-    return aggregate.window_stats(deduped), bad
+    return aggregate.window_stats(deduped, text_keys=text_keys), bad
 
 
 def event_time_stats_stream(
@@ -201,8 +205,8 @@ def log_stats_stream(
     return aggregate.window_stats(windowed), bad
 
 
-def appender(table: str, checkpoint: str):
-    """A function that appends a micro-batch to the stats table exactly once.
+def appender(table: str, checkpoint: str, partitioned_by: Sequence[str] = ()):
+    """A function that appends a micro-batch to a table exactly once.
 
     A batch is first written whole to a hidden folder of the table. If a restart finds it
     there, only moves that are still missing are made. The next batch only starts once Spark has noted
@@ -217,7 +221,7 @@ def appender(table: str, checkpoint: str):
         while done and done[-1] != written:
             remove_own_folder(spark, done.pop())
         if not path_exists(spark, f"{written}/_SUCCESS"):
-            batch.write.mode("overwrite").parquet(written)
+            batch.write.mode("overwrite").partitionBy(*partitioned_by).parquet(written)
             done.append(written)
         move_data_files(spark, written, table, f"stream-{name}")
 
@@ -232,21 +236,29 @@ def start_stats_stream(
     checkpoints: str,
     available_now: bool = False,
     every: str = "10 seconds",
+    window_table: bool = False,
 ) -> LiveStats:
     """Append closed windows to the stats table, new or existing, and set aside rejected records.
 
+    With ``window_table`` the table keeps its windows and text keys, so that rows can be corrected later
+    (``sources.window_table``).
+
     Both queries keep their progress in ``checkpoints``; starting again with the same folders
     resumes where the last run stopped. With ``available_now`` they end once they have caught up;
     otherwise they look for new records ``every`` so often until they are stopped.
     """
     spark = stats.sparkSession
-    create_stats_table(spark, table)
+    if window_table:
+        rows, append = as_window_rows(stats), appender(table, f"{checkpoints}/stats", [PARTITION])
+        create_window_table(spark, table)
+    else:
+        rows, append = as_stats_rows(stats), appender(table, f"{checkpoints}/stats")
+        create_stats_table(spark, table)
     observed = rejected.observe(ERRORS[0], F.count_if(F.col("reason").isin(*P.DECODE_REASONS)).alias(ERRORS[1]))
     trigger = {"availableNow": True} if available_now else {"processingTime": every}
     counters = QueryCounters(spark).__enter__()
     stats_q = (
-        as_stats_rows(stats)
-        .writeStream.foreachBatch(appender(table, f"{checkpoints}/stats"))
+        rows.writeStream.foreachBatch(append)
         .option("checkpointLocation", f"{checkpoints}/stats")
         .outputMode("append")
         .trigger(**trigger)

@@ -26,6 +26,7 @@ def start_live_stats(
     every: str = "10 seconds",
     quiet: str | None = None,
     clock: DataFrame | None = None,
+    window_table: bool = False,
 ) -> LiveStats:
     """Start the job on a stream of broker records; it runs until it is stopped.
 
@@ -39,13 +40,17 @@ def start_live_stats(
     (such as "10 minutes"), a topic's watermark is never further than that behind ``clock``: the present
     time, or a stream of times for records that a replay stamps with another. A topic that
     lags by less than ``quiet`` loses nothing.
+
+    With ``window_table`` the rows go to ``window_stats`` instead, with their windows and text keys; rows that
+    late records left wrong can be replaced there (``sources.window_table``). There is no view of that table.
     """
     window, slide = window_size_seconds(interval, speedup)
-    sizes = {"window_seconds": window, "slide_seconds": slide}
+    sizes = {"window_seconds": window, "slide_seconds": slide, "text_keys": window_table}
     if quiet is not None:
         sizes |= {"quiet": quiet, "clock": clock if clock is not None else wall_clock(records.sparkSession)}
     stats, rejected = message_stats_stream(as_messages(records), PER_TOPIC, **sizes)
-    table = f"{folder}/stats_table"
-    create_stats_table(records.sparkSession, table)
-    create_latest_view(records.sparkSession, table, view)
-    return start_stats_stream(stats, rejected, table, f"{folder}/rejected", f"{folder}/checkpoints", every=every)
+    table = f"{folder}/{'window_stats' if window_table else 'stats_table'}"
+    if not window_table:
+        create_stats_table(records.sparkSession, table)
+        create_latest_view(records.sparkSession, table, view)
+    return start_stats_stream(stats, rejected, table, f"{folder}/rejected", f"{folder}/checkpoints", every=every, window_table=window_table)
