@@ -59,3 +59,17 @@ SELECT window_start, window_end, airport, latitude, longitude, max(event_ts) AS
 FROM ({CLOSED_WINDOW_RECORDS})
 GROUP BY window_start, window_end, airport, latitude, longitude
 """
+
+# Windows that no watermark has closed, and the topic that holds them open.
+OPEN_DELAY_WINDOWS = f"""
+SELECT window_start, window_end, airport, latitude, longitude,
+  count(*) FILTER (event_type = 'departed') AS departed, count(*) FILTER (event_type = 'arrived') AS arrived,
+  {_mean("departed", "true")} AS dep_delay, {_mean("arrived", "true")} AS arr_delay,
+  CASE WHEN coalesce(any_value(newest_departed) >= window_end, false) THEN 'arrived'
+       WHEN coalesce(any_value(newest_arrived) >= window_end, false) THEN 'departed' ELSE 'both' END AS waiting_for
+FROM (SELECT * FROM ({WINDOWED_RECORDS}) WHERE NOT closed), (
+  SELECT max(publish_time) FILTER (event_type = 'departed') AS newest_departed,
+    max(publish_time) FILTER (event_type = 'arrived') AS newest_arrived
+  FROM ({_RECORDS}) WHERE reason IS NULL)
+GROUP BY window_start, window_end, airport, latitude, longitude
+"""

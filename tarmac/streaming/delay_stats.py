@@ -27,7 +27,7 @@ import datetime as dt
 import hashlib
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ from tarmac.session import move_data_files, new_work_dir, path_exists, pin_utc,
 from tarmac.functions.windowing import window_size_seconds
 from tarmac.sources.stats_table import as_stats_rows, create_stats_table, read_stats
 from tarmac.sources.window_table import PARTITION, as_window_rows, create_window_table
-from tarmac.streaming.runner import QueryCounters, reached_watermark, run_until_caught_up, stream_table
+from tarmac.streaming.runner import NEWEST, QueryCounters, reached_watermark, run_until_caught_up, stream_table
 
 log = logging.getLogger("tarmac")
 
@@ -60,11 +60,15 @@ QUIET = "10 minutes"
 @dataclass
 class StreamReport:
     """Counters of one run of a streaming statistics job, and the watermark it reached
-    (None: none yet). What comes later is judged by that watermark."""
+    (None: none yet). What comes later is judged by that watermark.
+
+    ``newest`` has the newest publish time of each topic's usable records in this run, with a watermark per
+    topic. An earlier run of the job may have come further; no topic is behind ``watermark``."""
 
     rows_dropped_as_late: int = 0
     num_flight_record_errors: int = 0
     watermark: dt.datetime | None = None
+    newest: dict[str, dt.datetime | None] = field(default_factory=dict)
 
 
 @dataclass
@@ -76,12 +80,18 @@ class LiveStats:
 
     def report(self) -> StreamReport:
         """The counters so far."""
+        self.counters.catch_up(*self.queries)
         return StreamReport(
             self.counters.rows_dropped_as_late(*self.queries),
             self.counters.observed(*ERRORS, *self.queries),
             reached_watermark(self.queries[0]),
+            {topic: self._newest(topic) for topic in P.STATS_EVENT_TYPES},
         )
 
+    def _newest(self, topic: str) -> dt.datetime | None:
+        micros = self.counters.observed(f"newest_{topic}", NEWEST, *self.queries)
+        return dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros) if micros else None
+
     def wait(self) -> StreamReport:
         """Wait until the job ends. If one of its queries fails, the other is stopped and the failure is raised."""
         try:
@@ -139,6 +149,7 @@ def message_stats_stream(
         sides = []
         for topic in P.STATS_EVENT_TYPES:
             good, _ = _usable_messages(messages, topic)
+            good = good.observe(f"newest_{topic}", F.max(F.unix_micros("publish_time")).alias(NEWEST))
             timed = good.withWatermark("publish_time", delay) if clock is None else with_heartbeats(good, clock, quiet, delay, topic)
             sides.append(timed)
         good = sides[0].unionByName(sides[1])

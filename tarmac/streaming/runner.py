@@ -54,8 +54,12 @@ def reached_watermark(query: StreamingQuery) -> dt.datetime | None:
     return reached if reached and reached.timestamp() > 0 else None
 
 
+NEWEST = "newest"
+
+
 class QueryCounters(StreamingQueryListener):
-    """Running totals over every batch of each query started while it listens.
+    """Running totals of observed metrics over every batch of each query started while it listens; of metrics
+    named ``newest`` the greatest value.
 
     A query's own ``recentProgress`` keeps the last 100 batches only. Totals are kept by run, so other
     jobs of the session don't count.
@@ -65,6 +69,7 @@ class QueryCounters(StreamingQueryListener):
         self.spark = spark
         self._late: Counter[str] = Counter()
         self._observed: Counter[tuple[str, str, str]] = Counter()
+        self._counted: dict[str, int] = {}
         self._ended: set[str] = set()
         self._change = threading.Condition()
 
@@ -79,7 +84,7 @@ class QueryCounters(StreamingQueryListener):
         return sum(self._late[str(q.runId)] for q in queries)
 
     def observed(self, name: str, metric: str, *queries: StreamingQuery) -> int:
-        """The sum of an observed metric over all batches."""
+        """An observed metric over all batches, 0 if there was none."""
         return sum(self._observed[str(q.runId), name, metric] for q in queries)
 
     def onQueryStarted(self, event) -> None:
@@ -95,13 +100,23 @@ class QueryCounters(StreamingQueryListener):
         for name, row in progress.observedMetrics.items():
             for metric, value in row.asDict().items():
                 if isinstance(value, int):
-                    self._observed[run, name, metric] += value
+                    so_far = self._observed[run, name, metric]
+                    self._observed[run, name, metric] = max(so_far, value) if metric == NEWEST else so_far + value
+        with self._change:
+            self._counted[run] = progress.batchId
+            self._change.notify_all()
 
     def onQueryTerminated(self, event) -> None:
         with self._change:
             self._ended.add(str(event.runId))
             self._change.notify_all()
 
+    def catch_up(self, *queries: StreamingQuery, seconds: float = 10.0) -> None:
+        """Wait until the batches that the queries have finished by now are counted: Spark reports them a little later."""
+        done = {str(q.runId): q.lastProgress.batchId for q in queries if q.lastProgress is not None}
+        with self._change:
+            self._change.wait_for(lambda: all(self._counted.get(run, -1) >= batch for run, batch in done.items()), seconds)
+
     def wait_for(self, *queries: StreamingQuery, seconds: float = 60.0) -> None:
         """Wait until all batches of ended queries are counted."""
         runs = {str(q.runId) for q in queries}

@@ -15,6 +15,7 @@ from tarmac.plans.repair import late_corrections
 from tarmac.sources.broker import as_messages
 from tarmac.sources.stats_table import read_stats
 from tarmac.streaming.live import start_live_stats
+from tarmac.streaming.open_windows import open_windows
 from tarmac.streaming.runner import stream_folder
 from tests.helpers import arrival, at, departure
 
@@ -98,6 +99,21 @@ def test_windows_close_while_a_topic_is_silent(spark, scratch):
     assert live.stop().rows_dropped_as_late == 0
 
 
+def test_open_windows_are_read_from_the_running_job(spark, scratch):
+    live = started(spark, scratch)
+
+    def held_back(report):
+        rows = open_windows(spark, f"{scratch}/job/checkpoints/stats", report.newest).collect()
+        return sorted((f"{r['window_end']:%H:%M:%S}", r["departed"], r["arrived"], r["dep_delay"], r["arr_delay"], r["waiting_for"]) for r in rows)
+
+    brought(spark, scratch, live, 0, [dep(at(6, 1), 10), dep(at(6, 8), 20)])
+    assert held_back(live.report()) == [("06:07:30", 1, 0, 10.0, None, "arrived"), ("06:15:00", 2, 0, 15.0, None, "both"), ("06:22:30", 1, 0, 20.0, None, "both")]
+    published = brought(spark, scratch, live, 1, [arr(at(6, 16), 4)])
+    assert published == {("06:01", 1)} and live.queries[0].isActive
+    assert [row[0::5] for row in held_back(live.report())] == [("06:15:00", "departed"), ("06:22:30", "both"), ("06:30:00", "both")]
+    live.stop()
+
+
 def test_wall_clock_closes_windows_of_a_silent_topic(spark, scratch):
     live = started(spark, scratch, ticks=False, interval=15, speedup=300, quiet="1 second")
     now = dt.datetime.now(dt.timezone.utc)
