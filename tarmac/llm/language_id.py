@@ -11,16 +11,16 @@ text when nothing could be learned. Equal sums go to the language first in the a
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from operator import itemgetter
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.text import Memo, hash_sample, looked_up, map_texts
+from tarmac.llm.text import Memo, hash_sample, looked_up, map_texts, trainable
 
 UNKNOWN = "und"
 #: Labelled documents that the model is fitted on at most.
@@ -30,7 +30,12 @@ GRAM_LENGTHS = (4, 3, 2, 1)
 #: Times that a word must occur in the training texts to be known as a word.
 LEAST_COUNT = 2
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: Rows of words by language, the most frequent ones, that the model is made from at most, and letters of the pieces
+#: that longer runs (in scripts without spaces) are counted in.
+MODEL_WORDS = 500_000
+PIECE = 64
+
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 def letters_of(word: str) -> str:
@@ -78,13 +83,12 @@ def _gram_counts(words: list[str], counts: np.ndarray, n: int) -> tuple[list[str
 def fit(docs: DataFrame, language: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
     """Fit on at most ``rows`` documents whose ``language`` isn't null."""
     chosen = hash_sample(docs.where(F.col(language).isNotNull()).select("doc_id", language), "doc_id", rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    words = (
-        texts.select(F.col(language).alias("language"), F.explode(F.split("text", r"\s+")).alias("word"))
-        .groupBy("language", "word")
-        .count()
-        .toPandas()
-    )
+    texts = trainable(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    # Where Python's split() would: at white space of any script.
+    words = texts.select(F.col(language).alias("language"), F.explode(F.split("text", r"(?U)[\s\x1C-\x1F]+")).alias("word"))
+    pieces = F.when(F.length("word") <= PIECE, F.array("word")).otherwise(F.regexp_extract_all("word", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)))
+    counted = words.select("language", F.explode(pieces).alias("word")).groupBy("language", "word").count()
+    words = counted.orderBy(F.desc("count"), "word", "language").limit(MODEL_WORDS).toPandas()
     words["word"] = words["word"].map(letters_of)
     table = words[words["word"] != ""].pivot_table("count", "word", "language", "sum", fill_value=0)
     if table.empty:

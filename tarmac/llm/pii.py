@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.text import hash_sample, map_texts
+from tarmac.llm.text import hash_sample, map_texts, trainable
 
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
@@ -192,6 +192,7 @@ def fit_field(tokens: Tokens, steps: int = 400) -> SkipChainField:
 
 def fit(docs: DataFrame, rows: int = TRAINING_ROWS) -> SkipChainField:
     """Fit to the base spans of at most ``rows`` texts that have digits or an @."""
+    docs = trainable(docs)
     chosen = hash_sample(docs.where(F.col("text").rlike("[0-9@]")).select("doc_id"), "doc_id", rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 

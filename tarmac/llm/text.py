@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Characters of text that a task turns into arrays at a time. Longer texts make a portion of their own.
 PORTION_CHARS = 2_000_000
+#: Length of the longest texts that models are fitted on.
+MOST_TRAINING_BYTES = 1_000_000
 #: Words that a task remembers between portions.
 MEMO_WORDS = 400_000
 
@@ -129,6 +131,12 @@ def hash_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(key), key).limit(most)
 
 
+def trainable(docs: DataFrame) -> DataFrame:
+    """The documents that a model may learn from: those of at most ``MOST_TRAINING_BYTES``. With a bounded number of
+    rows this bounds what a fit gathers on the driver, and the model's size."""
+    return docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= MOST_TRAINING_BYTES)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.text import HASH_BITS, Memo, hash_sample, keep_texts, looked_up, map_texts, word_code
+from tarmac.llm.text import HASH_BITS, Memo, hash_sample, keep_texts, looked_up, map_texts, trainable, word_code
 
 #: Labelled documents that the regression is fitted on at most.
 TRAINING_ROWS = 10_000
@@ -112,7 +112,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = TR
     """Fit on at most ``rows`` of the labelled documents; ``label`` is 1 for toxic texts."""
     chosen = hash_sample(labels.where(F.col(label).isNotNull()).select("doc_id", label), "doc_id", rows)
     known = {r["doc_id"]: r[label] for r in chosen.collect()}
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id")), "doc_id")
+    texts = trainable(docs).select("doc_id", "text").join(F.broadcast(chosen.select("doc_id")), "doc_id")
 
     def packed():
         read = _Words()
@@ -156,10 +156,9 @@ def _grader(sent: Broadcast, reject: float):
     def work(texts: list[str]) -> dict:
         row, word, value = read(texts)
         exceeds = sent.value.exceeds(np.bincount(row, sent.value.weights[word] * value, len(texts)))
-        shares = -np.diff(np.concatenate([np.ones((len(texts), 1)), exceeds, np.zeros((len(texts), 1))], axis=1))
         return {
             "severity": exceeds.sum(axis=1),
-            "grade": shares.argmax(axis=1).astype(np.int32),
+            "grade": (exceeds >= reject).sum(axis=1, dtype=np.int32),
             "toxic": exceeds[:, 0] >= reject,
         }
 
@@ -167,7 +166,10 @@ def _grader(sent: Broadcast, reject: float):
 
 
 def grade(docs: DataFrame, model: SeverityModel, reject: float = REJECT) -> DataFrame:
-    """doc_id, severity (expected grade, 0 to 3), grade (the likeliest) and toxic of every document."""
+    """doc_id, severity (expected grade, 0 to 3), grade and toxic of every document.
+
+    The grade is the highest that the text reaches with a probability of ``reject`` or more, so ``toxic`` says whether it is above 0.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     return map_texts(docs, "severity double, grade int, toxic boolean", lambda: _grader(sent, reject))
 
