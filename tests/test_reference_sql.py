@@ -12,6 +12,8 @@ from tarmac.plans import (
     flights_sql,
     messages,
     messages_sql,
+    punctuality,
+    punctuality_sql,
     repair,
     repair_sql,
     runs,
@@ -65,6 +67,8 @@ CASES = {
         messages.airport_coordinate_variants,
         messages_sql.AIRPORT_COORDINATE_VARIANTS,
     ),
+    "airport_punctuality_report": (punctuality.airport_punctuality_report, punctuality_sql.AIRPORT_PUNCTUALITY_REPORT),
+    "airport_delays_at_takeoff": (punctuality.airport_delays_at_takeoff, punctuality_sql.AIRPORT_DELAYS_AT_TAKEOFF),
     "repair_late_delay_stats": (repair.repair_late_delay_stats, repair_sql.REPAIR_LATE_DELAY_STATS),
     "stream_airport_delays": (stream_stats.stream_airport_delays, delay_stats_sql.STREAM_AIRPORT_DELAYS),
     "stream_airport_delays_shared_watermark": (
