@@ -49,9 +49,9 @@ RECORD_REASONS = (BAD_UTF8, TOO_FEW_FIELDS, BAD_DELAY, BAD_COORDINATE, BAD_TIMES
 # Reasons that the job's num_flight_record_errors counter counts.
 DECODE_REASONS = (BAD_UTF8, TOO_FEW_FIELDS)
 
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-NAN_PATTERN = r"^(?i)nan$"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+NAN_PATTERN = r"^(?i)nan\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def split_fields(payload: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac import tables
@@ -21,34 +21,40 @@ def window_sizes_from_options(spark: SparkSession, tables_dir: str) -> DataFrame
     return runs.with_window_sizes(opts).select("run_id", "window_seconds", "slide_seconds", "valid")
 
 
+def counts_in_ranges(rows: DataFrame, ranges: DataFrame, counts: dict[str, Column], time_col: str = "notify_time") -> DataFrame:
+    """For each ``run_id`` of ``ranges``, how many rows satisfy each of ``counts`` from ``range_start`` to before ``range_end`` (whole seconds).
+
+    A count is the running total at the end of the range less the one at its start, so a run looks up two
+    places, however wide its range, and is never joined with the rows between them. Totals run over days
+    first (a row for each) and then over the seconds within a day, which no task orders more than.
+    """
+    seconds = rows.groupBy(F.date_trunc("second", time_col).alias("time")).agg(*[F.count_if(c).alias(name) for name, c in counts.items()])
+    ends = F.array(*[F.struct(F.col(c).alias("time"), F.lit(sign).alias("sign")) for c, sign in (("range_start", -1), ("range_end", 1))])
+    asked = ranges.where(F.col("range_start") < F.col("range_end")).select("run_id", F.explode(ends).alias("end")).select("run_id", "end.*")
+    both = seconds.where(F.col("time").isNotNull()).unionByName(asked, allowMissingColumns=True).withColumn("day", F.to_date("time"))
+
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = both.groupBy("day").agg(*[F.sum(name).alias(name) for name in counts])
+    carried = days.select("day", *[F.sum(name).over(earlier_days).alias(f"{name}_carried") for name in counts])
+    # A range's end comes before the rows of its own second: neither end counts them as earlier.
+    so_far = Window.partitionBy("day").orderBy("time", F.col("sign").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    today = both.select("run_id", "sign", "day", *[F.sum(name).over(so_far).alias(name) for name in counts]).where("sign IS NOT NULL")
+    total = lambda name: F.coalesce(name, F.lit(0)) + F.coalesce(f"{name}_carried", F.lit(0))
+    return today.join(carried, "day").groupBy("run_id").agg(*[F.sum(F.col("sign") * total(name)).alias(name) for name in counts])
+
+
 def replay_plan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each run, how many log rows its range would replay to each topic and how
     many (unknown event types) would block it; null counts for an unreadable range."""
     pin_utc(spark)
     opts = runs.with_ranges(tables.read_table(spark, tables_dir, tables.RUN_OPTIONS))
     log = tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS).select("event", "notify_time")
-    live = opts.where("valid_range").select("run_id", "range_start", "range_end")
-    # Ranges begin and end on whole seconds, so rows are counted by second before the runs meet them.
-    seconds = log.groupBy("event", F.date_trunc("second", "notify_time").alias("notify_time")).agg(F.count(F.lit(1)).alias("rows"))
-    rows_where = lambda kind: F.sum(F.when(kind, F.col("rows")))
     event = F.col("event")
-    counts = (
-        runs.rows_in_runs(seconds, live)
-        .groupBy("run_id")
-        .agg(
-            *[rows_where(event == t).alias(t) for t in ("departed", "arrived", "wheelsoff")],
-            rows_where(~event.isin(*ROUTED_EVENT_TYPES)).alias("unknown"),
-        )
-    )
+    kinds = {t: event == t for t in ("departed", "arrived", "wheelsoff")} | {"unknown": ~event.isin(*ROUTED_EVENT_TYPES)}
+    counts = counts_in_ranges(log, opts.where("valid_range"), kinds)
     out = opts.select("run_id", "valid_range").join(counts, "run_id", "left")
-    return out.select(
-        "run_id",
-        "valid_range",
-        *[
-            F.when(F.col("valid_range"), F.coalesce(F.col(c), F.lit(0).cast("long"))).alias(c)
-            for c in ("departed", "arrived", "wheelsoff", "unknown")
-        ],
-    )
+    known = [F.when(F.col("valid_range"), F.coalesce(F.col(c), F.lit(0).cast("long"))).alias(c) for c in kinds]
+    return out.select("run_id", "valid_range", *known)
 
 
 def delay_stats_per_run(

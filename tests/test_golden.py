@@ -104,6 +104,12 @@ def test_malformed_payload_reasons(spark):
     assert records[13]["delay"] == 12.0
 
 
+def test_a_number_with_a_line_break_is_no_number(spark):
+    payload = departure("DEN", "2015-01-01 06:01:00", "5", "1.0", "-104.67\n")  # made-up defect
+    (record,) = parse.message_records(spark.createDataFrame(messages_from([("departed", payload, at(6, 1))]), MESSAGES_SCHEMA)).collect()
+    assert record["reason"] == "bad_coordinate"
+
+
 def test_nan_delay_makes_side_mean_null_but_counts(spark):
     rows = [
         ("departed", departure("DEN", "2015-01-01 06:01:00", "nan", "1.0", "2.0"), at(6, 1)),
