@@ -14,7 +14,7 @@ def test_exact_copies_match_grouping_by_text(spark):
     got = {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in exact_dedup.deduplicate(docs).collect()}
     assert got == {
         0: (2, 3, False), 1: (2, 3, False), 2: (2, 3, True), 3: (3, 1, True), 4: (4, 1, True), 5: (6, 2, False), 6: (6, 2, True), 7: (7, 1, True)
-    }
+    }
 
 
 def test_history_decides_for_texts_it_has_and_others_group_among_themselves(spark):

@@ -96,7 +96,7 @@ def test_other_jobs_return_every_document(spark, texts):
 CORPUS = [
     (1, "The old mill by the river turned its wheel all night long"), (2, "the old MILL by the river turned its wheel all night long"),
     (3, None), (4, ""), (5, "What is the name of the tall tower in the middle of the town, asked a boy"), (6, "A clean text about boats " * 3000),
-]
+]
 
 
 @pytest.mark.parametrize("corpus", [CORPUS, CORPUS + CORPUS[5:], []])

@@ -61,7 +61,7 @@ def test_links_of_odd_vectors(spark):
         (1, [1, 0], 5), (2, [2, 0], 5), (3, [1, 0], None), (4, [0, 0], 5), (5, [0, 0], 5), (6, None, 5), (7, [1, None], 5),
         (8, [math.nan, 1], 5), (9, [math.inf, 1], 5), (10, [], 5), (11, [1, 0, 0], 5), (12, [1e300, 0], 5), (13, [1e-300, 0], 5),
         (14, [-1, 0], 5), (1, [1, 0], 5), (None, [1, 0], 5), (None, None, None),
-    ]
+    ]
     got = sorted((tuple(r) for r in near_duplicates(table(spark, rows)).collect()), key=str)
     together = [(1, 5, 1, True)] * 2 + [(2, 5, 1, False), (12, 5, 1, False), (13, 5, 1, False), (None, 5, 1, False), (None, 0, None, False)]
     alone = [(i, 0, i, True) for i in (3, 4, 5, 6, 7, 8, 9, 10, 11, 14)]
