@@ -1,9 +1,10 @@
-"""Removes passages that occur earlier in the corpus, by hashes and sorted suffixes.
+"""Removes passages that occur earlier in the corpus, by longest-previous-factor arrays.
 
 A byte goes if a string of ``LENGTH`` bytes over it also starts earlier: in a document with a
-smaller doc_id, or before in the same one. The first copy stays. How long an earlier match is beyond
-``LENGTH`` bytes doesn't matter, so suffixes are ordered by that many bytes and ties by position: all
-but the first of a tie have an earlier match.
+smaller doc_id, or before in the same one. The first copy stays. The longest previous factor of a
+position is the longest string there that also starts earlier. In suffix order, the nearest suffix
+on either side that starts earlier shares it. What it has beyond ``LENGTH`` bytes doesn't matter, so
+suffixes are ordered and compared by that many.
 
 One suffix array of a whole corpus fits no task, so the text is dealt out such that copies meet:
 
@@ -12,9 +13,9 @@ One suffix array of a whole corpus fits no task, so the text is dealt out such t
    for every 40 bytes. Segments are rows of numbers, not text.
 2. A segment that equals an earlier one goes whole. A segment whose anchor occurs nowhere else stays.
    What is left are segments that share an anchor but differ: the edges of repeated passages.
-3. Only these are cut out of the texts. Their suffixes are sorted anchor by anchor. Anchors with
-   more than ``CROWD`` different segments are too large for one task; their strings are
-   aggregated by hash instead.
+3. Only these are cut out of the texts. Their suffixes are sorted, and previous factors found, anchor
+   by anchor. Anchors with more than ``CROWD`` different segments are too large for one task; their
+   strings are aggregated by hash instead.
 
 Equal segments are merged in the task that reads them first, so a passage that a third of all
 documents share is sent on about once for each ``PORTION_CHARS`` of text.
@@ -153,34 +154,77 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """The rank of every suffix by its first ``length`` bytes (at least 8), equal if those are the same."""
+def first_eight(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every place on as one number, in the order of the bytes."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight = np.lib.stride_tricks.sliding_window_view(padded, 8)[: len(data)]
-    rank, known = np.unique(np.ascontiguousarray(eight).view(">u8").ravel().astype(np.uint64), return_inverse=True)[1], 8
+    return np.ascontiguousarray(eight).view(">u8").ravel().astype(np.uint64)
+
+
+def suffix_ranks(words: np.ndarray, length: int) -> np.ndarray:
+    """The rank of every suffix by its first ``length`` bytes (at least 8), equal if those are the same."""
+    rank, known = np.unique(words, return_inverse=True)[1], 8
     while known < length:
         step = min(known, length - known)
         after = np.concatenate([rank[step:] + 1, np.zeros(step, np.int64)])
-        rank = np.unique(rank * (len(data) + 2) + after, return_inverse=True)[1]
+        rank = np.unique(rank * (len(words) + 2) + after, return_inverse=True)[1]
         known += step
     return rank
 
 
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For every value, where the nearest smaller one before it stands; -1 if there is none."""
+    least = [values]  # least[k][i]: the least of the 2**k values from i on
+    while 2 << len(least) - 1 <= len(values):
+        half = 1 << len(least) - 1
+        least.append(np.minimum(least[-1][:-half], least[-1][half:]))
+    after = np.arange(len(values))  # from here to the value, none is smaller
+    for k in reversed(range(len(least))):
+        back = after - (1 << k)
+        clear = (back >= 0) & (least[k][np.maximum(back, 0)] >= values)
+        after[clear] = back[clear]
+    return after - 1
+
+
+def common_prefixes(words: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """How many of their first ``LENGTH`` bytes the suffixes at ``one`` and ``two`` share."""
+    shared, alike = np.zeros(len(one), np.int64), np.arange(len(one))
+    for at in range(0, LENGTH, 8):
+        differ = words[one[alike] + at] ^ words[two[alike] + at]
+        for byte in range(8):
+            shared[alike] += differ < np.uint64(1 << 8 * byte)
+        alike = alike[differ == 0]
+    return np.minimum(shared, LENGTH)
+
+
+def previous_factors(words: np.ndarray, at: np.ndarray, position: np.ndarray) -> np.ndarray:
+    """Length, up to ``LENGTH``, of the longest string at each suffix that also starts at a smaller position.
+
+    ``at`` says where the suffixes stand in the bytes, in suffix order, and ``position`` where in the corpus.
+    """
+    before = previous_smaller(position)
+    after = len(position) - 1 - previous_smaller(position[::-1])[::-1]
+    longest = np.zeros(len(position), np.int64)
+    for near, found in ((before, before >= 0), (after, after < len(position))):
+        longest[found] = np.maximum(longest[found], common_prefixes(words, at[found], at[near[found]]))
+    return longest
+
+
 def earlier_matches(parts: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """doc_id, start and length in strings of every stretch of the parts that also starts earlier."""
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    rank = suffix_ranks(np.frombuffer(b"".join(parts), np.uint8), LENGTH)
+    words = first_eight(np.frombuffer(b"".join(parts), np.uint8))
     counts = sizes - LENGTH + 1
     owner = np.repeat(np.arange(len(parts)), counts)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    rank = rank[(np.cumsum(sizes) - sizes)[owner] + offset]
-    doc, place = doc[owner], start[owner] + offset
-    order = np.lexsort((place, doc, rank))
-    rank, doc, place = rank[order], doc[order], place[order]
-    leads = np.ones(len(rank), bool)
-    leads[1:] = rank[1:] != rank[:-1]
-    lead = np.maximum.accumulate(np.where(leads, np.arange(len(rank)), 0))
-    later = (doc != doc[lead]) | (place != place[lead])
+    at = (np.cumsum(sizes) - sizes)[owner] + offset
+    order = np.argsort(suffix_ranks(words, LENGTH)[at], kind="stable")
+    at, doc, place = at[order], doc[owner][order], (start[owner] + offset)[order]
+    by_place = np.lexsort((place, doc))
+    moves = (np.diff(doc[by_place]) != 0) | (np.diff(place[by_place]) != 0)
+    position = np.empty(len(at), np.int32)
+    position[by_place] = np.concatenate([[0], np.cumsum(moves)])
+    later = previous_factors(words, at, position) >= LENGTH
     return stretches(doc[later], place[later])
 
 

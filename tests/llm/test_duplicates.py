@@ -90,6 +90,29 @@ def test_passages_match_a_set_of_all_strings(spark, monkeypatch):
         assert got == want
 
 
+@pytest.mark.parametrize("letters", ["a", "ab", "abcdefgh"])
+def test_previous_factors_match_a_search_of_all_earlier_places(letters):
+    rnd = random.Random(5)
+    data = "".join(rnd.choice(letters) for _ in range(400)).encode() + bytes(100)
+    data = data[:250] + data[20:170] + data[250:]
+    words = repeated_passages.first_eight(np.frombuffer(data, np.uint8))
+    places = range(len(data) - 100)
+    order = sorted(places, key=lambda i: data[i : i + 100])
+    got = repeated_passages.previous_factors(words, np.array(order), np.array(order, np.int32))
+    for i, length in zip(order, got.tolist(), strict=True):
+        longest = 0
+        while longest < 100 and data.find(data[i : i + longest + 1], 0, i + longest) >= 0:
+            longest += 1
+        assert length == longest
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 3, 64, 257])
+def test_previous_smaller_matches_a_plain_search(n):
+    values = np.random.default_rng(n).integers(0, 20, n)
+    want = [max((j for j in range(i) if values[j] < values[i]), default=-1) for i in range(n)]
+    assert repeated_passages.previous_smaller(values).tolist() == want
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     counts = defaultdict(int)
     hashes = simhash.shingle_hashes("One two  three\tfour", 3)
