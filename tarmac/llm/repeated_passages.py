@@ -43,7 +43,7 @@ GRAM = 40
 CROWD = 2_000
 #: Bytes that are hashed at a time, and bytes of segments that are sorted at a time.
 BLOCK_BYTES = 1 << 18
-SORT_BYTES = 1 << 22
+SORT_BYTES = 1 << 20
 
 _SEGMENT = "doc_id bigint, start int, windows int, anchor bigint, content bigint, gone boolean"
 _STRETCH = "doc_id bigint, start int, windows int"
@@ -161,14 +161,16 @@ def first_eight(data: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(eight).view(">u8").ravel().astype(np.uint64)
 
 
-def suffix_ranks(words: np.ndarray, length: int) -> np.ndarray:
-    """The rank of every suffix by its first ``length`` bytes (at least 8), equal if those are the same."""
-    rank, known = np.unique(words, return_inverse=True)[1], 8
-    while known < length:
-        step = min(known, length - known)
-        after = np.concatenate([rank[step:] + 1, np.zeros(step, np.int64)])
-        rank = np.unique(rank * (len(words) + 2) + after, return_inverse=True)[1]
+def string_ranks(words: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """The rank of every string of ``LENGTH`` bytes, equal for equal strings; 0 where fewer bytes are ``left`` in the part."""
+    rank, known = np.zeros(len(words), np.int64), 8
+    here = np.flatnonzero(left >= known)
+    rank[here] = np.unique(words[here], return_inverse=True)[1]
+    while known < LENGTH:
+        step = min(known, LENGTH - known)
         known += step
+        here = here[left[here] >= known]
+        rank[here] = np.unique(rank[here] * len(words) + rank[here + step], return_inverse=True)[1]
     return rank
 
 
@@ -218,7 +220,8 @@ def earlier_matches(parts: list[bytes], doc: np.ndarray, start: np.ndarray) -> t
     owner = np.repeat(np.arange(len(parts)), counts)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = (np.cumsum(sizes) - sizes)[owner] + offset
-    order = np.argsort(suffix_ranks(words, LENGTH)[at], kind="stable")
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(words))
+    order = np.argsort(string_ranks(words, left)[at], kind="stable")
     at, doc, place = at[order], doc[owner][order], (start[owner] + offset)[order]
     by_place = np.lexsort((place, doc))
     moves = (np.diff(doc[by_place]) != 0) | (np.diff(place[by_place]) != 0)
