@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +30,13 @@ EVENT_TIMES = {"departed": P.DEPARTED.time, "wheelsoff": WHEELS_OFF_TIME, "arriv
 NOT_YET_KNOWN = {"departed": (18, 19, 20, 22, 23), "wheelsoff": (19, 20, 22, 23), "arrived": ()}
 
 
-def timeline_events(log: DataFrame) -> DataFrame:
-    """The usable departed, wheelsoff and arrived rows of the log: flight key, event, time and delay."""
+def timeline_events(log: DataFrame, further: Mapping[int, str] | None = None) -> DataFrame:
+    """The usable departed, wheelsoff and arrived rows of the log: flight key, event, time, delay and notify_time.
+
+    ``further`` names payload fields to keep as text, by position.
+    """
     staged = log.where(F.col("event").isin(*P.ROUTED_EVENT_TYPES)).select(
-        "event_id", "event", P.split_fields(F.col("event_data")).alias("_fields")
+        "event_id", "event", "notify_time", P.split_fields(F.col("event_data")).alias("_fields")
     )
     event, fields = F.col("event"), F.col("_fields")
     wheels_off = P.parse_time(P.field(fields, WHEELS_OFF_TIME))
@@ -39,7 +44,9 @@ def timeline_events(log: DataFrame) -> DataFrame:
     rows = staged.select(
         "event_id",
         "event",
+        "notify_time",
         *[P.field(fields, position).alias(name) for name, position in FLIGHT_KEY.items()],
+        *[P.field(fields, position).alias(name) for position, name in (further or {}).items()],
         F.when(in_air, wheels_off).otherwise(P.parse_time(P.pick(event, "time", fields))).alias("time"),
         F.when(~in_air, P.to_delay(P.pick(event, "delay", fields))).alias("delay"),
         F.when(in_air, F.when(wheels_off.isNull(), F.lit(P.BAD_TIMESTAMP)))
@@ -49,6 +56,11 @@ def timeline_events(log: DataFrame) -> DataFrame:
     return parse.usable(parse.observe_reasons(rows, "flight_timeline"))
 
 
+def newest(value: str, event: str) -> F.Column:
+    """``value`` of a flight's row of that event; of several rows, the one with the greatest id counts."""
+    return F.max_by(value, F.when(F.col("event") == event, F.col("event_id")))
+
+
 def flight_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per flight: how far it got, when, and how much delay it gained or made up on the way.
 
@@ -57,10 +69,6 @@ def flight_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pin_utc(spark)
     events = timeline_events(tables.read_table(spark, tables_dir, tables.FLIGHT_EVENTS))
-
-    def newest(value: str, event: str) -> F.Column:
-        return F.max_by(value, F.when(F.col("event") == event, F.col("event_id")))
-
     flights = events.groupBy(*FLIGHT_KEY).agg(
         *[newest("time", e).alias(f"{e}_time") for e in EVENT_TIMES],
         newest("delay", "departed").alias("dep_delay"),
