@@ -1,8 +1,8 @@
 """Predicts at take-off how late a flight will arrive, from flights that arrived before.
 
 A linear model of what is known once the wheels leave the ground: the delay at departure, the time spent taxiing, the
-distance and the time that the schedule allows. Fitting it reads the log once and keeps sums of a fixed size, however
-many flights there are.
+distance and the time that the schedule allows. Fitting it adds the flights up to sums of a fixed size, however many
+there are.
 """
 
 from __future__ import annotations
