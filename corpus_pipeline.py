@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import byte_bpe, decontaminate, exact_dedup, simhash, toxicity
-from tarmac.llm.staging import stored
+from tarmac.llm.staging import used_up
+from tarmac.session import new_work_dir, remove_own_folder
 from tarmac.tables import read_table
 
 
@@ -61,8 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages in order over the table of documents."""
-    docs = read_table(spark, tables_dir, "documents")
+    """All stages in order over the table of documents. What a stage wrote for itself goes when its documents are
+    written, and those go when the next stage's are; only the last stage's table stays."""
+    docs, read = read_table(spark, tables_dir, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name)
+        written = new_work_dir(spark, name)
+        with used_up(spark):
+            kept = stage(spark, docs, tables_dir)
+            kept.write.parquet(f"{written}/{name}")
+        docs = spark.read.schema(kept.schema).parquet(f"{written}/{name}")
+        if read:
+            remove_own_folder(spark, read)
+        read = written
     return docs

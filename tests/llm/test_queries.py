@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 
 import corpus_pipeline
-from tarmac.llm import queries, toxicity
+from tarmac.llm import queries, staging, toxicity
 from tarmac.llm.simhash import fingerprint
 from tarmac.tables import read_table
 from tests.conftest import tables_dir
@@ -110,3 +110,25 @@ def test_pipeline(spark, scratch, corpus):
     kept = {i: len((t or "").encode()) for i, t in corpus if i in (2, 6)}
     assert {i: n for i, n in got if i > 4 or i == 2} == kept  # of the texts without words, near copies of each other, one stays
     assert len(got) == len(kept) + bool(corpus) + (len(corpus) == 7)
+
+
+def test_pipeline_leaves_only_its_result(spark, scratch, monkeypatch):
+    made = []
+    for module in (staging, corpus_pipeline):
+        monkeypatch.setattr(module, "new_work_dir", lambda _, name: made.append(f"{scratch}/work/{len(made)}-{name}") or made[-1])
+    corpus_pipeline.run(spark, tables_dir("odd"))
+    assert len(made) > len(corpus_pipeline.STAGES)
+    assert [os.path.basename(f) for f in made if os.path.exists(f)] == os.listdir(f"{scratch}/work")
+    assert [f.rpartition("-")[2] for f in os.listdir(f"{scratch}/work")] == ["byte_bpe"]
+
+
+def test_tables_of_an_outer_block_outlive_an_inner_one(spark):
+    with staging.used_up(spark):
+        outer = staging.stored(spark.range(3), "outer")
+        with staging.used_up(spark):
+            inner = staging.stored(spark.range(2), "inner")
+            assert inner.count() == 2
+        assert outer.count() == 3
+        files = [f.removeprefix("file://") for f in (*outer.inputFiles(), *inner.inputFiles())]
+        assert [os.path.exists(f) for f in files] == [True] * len(outer.inputFiles()) + [False] * len(inner.inputFiles())
+    assert not any(map(os.path.exists, files))
