@@ -1,9 +1,9 @@
 """Token counts of whole texts by a compiled transducer.
 
 Tokenizing for a count needs no ids. A transducer compiled from the tokenizer's split pattern
-(:mod:`tarmac.llm.pretokens`) finds the pre-tokens of many texts at once; the transition that ends a
-pre-token emits its number of tokens. That number comes from the tokenizer's own merges the first
-time a task meets the pre-token and from memory after that.
+(:mod:`tarmac.llm.pretokens`) finds the pre-tokens of many texts at once. A second one, compiled from its
+merges (:mod:`tarmac.llm.merge_transducer`), reads each pre-token's bytes and emits tokens on the way;
+a task remembers the sums of pre-tokens that it has met.
 
 Special tokens that stand in a text count as one token each, as the tokenizer handles them by
 default. Defined results: null and empty texts have no bytes and no tokens.
@@ -14,13 +14,14 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import regex
-import tiktoken
 from pyspark.sql import DataFrame
 
 from tarmac.llm import pretokens
+from tarmac.llm.merge_transducer import TokenTransducer
 from tarmac.llm.text import Memo, map_texts
 
 SPLITS = "ByteLevel"
@@ -31,36 +32,23 @@ def special_tokens(definition: dict) -> list[str]:
     return sorted((t["content"] for t in definition.get("added_tokens", ())), key=len, reverse=True)
 
 
-def byte_letters() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for: printable Latin-1
-    characters stand for themselves, the other bytes are numbered from U+0100 on."""
-    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
-def merge_counter(definition: dict) -> Callable[[str], int]:
-    """A function that gives the number of tokens of one pre-token, by the tokenizer's merges."""
-    vocabulary = definition["model"]["vocab"]
-    merges = [m if isinstance(m, list) else m.split(" ") for m in definition["model"]["merges"]]
-    order = [vocabulary["".join(m)] for m in merges]
-    if order != sorted(order):
-        raise ValueError("only vocabularies whose ids follow the order of merges are supported")
-    letters = byte_letters()
-    ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items()}
-    whole = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
-    return lambda word: len(whole.encode_ordinary(word))
-
-
+@lru_cache(maxsize=1)
 def counter(tokenizer_json: str) -> Callable[[list[str]], np.ndarray]:
-    """A function from texts to their token counts, for a byte-level BPE tokenizer given as JSON."""
+    """A function from texts to their token counts, for a byte-level BPE tokenizer given as JSON.
+
+    A Python worker keeps it, and with it the compiled transitions, for its next task.
+    """
     definition = json.loads(tokenizer_json)
     splits = definition.get("pre_tokenizer") or {}
     if splits.get("type") != SPLITS or not splits.get("use_regex", True) or splits.get("add_prefix_space") or definition.get("normalizer"):
         raise ValueError("only byte-level tokenizers without a normalizer or prefix space are supported")
+    model = definition["model"]
+    if model["type"] != "BPE" or any(model.get(k) for k in ("ignore_merges", "dropout", "continuing_subword_prefix", "end_of_word_suffix")):
+        raise ValueError("only plain byte-pair merges are supported")
+    merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
     special = special_tokens(definition)
     pattern = regex.compile("|".join(map(regex.escape, special))) if special else None
-    emitted = Memo(merge_counter(definition))
+    emitted = Memo(TokenTransducer(model["vocab"], merges).count)
 
     def count(texts: list[str]) -> np.ndarray:
         pieces, owner, total = texts, np.arange(len(texts)), np.zeros(len(texts), np.int64)

@@ -1,11 +1,15 @@
+import json
 import os
 import random
 
 import numpy as np
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from tarmac.llm import byte_bpe, token_counts
+from tarmac.llm.merge_transducer import TokenTransducer
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PARTS = ["'", "s", "t", "re", "v", "l", "'ll", "d", " ", "  ", "\n", "\t", "é", "1", "²", "!", " ", "\x1c", "\x85", "中", "<|endoftext|>", "\0", "🙂"]
@@ -24,6 +28,30 @@ def test_counts_equal_the_library(spark):
     assert got == {i: (len(t.encode()), len(library.encode(t, add_special_tokens=False))) for i, t in enumerate(texts)}
 
 
+def test_transitions_emit_what_the_merges_give():
+    """Two merges: a word grows by a token, by none, or loses one when later letters let earlier ones merge."""
+    letters = {c: i for i, c in enumerate("abcd")}
+    counts = TokenTransducer({**letters, "bc": 4, "abc": 5, "cd": 6}, [("b", "c"), ("a", "bc"), ("c", "d")])
+    state, emitted = 0, []
+    for byte in b"abcd":
+        state, more = counts[state << 8 | byte]
+        emitted.append(more)
+    assert emitted == [1, 1, -1, 1]
+    assert [counts.count(w) for w in ("", "ab", "abc", "bcd", "cdcd", "abcabc")] == [0, 2, 1, 2, 2, 2]
+
+
+@pytest.mark.parametrize("most", [50, 1_000_000])
+def test_emitted_counts_add_up_to_the_merges(most):
+    """Also when so few transitions are kept that compiling starts afresh inside words."""
+    with open(f"{FOLDER}/byte_bpe_50k.json", encoding="utf-8") as f:
+        model = json.load(f)["model"]
+    merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    counts, library = TokenTransducer(model["vocab"], merges, most), BPE(model["vocab"], merges)
+    rnd = random.Random(most)
+    words = ["".join(rnd.choices("aehinrst éщ中🙂-=", k=rnd.randint(1, 40))) for _ in range(1000)] + [c * n for c in " -a" for n in (1, 127, 128, 129, 700)]
+    assert [counts.count(w) for w in words] == [len(library.tokenize("".join(counts.letters[b] for b in w.encode()))) for w in words]
+
+
 def test_chunked_encoding_equals_the_library_and_decodes(spark):
     """Chunks much shorter than the texts, one pre-token longer than the overlap."""
     ranks = byte_bpe.read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")
