@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,12 +55,28 @@ def to_topic_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def _in_ranges_of(records: DataFrame) -> Column:
+    """Whether a landed message lies in the offset range that ``records`` cover in its topic and partition. There
+    is one range for each partition of the broker, and Parquet skips files and row groups outside of all of them."""
+    ranges = records.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    tests = [
+        (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"]) & F.col("offset").between(r["first"], r["last"])
+        for r in ranges.sort("topic", "partition").collect()
+    ]
+    while len(tests) > 1:  # in pairs, so that the expression stays shallow
+        tests = [reduce(or_, tests[i : i + 2]) for i in range(0, len(tests), 2)]
+    return tests[0] if tests else F.lit(False)
+
+
 def land_records(records: DataFrame, topics_dir: str) -> DataFrame:
-    """Add the records that ``topics_dir`` doesn't hold yet, one sub-folder per topic; returns all that it holds."""
+    """Add the records that ``topics_dir`` doesn't hold yet, one sub-folder per topic; returns all that it holds.
+
+    Of what has landed before, only the offsets that the records cover are read.
+    """
     spark = records.sparkSession
     if path_exists(spark, topics_dir):
-        landed = spark.read.schema(LANDED_SCHEMA).parquet(topics_dir).select(*RECORD_KEY)
-        records = records.join(landed, RECORD_KEY, "left_anti")
+        landed = spark.read.schema(LANDED_SCHEMA).parquet(topics_dir)
+        records = records.join(landed.where(_in_ranges_of(records)).select(*RECORD_KEY), RECORD_KEY, "left_anti")
     to_topic_messages(records).write.mode("append").partitionBy("topic").parquet(topics_dir)
     return spark.read.schema(LANDED_SCHEMA).parquet(topics_dir).select(*LANDED_COLUMNS)
 
