@@ -43,7 +43,7 @@ from tarmac.session import move_data_files, new_work_dir, path_exists, pin_utc,
 from tarmac.functions.windowing import window_size_seconds
 from tarmac.sources.stats_table import as_stats_rows, create_stats_table, read_stats
 from tarmac.sources.window_table import PARTITION, as_window_rows, create_window_table
-from tarmac.streaming.runner import NEWEST, QueryCounters, reached_watermark, run_until_caught_up, stream_table
+from tarmac.streaming.runner import NEWEST, QueryCounters, reached_watermark, run_until_caught_up, state_partitions, stream_table
 
 log = logging.getLogger("tarmac")
 
@@ -248,6 +248,7 @@ def start_stats_stream(
     available_now: bool = False,
     every: str = "10 seconds",
     window_table: bool = False,
+    partitions: int | None = None,
 ) -> LiveStats:
     """Append closed windows to the stats table, new or existing, and set aside rejected records.
 
@@ -256,7 +257,8 @@ def start_stats_stream(
 
     Both queries keep their progress in ``checkpoints``; starting again with the same folders
     resumes where the last run stopped. With ``available_now`` they end once they have caught up;
-    otherwise they look for new records ``every`` so often until they are stopped.
+    otherwise they look for new records ``every`` so often until they are stopped. Open windows are kept in
+    at most ``partitions`` parts (None: one for each core that the session has now), for as long as the checkpoint lasts.
     """
     spark = stats.sparkSession
     if window_table:
@@ -268,13 +270,14 @@ def start_stats_stream(
     observed = rejected.observe(ERRORS[0], F.count_if(F.col("reason").isin(*P.DECODE_REASONS)).alias(ERRORS[1]))
     trigger = {"availableNow": True} if available_now else {"processingTime": every}
     counters = QueryCounters(spark).__enter__()
-    stats_q = (
-        rows.writeStream.foreachBatch(append)
-        .option("checkpointLocation", f"{checkpoints}/stats")
-        .outputMode("append")
-        .trigger(**trigger)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        stats_q = (
+            rows.writeStream.foreachBatch(append)
+            .option("checkpointLocation", f"{checkpoints}/stats")
+            .outputMode("append")
+            .trigger(**trigger)
+            .start()
+        )
     bad_q = (
         observed.writeStream.format("parquet")
         .option("path", quarantine)

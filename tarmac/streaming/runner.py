@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import threading
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,25 @@ def stream_folder(spark: SparkSession, folder: str, schema, **options: str) -> D
     return reader.parquet(folder)
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, most: int | None = None) -> Iterator[None]:
+    """Streams that are started inside keep their state in at most ``most`` partitions (None: one for each core).
+
+    Every batch opens and saves the state of each partition, also if it brings few rows or none, so more partitions
+    than cores only make it slower. A stream copies the session's settings when it starts, and keeps the number as
+    long as its checkpoint.
+    """
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(min(int(before), most or spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
+
+
 def run_until_caught_up(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, the others are stopped and its failure is raised."""
     running = list(queries)

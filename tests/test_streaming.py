@@ -2,6 +2,8 @@
 quiet topic holds back output only under per-topic watermarks, and restarts on
 one checkpoint neither repeat nor lose rows."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from tarmac.plans import delay_stats
@@ -215,3 +217,15 @@ def test_running_job_can_be_watched_and_stopped(spark, scratch):
         q.processAllAvailable()
     assert live.stop().num_flight_record_errors == 1
     assert not any(q.isActive for q in live.queries)
+
+
+def test_open_windows_are_kept_in_no_more_parts_than_there_are_cores(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        stream_stats.stream_airport_delays(spark, tables_dir("sf0.001"), work_dir=scratch)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [name for name in os.listdir(f"{scratch}/checkpoints/stats/state/0") if name.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism == 4
