@@ -40,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold benchmark items, also with other numbers, names and units."""
-    return _without(docs, decontaminate.contaminated(docs, read_table(spark, tables_dir, "benchmark")))
+    return _without(docs, decontaminate.contaminated(docs, read_table(spark, tables_dir, "benchmark")).where("telling"))
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ the same within a window: "3 km in 3 hours" is not found in "5 km in 7 hours", b
 window is judged by itself, since quantities further apart may be equal by chance. Different ones may become equal, as small numbers often do.
 
 Instructions and the like stand in many items and don't give one away: a window that more than
-``SHARED_ITEMS`` items have only counts for items that have no other, such as variants of one question, and then
-for the one with the least id. So no window leads to many items, and documents meet few of them.
+``SHARED_ITEMS`` items have is only telling for items that have no other, such as variants of one question, and then
+for the one with the least id. Documents with other such windows are reported too, once for all items that share
+them, and marked as not telling. So no window leads to many items, and no match is lost.
 
 The documents are read once. A bit table of fixed size tells which windows can't be in any item, so
 that only likely ones leave their task, however many items there are.
@@ -187,10 +188,11 @@ def bit_table(found: DataFrame, bits: int = TABLE_BITS) -> np.ndarray:
     return table
 
 
-def telling_windows(found: DataFrame, most: int = SHARED_ITEMS) -> DataFrame:
-    """The rows of ``item_windows`` that give an item away, each for at most ``most`` items.
+def judged_windows(found: DataFrame, most: int = SHARED_ITEMS) -> DataFrame:
+    """The rows of ``item_windows`` with their ``template`` (of the words themselves if they have no placeholder) and
+    whether they are ``telling``: whether they give the item away.
 
-    What counts is how many items share a window's template, or its words if it has none.
+    What counts is how many items share a window's template: at most ``most``, or the item has no other window and the least id.
     """
     by_place = found.groupBy("item_id", "place", "length").agg(F.min_by("hash", "literal").alias("template"))
     items_of = by_place.select("item_id", "template").distinct().groupBy("template").agg((F.count(F.lit(1)) > most).alias("shared"))
@@ -198,13 +200,37 @@ def telling_windows(found: DataFrame, most: int = SHARED_ITEMS) -> DataFrame:
     plain = judged.groupBy("item_id").agg(F.bool_and("shared").alias("only_shared"))
     told = judged.join(plain, "item_id")
     first = told.where("only_shared").groupBy("template").agg(F.min("item_id").alias("first"))
-    kept = told.join(first, "template", "left").where(~F.col("shared") | (F.col("only_shared") & (F.col("item_id") == F.col("first"))))
-    return found.join(kept.select("item_id", "place", "length"), ["item_id", "place", "length"], "left_semi")
+    telling = ~F.col("shared") | F.coalesce(F.col("only_shared") & (F.col("item_id") == F.col("first")), F.lit(False))
+    kept = told.join(first, "template", "left").select("item_id", "place", "length", "template", telling.alias("telling"))
+    return found.join(kept, ["item_id", "place", "length"])
+
+
+def known_windows(judged: DataFrame) -> DataFrame:
+    """What documents are compared with: each telling window of each item, and every other window once for all items that
+    have it, under the least of their ids.
+
+    Those have no place, and their slots only say which of them are equal, which is all that a comparison asks. So a
+    window leads to few rows, however many items share it.
+    """
+    columns = ["hash", "item_id", "length", "slots", "telling", "template"]
+    telling = judged.where("telling").select(*columns, F.col("place").cast("bigint").alias("place"))
+    equal = F.transform("slots", lambda s: F.array_position("slots", s).cast("string"))
+    others = judged.where(~F.col("telling")).groupBy("hash", "template", "length", equal.alias("slots")).agg(F.min("item_id").alias("item_id"))
+    return telling.unionByName(others.withColumns({"telling": F.lit(False), "place": F.lit(None).cast("bigint")}))
+
+
+def items_sharing(items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """template and item_id of every window that doesn't give its item away: the items behind ``shared`` of ``contaminated``."""
+    return judged_windows(stored(item_windows(items, window), "item_windows")).where(~F.col("telling")).select("template", "item_id").distinct()
 
 
 def contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """doc_id, item_id, n_windows (of the item found in the document) and n_slots (placeholders of the fullest of them) of every match."""
-    known = stored(telling_windows(stored(item_windows(items, window), "item_windows")), "telling_windows")
+    """doc_id, item_id, n_windows (of the item found in the document), n_slots (placeholders of the fullest of them), telling and shared of every match.
+
+    A match that isn't ``telling`` only has windows that many items share, such as an instruction or a passage that
+    several questions are about. It stands for all of these items: ``items_sharing`` has them for each template in ``shared``.
+    """
+    known = stored(known_windows(judged_windows(stored(item_windows(items, window), "item_windows"))), "known_windows")
     lengths = sorted(r["length"] for r in known.select("length").distinct().collect())  # at most 2 * window
     sent = docs.sparkSession.sparkContext.broadcast(bit_table(known))
 
@@ -226,11 +252,19 @@ def contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Dat
     met = read.select("doc_id", F.explode("windows").alias("w")).select(
         "doc_id", F.col("w.hash").alias("hash"), F.col("w.place").alias("doc_place"), F.col("w.literal").alias("same"), F.col("w.slots").alias("doc_slots")
     )
-    pairs = met.join(known.drop("literal", "length"), "hash").withColumn("shift", F.col("doc_place") - F.col("place"))
+    pairs = met.join(known.drop("length"), "hash").withColumn("shift", F.col("doc_place") - F.col("place"))
     # Equal words can be a name in one text and begin a sentence in the other, so a window with the item's own words needs no check.
     became = F.array_distinct(F.arrays_zip(F.col("slots").alias("theirs"), F.col("doc_slots").alias("ours")))
     consistent = F.col("same") | (F.size(became) == F.size(F.array_distinct("slots")))
     matches = pairs.where(consistent).groupBy("doc_id", "item_id", "shift").agg(
-        F.countDistinct("place").alias("n_windows"), F.max(F.size("slots")).cast("bigint").alias("n_slots")
+        F.countDistinct(F.coalesce("place", "template")).alias("n_windows"),
+        F.max(F.size("slots")).cast("bigint").alias("n_slots"),
+        F.bool_or("telling").alias("telling"),
+        F.collect_set(F.when(~F.col("telling"), F.col("template"))).alias("shared"),
+    )
+    return matches.groupBy("doc_id", "item_id").agg(
+        F.max("n_windows").alias("n_windows"),
+        F.max("n_slots").alias("n_slots"),
+        F.bool_or("telling").alias("telling"),
+        F.flatten(F.collect_list("shared")).alias("shared"),
     )
-    return matches.groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"), F.max("n_slots").alias("n_slots"))

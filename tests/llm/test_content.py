@@ -108,12 +108,24 @@ def test_common_phrases_in_scripts_without_spaces_give_nothing_away(spark):
     assert _found_in(spark, "小明昨天在商店买了3个苹果？", ["小明昨天在商店买了5个苹果以后回家。", "小明昨天在商店买了苹果。"]) == [0]
 
 
+def test_a_passage_of_many_questions_is_found_without_any_of_them(spark):
+    passage = "The old mill by the river was built of grey stone and ground corn for nine villages until the great flood"
+    asked = [" ".join(random.Random(i).sample("red blue green old new tall small round flat warm cold dry".split(), 10)) for i in range(9)]
+    items = spark.createDataFrame([(i, f"{passage}. {t}") for i, t in enumerate(asked)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"He wrote: {passage}."), (2, "The old mill was built of wood")], "doc_id long, text string")
+    (found,) = decontaminate.contaminated(docs, items).collect()
+    assert (found["doc_id"], found["item_id"], found["n_windows"], found["telling"]) == (1, 0, 14, False)
+    behind = decontaminate.items_sharing(items).where(decontaminate.F.col("template").isin(found["shared"]))
+    assert {r["item_id"] for r in behind.collect()} == set(range(9))
+
+
 def test_an_instruction_of_many_items_gives_none_away(spark):
     ask = "Read the following question with care and choose the one right answer"
     own = [" ".join(random.Random(i).sample("red blue green old new tall small round flat warm cold dry".split(), 10)) for i in range(20)]
     items = spark.createDataFrame([(i, f"{ask}: {t}") for i, t in enumerate(own)], "item_id long, text string")
     docs = spark.createDataFrame([(1, f"{ask}, said the teacher"), (2, f"Here is {own[7]} again")], "doc_id long, text string")
-    assert [(r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(docs, items).collect()] == [(2, 7)]
+    found = sorted((r["doc_id"], r["item_id"], r["telling"]) for r in decontaminate.contaminated(docs, items).collect())
+    assert found == [(1, 0, False), (2, 7, True)]
 
 
 def test_one_of_many_variants_stands_for_them(spark):
