@@ -221,7 +221,8 @@ def appender(table: str, checkpoint: str, partitioned_by: Sequence[str] = ()):
 
     A batch is first written whole to a hidden folder of the table. If a restart finds it
     there, only moves that are still missing are made. The next batch only starts once Spark has noted
-    this one as done, so it removes the folder; however long the job runs, there is one.
+    this one as done, so it removes the folder; however long the job runs, there is one. At most one task
+    for each core writes a batch, so a stream that keeps its state in more parts doesn't add a small file for each.
     """
     stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
     done: list[str] = []
@@ -232,7 +233,8 @@ def appender(table: str, checkpoint: str, partitioned_by: Sequence[str] = ()):
         while done and done[-1] != written:
             remove_own_folder(spark, done.pop())
         if not path_exists(spark, f"{written}/_SUCCESS"):
-            batch.write.mode("overwrite").partitionBy(*partitioned_by).parquet(written)
+            few = batch.coalesce(spark.sparkContext.defaultParallelism)
+            few.write.mode("overwrite").partitionBy(*partitioned_by).parquet(written)
             done.append(written)
         move_data_files(spark, written, table, f"stream-{name}")
 

@@ -55,6 +55,35 @@ def state_partitions(spark: SparkSession, most: int | None = None) -> Iterator[N
         spark.conf.set(SHUFFLE_PARTITIONS, before)
 
 
+# The checkpoint writer that moves a finished file into place with one plain rename (a class of Spark 4.1).
+PLAIN_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+SCRATCH_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": PLAIN_FILES,
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+
+@contextmanager
+def scratch_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """For streams that are started inside and never resumed, such as a replay in a folder of its own: their
+    checkpoints take fewer file operations.
+
+    Every batch writes a file for each part of its state. On a local file system, Spark's usual way starts several
+    shell commands for each, and adds a checksum file to the one that Hadoop keeps.
+    """
+    before = {name: spark.conf.get(name, None) for name in SCRATCH_CHECKPOINT}
+    for name, value in SCRATCH_CHECKPOINT.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_until_caught_up(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, the others are stopped and its failure is raised."""
     running = list(queries)

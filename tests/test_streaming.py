@@ -10,7 +10,7 @@ from tarmac.plans import delay_stats
 from tarmac.sources.stats_table import STATS_SCHEMA, append_stats, create_latest_view, read_stats
 from tarmac.streaming import delay_stats as stream_stats
 from tarmac.streaming.latest import stream_latest_per_airport
-from tarmac.streaming.runner import stream_folder
+from tarmac.streaming.runner import SCRATCH_CHECKPOINT, scratch_checkpoints, stream_folder
 from tarmac.tables import table_path
 from tests.conftest import rows_of, tables_dir
 from tests.helpers import MESSAGES_SCHEMA, arrival, at, departure, messages_from
@@ -229,3 +229,17 @@ def test_open_windows_are_kept_in_no_more_parts_than_there_are_cores(spark, scra
         spark.conf.set("spark.sql.shuffle.partitions", before)
     parts = [name for name in os.listdir(f"{scratch}/checkpoints/stats/state/0") if name.isdigit()]
     assert len(parts) == spark.sparkContext.defaultParallelism == 4
+
+
+def test_a_batch_is_written_by_no_more_tasks_than_there_are_cores(spark, scratch):
+    stream_stats.appender(f"{scratch}/table", f"{scratch}/ck")(spark.range(0, 90, 1, 9), 0)
+    assert len([name for name in os.listdir(f"{scratch}/table") if name.endswith(".parquet")]) == spark.sparkContext.defaultParallelism == 4
+    assert sorted(n for (n,) in spark.read.parquet(f"{scratch}/table").collect()) == list(range(90))
+
+
+def test_a_scratch_checkpoint_has_one_checksum_a_file(spark, scratch):
+    with scratch_checkpoints(spark):
+        stream_stats.stream_airport_delays(spark, tables_dir("sf0.001"), work_dir=scratch)
+    assert all(spark.conf.get(name, None) is None for name in SCRATCH_CHECKPOINT)
+    state = os.listdir(f"{scratch}/checkpoints/stats/state/0/0")
+    assert {"1.delta", ".1.delta.crc"} <= set(state) and "1.delta.crc" not in state
