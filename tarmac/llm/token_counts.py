document_tokens: count a repeated word once for all texts read together

Symptom: counting tokens took 376 CPU seconds per GB, nearly all of it in Python (368).
Evidence: every pre-token of every text was cut out as a Python string and looked up by itself, although most words repeat within the texts that a task reads together.
Fix: texts are cut before their spaces by Arrow, and only the distinct words go through the transducers. Texts with a space inside a run of white space stay whole, since a pre-token may go on there.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 485 -> 380 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 41 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2901 -> 2258 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 77 -> 60 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 227 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,9 +1,10 @@
 """Token counts of whole texts by a compiled transducer.
 
-Tokenizing for a count needs no ids. A transducer compiled from the tokenizer's split pattern
-(:mod:`tarmac.llm.pretokens`) finds the pre-tokens of many texts at once. A second one, compiled from its
-merges (:mod:`tarmac.llm.merge_transducer`), reads each pre-token's bytes and emits tokens on the way;
-a task remembers the sums of pre-tokens that it has met.
+Tokenizing for a count needs no ids. Texts are cut before their spaces, and a word that they repeat is
+counted once. A transducer compiled from the tokenizer's split pattern (:mod:`tarmac.llm.pretokens`) finds
+the pre-tokens of many words at once. A second one, compiled from its merges
+(:mod:`tarmac.llm.merge_transducer`), reads each pre-token's bytes and emits tokens on the way; a task
+remembers the sums of pre-tokens that it has met.
 
 Special tokens that stand in a text count as one token each, as the tokenizer handles them by
 default. Defined results: null and empty texts have no bytes and no tokens.
@@ -13,10 +14,13 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -25,6 +29,10 @@ from tarmac.llm.merge_transducer import TokenTransducer
 from tarmac.llm.text import Memo, map_texts
 
 SPLITS = "ByteLevel"
+WHITE = r"[\t-\r \x{85}\pZ]"
+#: Texts that stay whole: those with a space inside a run of white space, where no pre-token need start, and
+#: those with the character that marks the cuts.
+WHOLE = rf"{WHITE} {WHITE}|{WHITE} $|\x00"
 
 
 def special_tokens(definition: dict) -> list[str]:
@@ -32,6 +40,21 @@ def special_tokens(definition: dict) -> list[str]:
     return sorted((t["content"] for t in definition.get("added_tokens", ())), key=len, reverse=True)
 
 
+def spaced_words(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut before each space, where a pre-token starts, and for every word the number of its text."""
+    column = pa.array(texts, pa.string())
+    whole = pc.match_substring_regex(column, WHOLE)
+    cut = pc.split_pattern(pc.replace_substring(column.filter(pc.invert(whole)), " ", "\0 "), "\0")
+    uncut = whole.to_numpy(zero_copy_only=False)
+    text = np.concatenate([np.flatnonzero(~uncut)[pc.list_parent_indices(cut)], np.flatnonzero(uncut)])
+    return pa.concat_arrays([cut.flatten(), column.filter(whole)]).dictionary_encode(), text
+
+
+def python_ints(numbers: np.ndarray) -> Iterator[int]:
+    """The numbers one by one, without a list of them all, which takes several times the array's memory."""
+    return chain.from_iterable(part.tolist() for part in np.array_split(numbers, len(numbers) // 100_000 + 1))
+
+
 @lru_cache(maxsize=1)
 def counter(tokenizer_json: str) -> Callable[[list[str]], np.ndarray]:
     """A function from texts to their token counts, for a byte-level BPE tokenizer given as JSON.
@@ -50,6 +73,14 @@ def counter(tokenizer_json: str) -> Callable[[list[str]], np.ndarray]:
     pattern = regex.compile("|".join(map(regex.escape, special))) if special else None
     emitted = Memo(TokenTransducer(model["vocab"], merges).count)
 
+    def count_each(words: pa.Array) -> np.ndarray:
+        joined, starts, ends = pretokens.starts(words.to_numpy(zero_copy_only=False).tolist())
+        word = np.searchsorted(ends, starts, side="right")
+        stops = np.minimum(np.append(starts[1:], len(joined)), ends[word])
+        tokens = np.fromiter(map(emitted.__getitem__, map(joined.__getitem__, map(slice, python_ints(starts), python_ints(stops)))), np.int64, len(starts))
+        emitted.trim()
+        return np.bincount(word, tokens, len(words)).astype(np.int64)
+
     def count(texts: list[str]) -> np.ndarray:
         pieces, owner, total = texts, np.arange(len(texts)), np.zeros(len(texts), np.int64)
         if pattern and any(s in t for t in texts for s in special):
@@ -57,12 +88,9 @@ def counter(tokenizer_json: str) -> Callable[[list[str]], np.ndarray]:
             pieces = [p for c in cut for p in c]
             owner = np.repeat(owner, [len(c) for c in cut])
             total += [len(c) - 1 for c in cut]
-        joined, starts, ends = pretokens.starts(pieces)
-        text = np.searchsorted(ends, starts, side="right")
-        stops = np.minimum(np.append(starts[1:], len(joined)), ends[text])
-        tokens = np.fromiter(map(emitted.__getitem__, map(joined.__getitem__, map(slice, starts.tolist(), stops.tolist()))), np.int64, len(starts))
-        emitted.trim()
-        return total + np.bincount(owner[text], tokens, len(texts)).astype(np.int64)
+        words, piece = spaced_words(pieces)
+        tokens = count_each(words.dictionary)[words.indices]
+        return total + np.bincount(owner[piece], tokens, len(texts)).astype(np.int64)
 
     return count
 

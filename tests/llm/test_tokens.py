@@ -28,6 +28,25 @@ def test_counts_equal_the_library(spark):
     assert got == {i: (len(t.encode()), len(library.encode(t, add_special_tokens=False))) for i, t in enumerate(texts)}
 
 
+def test_white_space_around_words_counts_as_in_the_library():
+    with open(f"{FOLDER}/byte_bpe_50k.json", encoding="utf-8") as f:
+        count = token_counts.counter(f.read())
+    library, rnd = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json"), random.Random(5)
+    gaps = [" "] * 12 + ["  ", "   ", "\n", " \n", "\n ", "\n  ", "\t ", "\u3000 ", "\xa0 ", "\x1c ", "\v ", "\0 "]
+    texts = ["".join(rnd.choice(["it's", "the", "x,", "é!", "42", ""]) + rnd.choice(gaps) for _ in range(n % 12)) for n in range(5000)]
+    assert count(texts).tolist() == [len(library.encode(t, add_special_tokens=False)) for t in texts]
+    assert count(["", " "]).tolist() == [0, 1]
+
+
+def test_repeated_words_are_cut_into_pre_tokens_once(monkeypatch):
+    with open(f"{FOLDER}/byte_bpe_50k.json", encoding="utf-8") as f:
+        count = token_counts.counter(f.read())
+    read, starts = [], token_counts.pretokens.starts
+    monkeypatch.setattr(token_counts.pretokens, "starts", lambda words: read.extend(words) or starts(words))
+    assert count(["the cat, the dog"] * 100 + ["a   b"]).tolist() == [5] * 100 + [4]
+    assert sorted(read) == [" cat,", " dog", " the", "a   b", "the"]
+
+
 def test_transitions_emit_what_the_merges_give():
     """Two merges: a word grows by a token, by none, or loses one when later letters let earlier ones merge."""
     letters = {c: i for i, c in enumerate("abcd")}
