@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -93,25 +92,30 @@ class Memo(dict):
 
 def word_code(word: str) -> int:
     """The hash of a word's lower-case letters, with marks for how it is written."""
-    letters = _NOT_LETTERS.sub("", word)
+    only_letters = word.isalpha()
+    letters = word if only_letters else _NOT_LETTERS.sub("", word)
     code = zlib.crc32(letters.lower().encode()) & ((1 << HASH_BITS) - 1)
     if not letters:
         code |= NO_LETTER
     elif len(letters) > 1 and letters.isupper():
         code |= CAPITALS
+    if only_letters:
+        return code
     if _SYMBOL.search(word):
         code |= SYMBOL
-    if any(c.isdigit() for c in word):
+    if any(map(str.isdigit, word)):
         code |= DIGIT
     return code
 
 
 def looked_up(texts: list[str], memo: Memo) -> tuple[np.ndarray, np.ndarray]:
-    """For every word of the texts: the number of its text, and what ``memo`` has for it."""
-    words = [t.split() for t in texts]
-    counts = np.fromiter(map(len, words), np.int64, len(words))
-    values = np.fromiter(map(memo.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
-    return np.repeat(np.arange(len(texts)), counts), values
+    """For every word of the texts: the number of its text, and what ``memo`` has for it. Each distinct word is looked up once."""
+    split = pc.utf8_split_whitespace(pa.array(texts, pa.string()))
+    parts = split.flatten()
+    held = pc.not_equal(parts, "")  # white space at an end of a text leaves an empty part
+    words = parts.filter(held).dictionary_encode()
+    values = np.fromiter(map(memo.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), np.int64, len(words.dictionary))
+    return pc.list_parent_indices(split).filter(held).to_numpy(), values[words.indices]
 
 
 def scrambled(x: np.ndarray) -> np.ndarray:

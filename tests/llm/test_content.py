@@ -3,7 +3,7 @@
 import random
 import re
 
-from tarmac.llm import decontaminate, language_id, pii, quality, toxicity
+from tarmac.llm import decontaminate, language_id, pii, quality, text, toxicity
 from tests.llm.data import sentences
 
 PATTERNS = [
@@ -161,6 +161,29 @@ def test_reparameterised_questions_are_found(spark):
     assert len([i for i in found if i < 60]) >= 54 and not [i for i in found if i >= 60]
 
 
+def test_each_distinct_word_is_looked_up_once():
+    asked = []
+
+    class Lengths(dict):
+        def __getitem__(self, word):
+            asked.append(word)
+            return len(word)
+
+    texts = ["", " to be\u2003or  not\x1cto be ", "\n", "to"] + ["be to"] * 50
+    doc, value = text.looked_up(texts, Lengths())
+    assert sorted(asked) == ["be", "not", "or", "to"]
+    assert list(zip(doc.tolist(), value.tolist())) == [(i, len(w)) for i, t in enumerate(texts) for w in t.split()]
+    assert [x.tolist() for x in text.looked_up([""], Lengths())] == [[], []]
+
+
+def test_word_marks():
+    """Words of letters alone take a shorter way to the same code."""
+    marks = lambda word: text.word_code(word) >> text.HASH_BITS << text.HASH_BITS
+    expected = {"word": 0, "A": 0, "ÉTÉ": text.CAPITALS, "WORD,": text.CAPITALS, "x²": text.DIGIT, "7": text.DIGIT | text.NO_LETTER, "中": 0, "$": text.SYMBOL | text.NO_LETTER, "_": text.NO_LETTER}
+    assert {word: marks(word) for word in expected} == expected
+    assert len({text.word_code(w) for w in ("Été", "été", "été,", "é_té")}) == 1
+
+
 def test_grade_and_toxic_agree(spark):
     model = toxicity.SeverityModel(toxicity.np.zeros(toxicity.WORDS), toxicity.np.array([0.0, 0.1, 3.0]))
     model.weights[toxicity.word_code("awful") % toxicity.WORDS] = 0.05
