document_tokens: compile the transitions of new words with less work

Symptom: after repeated words were counted once, counting tokens still took 347 CPU seconds per GB.
Evidence: a profile showed that compiling a transition for a new word costs more than walking it, much of it in cutting the same letters out of the text again for each place where a token may have begun.
Fix: a state keeps the letters of each open place, and all states share one text for equal letters.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 485 -> 380 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 41 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2901 -> 2258 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 77 -> 60 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 227 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -33,14 +33,14 @@ def byte_letters() -> list[str]:
 class TokenTransducer(dict):
     """``self[state << 8 | byte]`` is (next state, tokens emitted); every word begins in state 0.
 
-    A state is known by its open places, the earliest first, and the letters read since that one. Of each
-    place it has the number of letters since then, the last token before it ("" at the word's begin) and by
-    how many tokens the word was shorter there.
+    A state is known by its open places, the earliest first. Of each place it has the letters read since
+    then, the last token before it ("" at the word's begin) and by how many tokens the word was shorter there.
     """
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], most: int = MOST_TRANSITIONS):
         self.vocabulary, self.most = vocabulary, most
-        self.unfinished = {token[:n] for token in vocabulary for n in range(1, len(token))}
+        beginnings = {token[:n] for token in vocabulary for n in range(1, len(token))}
+        self.unfinished = {letters: letters for letters in beginnings}  # so that all states share one text
         self.letters = byte_letters()
         merge = BPE(vocabulary, merges).tokenize
         self.neighbours = Memo(lambda pair: [t.value for t in merge("".join(pair))] == [t for t in pair if t])
@@ -49,16 +49,17 @@ class TokenTransducer(dict):
     def _forget(self) -> None:
         self.clear()
         self.neighbours.clear()
-        begin = ("", ((0, "", 0),))
+        begin = (("", "", 0),)
         self.states, self.numbers = [begin], {begin: 0}
 
     def __missing__(self, key: int) -> tuple[int, int]:
-        read, places = self.states[key >> 8]
-        read += self.letters[key & 255]
-        since = [(read[len(read) - 1 - n :], last, fewer) for n, last, fewer in places]
-        token, emitted = next((new, 1 - fewer) for new, last, fewer in since if new in self.vocabulary and self.neighbours[last, new])
-        still = [(len(new), last, fewer + emitted) for new, last, fewer in since if new in self.unfinished]
-        state = (read[len(read) - still[0][0] :] if still else "", (*still, (0, token, 0)))
+        letter, unfinished = self.letters[key & 255], self.unfinished
+        since = [(letters + letter, last, fewer) for letters, last, fewer in self.states[key >> 8]]
+        for token, last, fewer in since:
+            if token in self.vocabulary and self.neighbours[last, token]:
+                break
+        emitted = 1 - fewer
+        state = (*[(unfinished[new], last, fewer + emitted) for new, last, fewer in since if new in unfinished], ("", token, 0))
         full = len(self) >= self.most
         if full:
             self._forget()

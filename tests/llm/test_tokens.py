@@ -59,6 +59,14 @@ def test_transitions_emit_what_the_merges_give():
     assert [counts.count(w) for w in ("", "ab", "abc", "bcd", "cdcd", "abcabc")] == [0, 2, 1, 2, 2, 2]
 
 
+def test_states_share_the_letters_of_open_places():
+    letters = {c: i for i, c in enumerate("abcd")}
+    counts = TokenTransducer({**letters, "bc": 4, "abc": 5, "cd": 6}, [("b", "c"), ("a", "bc"), ("c", "d")])
+    assert [counts.count(w) for w in ("abcd", "dabab", "cabcab")] == [2, 5, 4]
+    held = [read for state in counts.states for read, _, _ in state]
+    assert len({id(read) for read in held}) == len({*held}) < len(held)
+
+
 @pytest.mark.parametrize("most", [50, 1_000_000])
 def test_emitted_counts_add_up_to_the_merges(most):
     """Also when so few transitions are kept that compiling starts afresh inside words."""
